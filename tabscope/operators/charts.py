@@ -135,8 +135,10 @@ def histogram_data(df: DataFrame, x: str, hue: str | None = None,
             .withColumn("hue", F.explode(F.array(*[F.lit(h).cast("string") for h in hues]))))
     edges = (grid.withColumn("lower", F.lit(lo) + (F.col("bin") - 1) * F.lit(rng) / F.lit(bins))
              .withColumn("upper", F.lit(lo) + F.col("bin") * F.lit(rng) / F.lit(bins)))
-    out = edges.join(counts, ["bin", "hue"], "left").fillna(0, ["count"])
-    return out.select("bin", "lower", "upper", "hue", F.col("count").cast("bigint"))
+    cond = (edges["bin"] == counts["bin"]) & edges["hue"].eqNullSafe(counts["hue"])
+    out = edges.join(counts, cond, "left")
+    return out.select(edges["bin"], "lower", "upper", edges["hue"],
+                      F.coalesce(counts["count"], F.lit(0)).cast("bigint").alias("count"))
 
 
 def density_data(df: DataFrame, x: str, points: int = 200) -> DataFrame:
