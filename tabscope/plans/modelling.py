@@ -117,13 +117,19 @@ def gbt_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
                                      F.col("prediction").alias("predicted"))
 
 
+def train_survival_model(spark: SparkSession, data_dir: str, path: str) -> automl.FittedModel:
+    """Train the survival forest and save it, with its encoding, under ``path``."""
+    fitted = _survival_model(spark, data_dir)
+    automl.save_model(fitted, path)
+    return fitted
+
+
 def auto_model_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatic survival classifier: split sizes, feature count and held-out quality.
 
     The fitted model is saved under the work folder for streaming scoring.
     """
-    fitted = _survival_model(spark, data_dir)
-    automl.save_model(fitted, work_dir(spark, "survival-model"))
+    fitted = train_survival_model(spark, data_dir, work_dir(spark, "survival-model"))
     m = fitted.metrics
     return spark.createDataFrame(
         [(fitted.task, fitted.model_type, fitted.train_rows, fitted.test_rows,
