@@ -194,3 +194,197 @@ def economy_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def dot_ball_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dot-ball share of legal balls and of all rows."""
     return metrics.dot_ball_percentage(load(spark, data_dir, "ball_log"), "total_runs", "extras_type")
+
+
+# Reference SQL (DuckDB dialect) stating what each job above returns, over the
+# stored tables registered as views under their own names.
+
+ROW_COUNT_SQL = """
+SELECT 'invoice_lines' AS table_name, COUNT(*) AS rows FROM invoice_lines
+UNION ALL SELECT 'store_orders', COUNT(*) FROM store_orders
+UNION ALL SELECT 'ball_log', COUNT(*) FROM ball_log
+UNION ALL SELECT 'passengers', COUNT(*) FROM passengers
+UNION ALL SELECT 'shop_txns', COUNT(*) FROM shop_txns
+"""
+
+GLOBAL_AGGREGATES_SQL = """
+SELECT 'quantity' AS measure, SUM(quantity)::DOUBLE AS total, AVG(quantity) AS mean,
+       MIN(quantity)::DOUBLE AS min, MAX(quantity)::DOUBLE AS max, COUNT(quantity) AS count
+FROM invoice_lines
+UNION ALL
+SELECT 'unit_price', SUM(unit_price), AVG(unit_price), MIN(unit_price), MAX(unit_price), COUNT(unit_price)
+FROM invoice_lines
+UNION ALL
+SELECT 'revenue', SUM(quantity * unit_price), AVG(quantity * unit_price), MIN(quantity * unit_price),
+       MAX(quantity * unit_price), COUNT(quantity * unit_price)
+FROM invoice_lines
+"""
+
+MEDIAN_VALUE_SQL = """
+SELECT 'Fare' AS column_name, quantile_cont("Fare", 0.5) AS median, COUNT("Fare") AS count FROM passengers
+UNION ALL
+SELECT 'Age', quantile_cont("Age", 0.5), COUNT("Age") FROM passengers
+"""
+
+CONDITIONAL_RATE_SQL = """
+SELECT "Sex" AS sex, COUNT(*) AS rows,
+       100.0 * AVG(CASE WHEN "Survived" = 1 THEN 1 ELSE 0 END) AS rate_pct
+FROM passengers GROUP BY "Sex"
+UNION ALL
+SELECT NULL, COUNT(*), 100.0 * AVG(CASE WHEN "Survived" = 1 THEN 1 ELSE 0 END) FROM passengers
+"""
+
+COUNT_WHERE_SQL = """
+SELECT 'sixes' AS predicate, COUNT(*) FILTER (WHERE batsman_runs = 6) AS rows FROM ball_log
+UNION ALL SELECT 'wickets', COUNT(*) FILTER (WHERE is_wicket = 1) FROM ball_log
+UNION ALL SELECT 'wides', COUNT(*) FILTER (WHERE extras_type = 'wides') FROM ball_log
+"""
+
+FILTERED_AGGREGATES_SQL = """
+SELECT COUNT(*) AS lines, SUM(sales) AS total_sales, AVG(profit) AS mean_profit
+FROM store_orders WHERE region = 'West'
+"""
+
+GROUPED_AGGREGATES_SQL = """
+SELECT "Pclass", COUNT(*) AS passengers, AVG("Fare") AS mean_fare, AVG("Age") AS mean_age
+FROM passengers WHERE "Pclass" IS NOT NULL GROUP BY "Pclass"
+"""
+
+DISTINCT_COUNT_SQL = """
+SELECT 'invoice_no' AS column_name, COUNT(DISTINCT invoice_no) AS distinct_values FROM invoice_lines
+UNION ALL SELECT 'stock_code', COUNT(DISTINCT stock_code) FROM invoice_lines
+UNION ALL SELECT 'customer_id', COUNT(DISTINCT customer_id) FROM invoice_lines
+"""
+
+MISSING_COUNT_SQL = """
+SELECT 'passengers' AS table_name, 'Age' AS column_name, COUNT(*) FILTER (WHERE "Age" IS NULL) AS nulls
+FROM passengers
+UNION ALL SELECT 'passengers', 'Cabin', COUNT(*) FILTER (WHERE "Cabin" IS NULL) FROM passengers
+UNION ALL SELECT 'invoice_lines', 'customer_id', COUNT(*) FILTER (WHERE customer_id IS NULL) FROM invoice_lines
+UNION ALL SELECT 'invoice_lines', 'description', COUNT(*) FILTER (WHERE description IS NULL) FROM invoice_lines
+"""
+
+COMPUTED_SUM_SQL = """
+SELECT SUM(quantity * unit_price) AS revenue,
+       SUM(quantity * unit_price) FILTER (WHERE NOT starts_with(invoice_no, 'C')) AS revenue_kept
+FROM invoice_lines
+"""
+
+PREFIX_COUNT_SQL = """
+SELECT COUNT(*) AS lines, COUNT(DISTINCT invoice_no) AS invoices
+FROM invoice_lines WHERE starts_with(invoice_no, 'C')
+"""
+
+TOP_GROUP_SQL = """
+WITH totals AS (
+  SELECT sub_category AS group_value, SUM(profit) AS total
+  FROM store_orders WHERE sub_category IS NOT NULL GROUP BY sub_category
+)
+SELECT * FROM (SELECT 'highest' AS which, group_value, total FROM totals
+               ORDER BY total DESC, group_value LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'lowest', group_value, total FROM totals ORDER BY total ASC, group_value LIMIT 1)
+"""
+
+NTH_GROUP_SQL = """
+SELECT state, SUM(sales) AS total FROM store_orders WHERE state IS NOT NULL
+GROUP BY state ORDER BY total DESC, state LIMIT 1 OFFSET 2
+"""
+
+MOST_FREQUENT_SQL = """
+SELECT * FROM (SELECT 'ball_log' AS table_name, 'dismissal_kind' AS column_name, dismissal_kind AS mode,
+                      COUNT(*) AS count
+               FROM ball_log WHERE dismissal_kind IS NOT NULL GROUP BY dismissal_kind
+               ORDER BY count DESC, mode LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'invoice_lines', 'country', country, COUNT(*) AS count
+               FROM invoice_lines WHERE country IS NOT NULL GROUP BY country
+               ORDER BY count DESC, country LIMIT 1)
+"""
+
+TOP_GROUPS_SQL = """
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY SUM(quantity * unit_price) DESC, country) AS INTEGER) AS rank,
+         country, SUM(quantity * unit_price) AS revenue, COUNT(DISTINCT customer_id) AS customers,
+         COUNT(DISTINCT invoice_no) AS invoices
+  FROM invoice_lines GROUP BY country)
+WHERE rank <= 10
+"""
+
+BANDED_RATE_SQL = """
+SELECT CASE WHEN "Age" IS NULL THEN 'unknown' WHEN "Age" < 12 THEN 'child' WHEN "Age" < 18 THEN 'teen'
+            WHEN "Age" < 60 THEN 'adult' ELSE 'senior' END AS band,
+       "Sex" AS sex, COUNT(*) AS rows,
+       100.0 * AVG(CASE WHEN "Survived" = 1 THEN 1 ELSE 0 END) AS rate_pct
+FROM passengers GROUP BY 1, 2
+"""
+
+AVERAGE_ORDER_VALUE_SQL = """
+SELECT SUM(quantity * unit_price) AS revenue, COUNT(DISTINCT invoice_no) AS invoices,
+       SUM(quantity * unit_price) / NULLIF(COUNT(DISTINCT invoice_no), 0) AS aov
+FROM invoice_lines
+"""
+
+CANCELLATION_RATE_SQL = """
+SELECT 100.0 * COUNT(DISTINCT invoice_no) FILTER (WHERE starts_with(invoice_no, 'C'))
+             / COUNT(DISTINCT invoice_no) AS invoice_rate_pct,
+       100.0 * COUNT(*) FILTER (WHERE starts_with(invoice_no, 'C')) / COUNT(*) AS line_rate_pct
+FROM invoice_lines
+"""
+
+REPEAT_CUSTOMER_RATIO_SQL = """
+WITH per AS (
+  SELECT customer_id, COUNT(DISTINCT invoice_no) AS invoices
+  FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT COUNT(*) AS customers, COUNT(*) FILTER (WHERE invoices >= 2) AS repeaters,
+       100.0 * COUNT(*) FILTER (WHERE invoices >= 2) / COUNT(*) AS ratio_pct
+FROM per
+"""
+
+PROFIT_MARGIN_SQL = """
+SELECT region, SUM(sales) AS sales, SUM(profit) AS profit,
+       CASE WHEN SUM(sales) <> 0 THEN 100.0 * SUM(profit) / SUM(sales) END AS margin_pct
+FROM store_orders GROUP BY ROLLUP(region)
+"""
+
+DISCOUNT_RATIO_SQL = """
+SELECT category, 100.0 * AVG(discount) AS discount_pct FROM store_orders GROUP BY ROLLUP(category)
+"""
+
+HIGH_VALUE_ORDERS_SQL = """
+SELECT order_id, SUM(sales) AS total, COUNT(*) AS lines
+FROM store_orders GROUP BY order_id HAVING SUM(sales) >= 1000
+"""
+
+RETURN_ON_SALES_SQL = """
+SELECT segment, CASE WHEN SUM(sales) <> 0 THEN SUM(profit) / SUM(sales) END AS ros
+FROM store_orders GROUP BY ROLLUP(segment)
+"""
+
+STRIKE_RATE_SQL = """
+SELECT batter, SUM(batsman_runs) AS runs,
+       COUNT(*) FILTER (WHERE extras_type IS DISTINCT FROM 'wides') AS balls,
+       100.0 * SUM(batsman_runs) / NULLIF(COUNT(*) FILTER (WHERE extras_type IS DISTINCT FROM 'wides'), 0)
+         AS strike_rate
+FROM ball_log GROUP BY batter
+"""
+
+ECONOMY_RATE_SQL = """
+SELECT bowler, SUM(total_runs) AS runs,
+       COUNT(*) FILTER (WHERE extras_type IS NULL OR extras_type NOT IN ('wides', 'noballs')) AS balls,
+       6.0 * SUM(total_runs)
+         / NULLIF(COUNT(*) FILTER (WHERE extras_type IS NULL OR extras_type NOT IN ('wides', 'noballs')), 0)
+         AS economy
+FROM ball_log GROUP BY bowler
+"""
+
+DOT_BALL_PERCENTAGE_SQL = """
+SELECT COUNT(*) FILTER (WHERE total_runs = 0) AS dots,
+       COUNT(*) FILTER (WHERE extras_type IS NULL OR extras_type NOT IN ('wides', 'noballs')) AS legal,
+       100.0 * COUNT(*) FILTER (WHERE total_runs = 0)
+         / NULLIF(COUNT(*) FILTER (WHERE extras_type IS NULL OR extras_type NOT IN ('wides', 'noballs')), 0)
+         AS dot_pct,
+       100.0 * COUNT(*) FILTER (WHERE total_runs = 0) / NULLIF(COUNT(*), 0) AS dot_pct_all
+FROM ball_log
+"""

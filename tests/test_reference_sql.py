@@ -1,0 +1,60 @@
+"""Each job against its reference SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tabscope.plans import questions as q
+from tabscope.plans import sql_queries as s
+
+from conftest import assert_same_rows
+
+CASES = [
+    (q.row_count, q.ROW_COUNT_SQL),
+    (q.global_aggregates, q.GLOBAL_AGGREGATES_SQL),
+    (q.median_value, q.MEDIAN_VALUE_SQL),
+    (q.conditional_rate, q.CONDITIONAL_RATE_SQL),
+    (q.count_where, q.COUNT_WHERE_SQL),
+    (q.filtered_aggregates, q.FILTERED_AGGREGATES_SQL),
+    (q.grouped_aggregates, q.GROUPED_AGGREGATES_SQL),
+    (q.distinct_count, q.DISTINCT_COUNT_SQL),
+    (q.missing_count, q.MISSING_COUNT_SQL),
+    (q.computed_sum, q.COMPUTED_SUM_SQL),
+    (q.prefix_count, q.PREFIX_COUNT_SQL),
+    (q.top_group, q.TOP_GROUP_SQL),
+    (q.nth_group, q.NTH_GROUP_SQL),
+    (q.most_frequent, q.MOST_FREQUENT_SQL),
+    (q.top_groups, q.TOP_GROUPS_SQL),
+    (q.banded_rate, q.BANDED_RATE_SQL),
+    (q.average_order_value, q.AVERAGE_ORDER_VALUE_SQL),
+    (q.cancellation_rate, q.CANCELLATION_RATE_SQL),
+    (q.repeat_customer_ratio, q.REPEAT_CUSTOMER_RATIO_SQL),
+    (q.profit_margin, q.PROFIT_MARGIN_SQL),
+    (q.discount_ratio, q.DISCOUNT_RATIO_SQL),
+    (q.high_value_orders, q.HIGH_VALUE_ORDERS_SQL),
+    (q.return_on_sales, q.RETURN_ON_SALES_SQL),
+    (q.strike_rate, q.STRIKE_RATE_SQL),
+    (q.economy_rate, q.ECONOMY_RATE_SQL),
+    (q.dot_ball_percentage, q.DOT_BALL_PERCENTAGE_SQL),
+    (s.sql_full_join_answers, s.FULL_JOIN_ANSWERS_REFERENCE_SQL),
+    (s.sql_semi_anti_join, s.SEMI_ANTI_JOIN_REFERENCE_SQL),
+    (s.sql_range_join, s.RANGE_JOIN_REFERENCE_SQL),
+    (s.sql_asof_match, s.ASOF_MATCH_REFERENCE_SQL),
+    (s.sql_rollup_totals, s.ROLLUP_TOTALS_REFERENCE_SQL),
+    (s.sql_ranking_window, s.RANKING_WINDOW_REFERENCE_SQL),
+    (s.sql_moving_window, s.MOVING_WINDOW_REFERENCE_SQL),
+    (s.sql_set_operations, s.SET_OPERATIONS_REFERENCE_SQL),
+    (s.sql_correlated_subquery, s.CORRELATED_SUBQUERY_REFERENCE_SQL),
+    (s.sql_monthly_text, s.MONTHLY_TEXT_REFERENCE_SQL),
+    (s.sql_nested_values, s.NESTED_VALUES_REFERENCE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, sf, duck, job, sql):
+    df = job(spark, sf)
+    cur = duck.execute(sql)
+    names = [d[0] for d in cur.description]
+    expected = cur.fetchall()
+    assert [n.lower() for n in df.columns] == [n.lower() for n in names]
+    assert_same_rows(df.collect(), expected)
