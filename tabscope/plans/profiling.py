@@ -82,3 +82,113 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def overview_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data behind the four overview charts of the shop transactions, in long form."""
     return eda.overview_panels(load(spark, data_dir, "shop_txns")).as_long()
+
+
+# Reference SQL (DuckDB dialect) for the jobs above. Several statements are
+# assembled from the tables' column lists, one SELECT per column.
+
+INVOICE_COLUMNS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price",
+                   "customer_id", "country"]
+SHOP_NUMERIC = ["transaction_id", "customer_id", "customer_age", "quantity", "unit_price", "discount_pct",
+                "total_amount", "satisfaction_score"]
+PASSENGER_NUMERIC = ["PassengerId", "Survived", "Pclass", "Age", "SibSp", "Parch", "Fare"]
+ORDER_TEXT = ["order_id", "ship_mode", "customer_id", "customer_name", "segment", "country", "city", "state",
+              "region", "product_id", "category", "sub_category", "product_name"]
+ORDER_NUMERIC = ["row_id", "postal_code", "sales", "quantity", "discount", "profit"]
+
+
+def _union(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _pairs(names):
+    return [(i, a, b) for i, (a, b) in enumerate((a, b) for k, a in enumerate(names) for b in names[k + 1:])]
+
+
+_NULL_CELLS = " + ".join(f'COUNT(*) FILTER (WHERE "{c}" IS NULL)' for c in INVOICE_COLUMNS)
+
+TABLE_TOTALS_SQL = f"""
+SELECT COUNT(*) AS rows, {len(INVOICE_COLUMNS)} AS columns, {_NULL_CELLS} AS missing_cells,
+       CASE WHEN COUNT(*) = 0 THEN 0 ELSE 100.0 * ({_NULL_CELLS}) / (COUNT(*) * {len(INVOICE_COLUMNS)}) END
+         AS missing_pct
+FROM invoice_lines
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT COUNT(*) AS rows, (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM invoice_lines)) AS distinct_rows,
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM invoice_lines)) AS duplicate_rows
+FROM invoice_lines
+"""
+
+QUALITY_SCORE_SQL = f"""
+WITH t AS (
+  SELECT ROUND(100.0 * ({_NULL_CELLS}) / (COUNT(*) * {len(INVOICE_COLUMNS)}), 2) AS missing_pct,
+         100.0 * (COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM invoice_lines))) / COUNT(*)
+           AS duplicate_pct
+  FROM invoice_lines
+)
+SELECT missing_pct, duplicate_pct,
+       ROUND(100 - LEAST(2 * missing_pct, 40) - LEAST(1.5 * duplicate_pct, 30), 1) AS score
+FROM t
+"""
+
+NUMERIC_SUMMARY_SQL = _union(
+    f"""SELECT '{c}' AS column_name, COUNT("{c}") AS count, AVG("{c}") AS mean,
+       CASE WHEN COUNT("{c}") = 1 THEN 0 ELSE STDDEV_SAMP("{c}") END AS std,
+       quantile_cont("{c}", 0.5) AS median, MIN("{c}")::DOUBLE AS min, MAX("{c}")::DOUBLE AS max,
+       CASE WHEN COUNT("{c}") <= 2 OR MIN("{c}") = MAX("{c}") THEN 0 ELSE skewness("{c}") END AS skew
+FROM shop_txns HAVING COUNT("{c}") > 0""" for c in SHOP_NUMERIC)
+
+IQR_OUTLIERS_SQL = _union(
+    f"""SELECT '{c}' AS column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
+       (SELECT COUNT(*) FROM shop_txns WHERE "{c}" < q1 - 1.5 * (q3 - q1) OR "{c}" > q3 + 1.5 * (q3 - q1))
+         AS outlier_count,
+       100.0 * (SELECT COUNT(*) FROM shop_txns WHERE "{c}" < q1 - 1.5 * (q3 - q1) OR "{c}" > q3 + 1.5 * (q3 - q1))
+         / n AS outlier_pct
+FROM (SELECT quantile_cont("{c}", 0.25) AS q1, quantile_cont("{c}", 0.75) AS q3, COUNT("{c}") AS n
+      FROM shop_txns) WHERE n > 0""" for c in SHOP_NUMERIC)
+
+TOP_CATEGORIES_SQL = _union(
+    f"""SELECT * FROM (
+  SELECT '{c}' AS column_name,
+         CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, "{c}") AS INTEGER) AS rank,
+         "{c}" AS value, COUNT(*) AS count,
+         (SELECT COUNT(DISTINCT "{c}") FROM store_orders) AS distinct_count
+  FROM store_orders WHERE "{c}" IS NOT NULL GROUP BY "{c}") WHERE rank <= 5""" for c in ORDER_TEXT)
+
+HIGH_CORRELATIONS_SQL = "SELECT * FROM (" + _union(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, corr("{a}", "{b}") AS r FROM shop_txns"""
+    for _, a, b in _pairs(SHOP_NUMERIC)) + ") WHERE r IS NOT NULL AND NOT isnan(r) AND abs(r) >= 0.5"
+
+DISTRIBUTION_SHAPE_SQL = _union(
+    f"""SELECT '{c}' AS column_name, AVG("{c}") AS mean,
+       CASE WHEN COUNT("{c}") = 1 THEN 0 ELSE STDDEV_SAMP("{c}") END AS std,
+       CASE WHEN COUNT("{c}") <= 2 OR MIN("{c}") = MAX("{c}") THEN 0 ELSE skewness("{c}") END AS skew,
+       CASE WHEN COUNT("{c}") <= 3 OR MIN("{c}") = MAX("{c}") THEN 0 ELSE kurtosis("{c}") END AS kurtosis,
+       (SELECT COUNT(*) FROM passengers, (SELECT quantile_cont("{c}", 0.25) AS q1,
+                                                 quantile_cont("{c}", 0.75) AS q3 FROM passengers) f
+        WHERE "{c}" < q1 - 1.5 * (q3 - q1) OR "{c}" > q3 + 1.5 * (q3 - q1)) AS outlier_count,
+       ABS(ROUND(CASE WHEN COUNT("{c}") <= 2 OR MIN("{c}") = MAX("{c}") THEN 0
+                      ELSE skewness("{c}") END, 2)) >= 1.5 AS highly_skewed
+FROM passengers HAVING COUNT("{c}") > 0""" for c in PASSENGER_NUMERIC)
+
+CATEGORY_BALANCE_SQL = _union(
+    f"""SELECT '{c}' AS column_name, COUNT(DISTINCT "{c}") AS distinct_count,
+       (SELECT "{c}" FROM store_orders WHERE "{c}" IS NOT NULL GROUP BY "{c}"
+        ORDER BY COUNT(*) DESC, "{c}" LIMIT 1) AS mode,
+       100.0 * (SELECT COUNT(*) FROM store_orders WHERE "{c}" IS NOT NULL GROUP BY "{c}"
+                ORDER BY COUNT(*) DESC, "{c}" LIMIT 1) / COUNT("{c}") AS mode_pct,
+       COUNT(DISTINCT "{c}") > 50 AS high_cardinality,
+       ROUND(100.0 * (SELECT COUNT(*) FROM store_orders WHERE "{c}" IS NOT NULL GROUP BY "{c}"
+                      ORDER BY COUNT(*) DESC, "{c}" LIMIT 1) / COUNT("{c}"), 1) >= 85 AS imbalanced
+FROM store_orders HAVING COUNT("{c}") > 0""" for c in ORDER_TEXT)
+
+TOP_CORRELATIONS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY ROUND(ABS(r), 3) DESC, pair) AS INTEGER) AS rank,
+       column_a, column_b, r, CASE WHEN r > 0 THEN 'Positive' ELSE 'Negative' END AS direction
+FROM (""" + _union(
+    f"""SELECT {i} AS pair, '{a}' AS column_a, '{b}' AS column_b, corr("{a}", "{b}") AS r FROM store_orders"""
+    for i, a, b in _pairs(ORDER_NUMERIC)) + """)
+WHERE r IS NOT NULL AND NOT isnan(r) AND ABS(r) >= 0.35
+ORDER BY rank LIMIT 5
+"""

@@ -94,3 +94,69 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven commonest sub-categories and their shares of those seven."""
     return charts.pie_data(load(spark, data_dir, "store_orders"), "sub_category")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above whose result SQL can state.
+
+CROSSTAB_SQL = """
+WITH kept AS (SELECT "Sex" AS a, "Embarked" AS b FROM passengers WHERE "Sex" IS NOT NULL AND "Embarked" IS NOT NULL)
+SELECT x.a AS a_value, y.b AS b_value, (SELECT COUNT(*) FROM kept k WHERE k.a = x.a AND k.b = y.b) AS count
+FROM (SELECT DISTINCT a FROM kept) x, (SELECT DISTINCT b FROM kept) y
+"""
+
+BAR_DATA_SQL = """
+SELECT region AS x, segment AS hue, COUNT(sales) AS n, AVG(sales) AS mean,
+       CASE WHEN COUNT(sales) >= 2 THEN AVG(sales) - 1.96 * STDDEV_SAMP(sales) / SQRT(COUNT(sales)) END AS ci_low,
+       CASE WHEN COUNT(sales) >= 2 THEN AVG(sales) + 1.96 * STDDEV_SAMP(sales) / SQRT(COUNT(sales)) END AS ci_high
+FROM store_orders WHERE region IS NOT NULL AND segment IS NOT NULL GROUP BY region, segment
+"""
+
+COUNT_DATA_SQL = """
+SELECT category AS x, ship_mode AS hue, COUNT(*) AS count FROM store_orders
+WHERE category IS NOT NULL AND ship_mode IS NOT NULL GROUP BY category, ship_mode
+"""
+
+LINE_DATA_SQL = """
+SELECT order_date AS x, COUNT(sales) AS n, AVG(sales) AS mean,
+       CASE WHEN COUNT(sales) >= 2 THEN AVG(sales) - 1.96 * STDDEV_SAMP(sales) / SQRT(COUNT(sales)) END AS ci_low,
+       CASE WHEN COUNT(sales) >= 2 THEN AVG(sales) + 1.96 * STDDEV_SAMP(sales) / SQRT(COUNT(sales)) END AS ci_high
+FROM store_orders WHERE order_date IS NOT NULL GROUP BY order_date ORDER BY x
+"""
+
+SCATTER_DATA_SQL = """
+SELECT "PassengerId", "Fare" AS x, "Age" AS y, "Sex" AS hue FROM passengers
+WHERE "Fare" IS NOT NULL AND "Age" IS NOT NULL AND "Sex" IS NOT NULL
+"""
+
+BOX_DATA_SQL = """
+WITH q AS (
+  SELECT "Pclass" AS x, COUNT(*) AS n, quantile_cont("Fare", 0.25) AS q1, quantile_cont("Fare", 0.5) AS median,
+         quantile_cont("Fare", 0.75) AS q3
+  FROM passengers WHERE "Pclass" IS NOT NULL AND "Fare" IS NOT NULL GROUP BY "Pclass"
+)
+SELECT q.x, q.n, q.q1, q.median, q.q3,
+       MIN(p."Fare") FILTER (WHERE p."Fare" >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+       MAX(p."Fare") FILTER (WHERE p."Fare" <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+       COUNT(*) FILTER (WHERE p."Fare" < q.q1 - 1.5 * (q.q3 - q.q1) OR p."Fare" > q.q3 + 1.5 * (q.q3 - q.q1))
+         AS outliers
+FROM q JOIN passengers p ON p."Pclass" = q.x AND p."Fare" IS NOT NULL
+GROUP BY q.x, q.n, q.q1, q.median, q.q3
+"""
+
+PIE_DATA_SQL = """
+WITH top AS (
+  SELECT sub_category AS value, COUNT(*) AS count FROM store_orders WHERE sub_category IS NOT NULL
+  GROUP BY sub_category ORDER BY count DESC, value LIMIT 7
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY count DESC, value) AS INTEGER) AS rank, value, count,
+       100.0 * count / SUM(count) OVER () AS share
+FROM top
+"""
+
+_SHOP_NUMERIC = ["transaction_id", "customer_id", "customer_age", "quantity", "unit_price", "discount_pct",
+                 "total_amount", "satisfaction_score"]
+
+CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b,
+       CASE WHEN isnan(corr("{a}", "{b}")) THEN NULL ELSE corr("{a}", "{b}") END AS r FROM shop_txns"""
+    for a in _SHOP_NUMERIC for b in _SHOP_NUMERIC)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tabscope.plans import oversight as o
+from tabscope.plans import profiling as p
 from tabscope.plans import questions as q
 from tabscope.plans import sql_queries as s
+from tabscope.plans import testing as t
 
 from conftest import assert_same_rows
 
@@ -58,3 +61,65 @@ def test_job_matches_reference_sql(spark, sf, duck, job, sql):
     expected = cur.fetchall()
     assert [n.lower() for n in df.columns] == [n.lower() for n in names]
     assert_same_rows(df.collect(), expected)
+
+PROFILE_CASES = [
+    (p.table_totals, p.TABLE_TOTALS_SQL),
+    (p.duplicate_rows, p.DUPLICATE_ROWS_SQL),
+    (p.quality_score, p.QUALITY_SCORE_SQL),
+    (p.numeric_summary, p.NUMERIC_SUMMARY_SQL),
+    (p.iqr_outliers, p.IQR_OUTLIERS_SQL),
+    (p.top_categories, p.TOP_CATEGORIES_SQL),
+    (p.high_correlations, p.HIGH_CORRELATIONS_SQL),
+    (p.distribution_shape, p.DISTRIBUTION_SHAPE_SQL),
+    (p.category_balance, p.CATEGORY_BALANCE_SQL),
+    (p.top_correlations, p.TOP_CORRELATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PROFILE_CASES, ids=[c[0].__name__ for c in PROFILE_CASES])
+def test_profile_job_matches_reference_sql(spark, sf, duck, job, sql):
+    df = job(spark, sf)
+    cur = duck.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert [n.lower() for n in df.columns] == [n.lower() for n in names]
+    assert_same_rows(df.collect(), cur.fetchall())
+
+
+CHART_CASES = [
+    (t.crosstab, t.CROSSTAB_SQL),
+    (t.bar_data, t.BAR_DATA_SQL),
+    (t.count_data, t.COUNT_DATA_SQL),
+    (t.line_data, t.LINE_DATA_SQL),
+    (t.scatter_data, t.SCATTER_DATA_SQL),
+    (t.box_data, t.BOX_DATA_SQL),
+    (t.pie_data, t.PIE_DATA_SQL),
+    (t.correlation_matrix, t.CORRELATION_MATRIX_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CHART_CASES, ids=[c[0].__name__ for c in CHART_CASES])
+def test_chart_job_matches_reference_sql(spark, sf, duck, job, sql):
+    df = job(spark, sf)
+    cur = duck.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert [n.lower() for n in df.columns] == [n.lower() for n in names]
+    assert_same_rows(df.collect(), cur.fetchall())
+
+
+OVERSIGHT_CASES = [
+    (o.scan_sensitive_text, o.SCAN_SENSITIVE_TEXT_SQL),
+    (o.screen_requests, o.SCREEN_REQUESTS_SQL),
+    (o.recent_audit, o.RECENT_AUDIT_SQL),
+    (o.grade_answers, o.GRADE_ANSWERS_SQL),
+    (o.eval_scorecard, o.EVAL_SCORECARD_SQL),
+    (o.request_scorecard, o.REQUEST_SCORECARD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", OVERSIGHT_CASES, ids=[c[0].__name__ for c in OVERSIGHT_CASES])
+def test_oversight_job_matches_reference_sql(spark, sf, duck, job, sql):
+    df = job(spark, sf)
+    cur = duck.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert [n.lower() for n in df.columns] == [n.lower() for n in names]
+    assert_same_rows(df.collect(), cur.fetchall())
