@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabscope.operators import anomaly
 from tabscope.sources.tables import load
@@ -68,5 +67,45 @@ def scan_totals(scored: DataFrame, names: list[str]) -> DataFrame:
     s = anomaly.scan_summary(scored, names)
     return scored.sparkSession.createDataFrame(
         [(s.rows, s.flagged, s.flagged_pct, s.features)],
-        "rows bigint, flagged bigint, flagged_pct double, features array<string>").select(
-        "*", F.lit(None).cast("string").alias("note")).drop("note")
+        "rows bigint, flagged bigint, flagged_pct double, features array<string>")
+
+
+# Reference SQL (DuckDB dialect) for the expression-only detectors.
+
+_FEATURES = ["customer_age", "quantity", "unit_price", "discount_pct", "total_amount", "satisfaction_score"]
+
+_FILLED = "SELECT transaction_id, " + ", ".join(
+    f'COALESCE(CAST("{f}" AS DOUBLE), (SELECT quantile_cont("{f}", 0.5) FROM shop_txns)) AS "{f}"'
+    for f in _FEATURES) + " FROM shop_txns"
+
+ANOMALY_FEATURES_SQL = _FILLED
+
+STANDARDIZE_FEATURES_SQL = f"WITH f AS ({_FILLED}) SELECT transaction_id, " + ", ".join(
+    f'CASE WHEN (SELECT stddev_pop("{f}") FROM f) > 0 '
+    f'THEN ("{f}" - (SELECT AVG("{f}") FROM f)) / (SELECT stddev_pop("{f}") FROM f) ELSE 0.0 END AS "{f}"'
+    for f in _FEATURES) + " FROM f"
+
+_MED = ", ".join(f'(SELECT quantile_cont("{f}", 0.5) FROM f) AS m_{i}' for i, f in enumerate(_FEATURES))
+_MAD = ", ".join(
+    f'(SELECT COALESCE(NULLIF(quantile_cont(ABS("{f}" - p.m_{i}), 0.5), 0), 1e-6) FROM f) AS d_{i}'
+    for i, f in enumerate(_FEATURES))
+_Z = [f'0.6745 * ("{f}" - m_{i}) / d_{i}' for i, f in enumerate(_FEATURES)]
+
+_SCORED = f"""
+WITH f AS ({_FILLED}),
+p AS (SELECT {_MED}),
+pm AS (SELECT p.*, {_MAD} FROM p),
+z AS (SELECT f.*, {", ".join(f"{e} AS z_{i}" for i, e in enumerate(_Z))} FROM f, pm),
+s AS (SELECT *, GREATEST({", ".join(f"ABS(z_{i})" for i in range(len(_FEATURES)))}) AS score FROM z)"""
+
+ANOMALY_SCAN_ROBUST_Z_SQL = _SCORED + """
+SELECT transaction_id, score, score >= (SELECT quantile_cont(score, 0.95) FROM s) AS is_anomaly FROM s
+"""
+
+EXPLAIN_ANOMALIES_SQL = _SCORED + """
+SELECT transaction_id,
+  CASE """ + " ".join(f"WHEN ABS(z_{i}) = score THEN '{f}'" for i, f in enumerate(_FEATURES)) + """ END
+    AS top_feature,
+  CASE """ + " ".join(f"WHEN ABS(z_{i}) = score THEN z_{i}" for i in range(len(_FEATURES))) + """ END AS top_z
+FROM s WHERE score >= (SELECT quantile_cont(score, 0.95) FROM s)
+"""

@@ -163,3 +163,20 @@ def regression_report(pred: DataFrame, actual: str, predicted: str) -> DataFrame
     m = automl.regression_metrics(pred, actual, predicted)
     return pred.sparkSession.createDataFrame([(m["n"], m["r2"], m["rmse"], m["mae"])],
                                              "n bigint, r2 double, rmse double, mae double")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above whose result SQL can state.
+
+_CANDIDATES = [("Survived", True), ("Pclass", True), ("Age", True), ("Fare", True), ("Sex", False),
+               ("Embarked", False)]
+
+DETECT_TASK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS target, COUNT("{c}") AS labelled_rows, COUNT(DISTINCT "{c}") AS distinct_values,
+       CASE WHEN {'COUNT(DISTINCT "' + c + '") <= 10' if numeric else 'TRUE'} THEN 'classification'
+            ELSE 'regression' END AS task,
+       COUNT("{c}") >= 10 AS enough FROM passengers""" for c, numeric in _CANDIDATES)
+
+IMPUTE_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, COALESCE(quantile_cont("{c}", 0.5), 0.0) AS fill_value,
+       COUNT(*) FILTER (WHERE "{c}" IS NULL) AS filled FROM passengers"""
+    for c in ["Pclass", "Age", "SibSp", "Parch", "Fare"])

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from tabscope.plans import detection as d
+from tabscope.plans import modelling as m
 from tabscope.plans import oversight as o
 from tabscope.plans import profiling as p
 from tabscope.plans import questions as q
+from tabscope.plans import search as r
 from tabscope.plans import sql_queries as s
 from tabscope.plans import testing as t
 
@@ -123,3 +126,28 @@ def test_oversight_job_matches_reference_sql(spark, sf, duck, job, sql):
     names = [d[0] for d in cur.description]
     assert [n.lower() for n in df.columns] == [n.lower() for n in names]
     assert_same_rows(df.collect(), cur.fetchall())
+
+
+MORE_CASES = [
+    (r.glossary_upsert, r.TERM_STORE_SQL),
+    (r.save_analyses, r.ANALYSIS_STORE_SQL),
+    (r.embed_text, r.EMBED_TEXT_SQL),
+    (r.similar_terms, r.SIMILAR_TERMS_SQL),
+    (r.similar_analyses_by_dataset, r.SIMILAR_ANALYSES_BY_DATASET_SQL),
+    (r.ground_questions, r.GROUND_QUESTIONS_SQL),
+    (d.anomaly_features, d.ANOMALY_FEATURES_SQL),
+    (d.standardize_features, d.STANDARDIZE_FEATURES_SQL),
+    (d.anomaly_scan_robust_z, d.ANOMALY_SCAN_ROBUST_Z_SQL),
+    (d.explain_anomalies, d.EXPLAIN_ANOMALIES_SQL),
+    (m.detect_task, m.DETECT_TASK_SQL),
+    (m.impute_numeric, m.IMPUTE_NUMERIC_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_search_and_detector_jobs_match_reference_sql(spark, sf, duck, job, sql):
+    df = job(spark, sf)
+    cur = duck.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert [n.lower() for n in df.columns] == [n.lower() for n in names]
+    assert_same_rows(df.collect(), cur.fetchall())
