@@ -75,3 +75,26 @@ def stack_as_double(df: DataFrame, names: list[str], key: str = "column_name",
     kept = [q(k) for k in (keep or [])]
     out = df.selectExpr(*kept, f"stack({len(names)}, {pairs}) AS ({q(key)}, {q(value)})")
     return out.withColumn(value, F.nanvl(F.col(value), F.lit(None).cast("double")))
+
+
+# whole-stage code generation is switched off for plans wider than
+# spark.sql.codegen.maxFields (100 by default); aggregates are cut below it
+MAX_AGG_FIELDS = 90
+
+
+def agg_fields(exprs: list[tuple[Column, int]], df: DataFrame) -> dict:
+    """Evaluate aliased aggregate expressions, each with its buffer width, in as few
+    passes as keep every pass under the code-generation field limit; returns
+    {alias: value}."""
+    out: dict = {}
+    chunk: list[Column] = []
+    width = 0
+    for e, w in exprs:
+        if chunk and width + w > MAX_AGG_FIELDS:
+            out.update(df.agg(*chunk).first().asDict())
+            chunk, width = [], 0
+        chunk.append(e)
+        width += w
+    if chunk:
+        out.update(df.agg(*chunk).first().asDict())
+    return out

@@ -8,7 +8,7 @@ incomplete pairs and never divide by zero (``try_divide``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,7 +38,57 @@ def pair_aggregates(x: Column, y: Column, prefix: str) -> list[Column]:
 
 def pearson_from(n, sxy, sxx, syy) -> float | None:
     """Pearson r from co-moment sums; None when undefined (n < 2 or a constant side)."""
-    if n is None or n < 2 or not sxx or not syy or sxx <= 0 or syy <= 0:
+    if n is None or n < 2 or sxx is None or syy is None or sxx <= 0 or syy <= 0:
         return None
     r = sxy / (sxx * syy) ** 0.5
     return max(-1.0, min(1.0, r))
+
+
+def pair_comoments(df: DataFrame, names: list[str], shift: dict[str, float]) -> dict[tuple[str, str], tuple]:
+    """Pairwise-complete co-moments of every pair of numeric columns in one pass.
+
+    Each partition accumulates, with NumPy over its Arrow batches, the count
+    and the shifted sums of a, b, ab, a^2 and b^2 over rows where both are
+    present (a p x p matrix per statistic); Spark then sums the partition
+    results per pair. Shifting by a value near the mean (``shift``) keeps the
+    sums well conditioned. Returns {(a, b): (n, sxy, sxx, syy)} for a before b.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from tabscope.session import ship_package
+
+    ship_package(df.sparkSession)
+    p = len(names)
+    k = np.array([float(shift.get(n) or 0.0) for n in names])
+    cols = [F.nanvl(F.col("`" + n.replace("`", "``") + "`").cast("double"), F.lit(None).cast("double"))
+            .alias(f"c{i}") for i, n in enumerate(names)]
+
+    def accumulate(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float) - k
+            ok = ~np.isnan(x)
+            okf = ok.astype(float)
+            xz = np.where(ok, x, 0.0)
+            cur = np.stack([okf.T @ okf, xz.T @ okf, xz.T @ xz, (xz * xz).T @ okf])
+            acc = cur if acc is None else acc + cur
+        if acc is not None:
+            i, j = np.triu_indices(p, 1)
+            yield pd.DataFrame({"i": i, "j": j, "n": acc[0][i, j], "sa": acc[1][i, j], "sb": acc[1][j, i],
+                                "sab": acc[2][i, j], "saa": acc[3][i, j], "sbb": acc[3][j, i]})
+
+    parts = df.select(*cols).mapInPandas(
+        accumulate, "i int, j int, n double, sa double, sb double, sab double, saa double, sbb double")
+    out = {}
+    for r in parts.groupBy("i", "j").sum().collect():
+        n = r["sum(n)"]
+        sa, sb = r["sum(sa)"], r["sum(sb)"]
+        if n:
+            sxy = r["sum(sab)"] - sa * sb / n
+            sxx = r["sum(saa)"] - sa * sa / n
+            syy = r["sum(sbb)"] - sb * sb / n
+        else:
+            sxy = sxx = syy = None
+        out[(names[r["i"]], names[r["j"]])] = (int(n or 0), sxy, sxx, syy)
+    return out

@@ -37,25 +37,27 @@ MAX_PASSES = 24
 
 def quantile_table(values: DataFrame, group_cols: list[str], value_col: str,
                    probs: list[float], *, direct_limit: int = DIRECT_LIMIT,
-                   buckets: int = BUCKETS) -> DataFrame:
+                   buckets: int = BUCKETS, largest: int | None = None) -> DataFrame:
     """Exact quantiles of ``value_col`` per group.
 
     ``values`` holds the group columns and a numeric value column; NULL values
     are ignored. Returns one row per group having a value, with the group
     columns, ``n`` (values used) and ``quantiles``, an array aligned with
-    ``probs``.
+    ``probs``. ``largest``, when the caller already knows it, is the size of
+    the biggest group and saves one counting pass.
     """
     if not group_cols:
         keyed = values.withColumn("__all", F.lit(0))
         out = quantile_table(keyed, ["__all"], value_col, probs,
-                             direct_limit=direct_limit, buckets=buckets)
+                             direct_limit=direct_limit, buckets=buckets, largest=largest)
         return out.drop("__all")
     vals = values.select(*[col(g) for g in group_cols],
                          F.nanvl(col(value_col).cast("double"),
                                  F.lit(None).cast("double")).alias("__x"))
     vals = vals.where(F.col("__x").isNotNull())
     sizes = vals.groupBy(*[col(g) for g in group_cols]).agg(F.count("*").alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0]
+    if largest is None:
+        largest = sizes.agg(F.max("n")).first()[0]
     if largest is None or largest <= direct_limit:
         return vals.groupBy(*[col(g) for g in group_cols]).agg(
             F.count("*").alias("n"),
@@ -171,20 +173,37 @@ def _pick_in_brackets(spark, vals, group_cols, pending):
     return {r["__tid"]: r["v"] for r in picked.collect()}
 
 
-def column_quantiles(df: DataFrame, names: list[str], probs: list[float],
-                     **kw) -> dict[str, list[float] | None]:
+def column_quantiles(df: DataFrame, names: list[str], probs: list[float], *,
+                     counts: dict[str, int] | None = None, **kw) -> dict[str, list[float] | None]:
     """Exact quantiles of several numeric columns, keyed by column name.
 
-    A column without non-null values maps to ``None``.
+    A column without non-null values maps to ``None``. While every column has
+    at most ``direct_limit`` values this is one wide ``percentile`` aggregate
+    (no reshaping of the rows); larger columns go through
+    :func:`quantile_table`'s refinement. ``counts`` (non-null values per
+    column), when known, saves a counting pass.
     """
     if not names:
         return {}
+    limit = kw.get("direct_limit", DIRECT_LIMIT)
+    if counts is None:
+        row = df.agg(*[F.count(_num(n)).alias(f"c{i}") for i, n in enumerate(names)]).first()
+        counts = {n: row[f"c{i}"] for i, n in enumerate(names)}
+    if max(counts.values(), default=0) <= limit:
+        arr = F.array(*[F.lit(float(p)) for p in probs])
+        row = df.agg(*[F.percentile(_num(n), arr).alias(f"q{i}") for i, n in enumerate(names)]).first()
+        return {n: (list(row[f"q{i}"]) if counts.get(n) else None) for i, n in enumerate(names)}
     long = stack_as_double(df, names)
     got = {r["column_name"]: list(r["quantiles"])
-           for r in quantile_table(long, ["column_name"], "value", probs, **kw).collect()}
+           for r in quantile_table(long, ["column_name"], "value", probs,
+                                   largest=max(counts.values()), **kw).collect()}
     return {n: got.get(n) for n in names}
 
 
+def _num(name: str):
+    return F.nanvl(col(name).cast("double"), F.lit(None).cast("double"))
+
+
 def median_of(df: DataFrame, name: str, **kw) -> float | None:
     """Exact interpolated median of one column, or None without values."""
     got = column_quantiles(df, [name], [0.5], **kw)[name]

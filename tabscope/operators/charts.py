@@ -106,22 +106,32 @@ def auto_bins(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
 
 
 def histogram_data(df: DataFrame, x: str, hue: str | None = None,
-                   bins: int | None = None) -> DataFrame:
-    """Equal-width histogram, bins shared by all hues, last bin closed, empty bins kept."""
+                   bins: int | None = None, summary: dict | None = None) -> DataFrame:
+    """Equal-width histogram, bins shared by all hues, last bin closed, empty bins kept.
+
+    ``summary`` may carry the count, min, max, q1 and q3 of the kept values
+    when the caller already has them (saves two passes).
+    """
     kept = df.where(col(x).isNotNull())
     if hue:
         kept = kept.where(col(hue).isNotNull())
     xv = as_double(x)
     kept = kept.select(xv.alias("__x"), (col(hue) if hue else F.lit(None).cast("string")).alias("hue"))
     kept = kept.where(F.col("__x").isNotNull())
-    st = kept.agg(F.count(F.lit(1)).alias("n"), F.min("__x").alias("lo"), F.max("__x").alias("hi")).first()
     spark = df.sparkSession
     schema = "bin int, lower double, upper double, hue string, count bigint"
-    if not st["n"]:
+    if summary is None:
+        st = kept.agg(F.count(F.lit(1)).alias("n"), F.min("__x").alias("lo"),
+                      F.max("__x").alias("hi")).first()
+        summary = {"n": st["n"], "lo": st["lo"], "hi": st["hi"]}
+    if not summary["n"]:
         return spark.createDataFrame([], schema)
-    n, lo, hi = st["n"], st["lo"], st["hi"]
+    n, lo, hi = summary["n"], summary["lo"], summary["hi"]
     if bins is None:
-        q1, q3 = column_quantiles(kept, ["__x"], [0.25, 0.75])["__x"]
+        if "q1" in summary:
+            q1, q3 = summary["q1"], summary["q3"]
+        else:
+            q1, q3 = column_quantiles(kept, ["__x"], [0.25, 0.75], counts={"__x": n})["__x"]
         bins = auto_bins(n, lo, hi, q1, q3)
     rng = hi - lo
     width = rng / bins
@@ -130,7 +140,7 @@ def histogram_data(df: DataFrame, x: str, hue: str | None = None,
     else:
         b = F.least(F.floor((F.col("__x") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
     counts = kept.groupBy(b.alias("bin"), "hue").agg(F.count(F.lit(1)).alias("count"))
-    hues = [r[0] for r in kept.select("hue").distinct().collect()]
+    hues = [r[0] for r in kept.select("hue").distinct().collect()] if hue else [None]
     grid = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
             .withColumn("hue", F.explode(F.array(*[F.lit(h).cast("string") for h in hues]))))
     edges = (grid.withColumn("lower", F.lit(lo) + (F.col("bin") - 1) * F.lit(rng) / F.lit(bins))
@@ -184,13 +194,19 @@ def box_data(df: DataFrame, x: str, y: str) -> DataFrame:
             .select("x", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"))
 
 
-def correlation_matrix(df: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """Full Pearson matrix (both orders and the diagonal) from one aggregate."""
+def correlation_matrix(df: DataFrame, names: list[str] | None = None,
+                       pairs: list[tuple] | None = None, diag: dict | None = None) -> DataFrame:
+    """Full Pearson matrix (both orders and the diagonal) from one aggregate.
+
+    ``pairs`` (a, b, r) and ``diag`` {column: 1.0 or None}, when already
+    computed, are reused instead of reading the data.
+    """
     names = names if names is not None else numeric_columns(df)
-    pairs = correlation_pairs(df, names)
+    pairs = pairs if pairs is not None else correlation_pairs(df, names)
     r = {(a, b): v for a, b, v in pairs}
     # a column correlates 1 with itself unless it is constant or has < 2 values
-    diag = {a: v for (a, _b, v) in correlation_pairs_self(df, names)}
+    if diag is None:
+        diag = {a: v for (a, _b, v) in correlation_pairs_self(df, names)}
     rows = []
     for a in names:
         for b in names:

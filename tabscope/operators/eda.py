@@ -9,10 +9,9 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import as_double, col, numeric_columns, string_columns
+from tabscope.functions.columns import col, numeric_columns, string_columns
 from tabscope.operators import charts
-from tabscope.operators.profile import (correlation_pairs, iqr_fences, null_counts,
-                                        numeric_moments, value_counts)
+from tabscope.operators.profile import TableStats, table_stats
 
 
 def round_half_up(x: float | None, digits: int) -> float | None:
@@ -36,9 +35,11 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
                                            "rows bigint, distinct_rows bigint, duplicate_rows bigint")
 
 
-def quality_numbers(df: DataFrame) -> dict:
+def quality_numbers(df: DataFrame, stats: TableStats | None = None) -> dict:
     """Missing %, duplicate % and the 0-100 health score."""
-    rows, nulls = null_counts(df)
+    if stats is None:
+        stats = table_stats(df, categorical=[], fences=False)
+    rows, nulls = stats.rows, stats.nulls
     _, distinct = duplicate_counts(df)
     cols = len(df.columns)
     if not rows or not cols:
@@ -59,19 +60,18 @@ def quality_score(df: DataFrame) -> DataFrame:
         "missing_pct double, duplicate_pct double, score double")
 
 
-def shape_rows(df: DataFrame) -> list[dict]:
+def shape_rows(df: DataFrame, stats: TableStats | None = None) -> list[dict]:
     """Per numeric column with values: moments, outliers and the highly-skewed flag."""
-    names = numeric_columns(df)
-    mom = numeric_moments(df, names)
-    fences = iqr_fences(df, names)
+    if stats is None:
+        stats = table_stats(df, categorical=[])
     out = []
-    for n in names:
-        m = mom[n]
+    for n in stats.numeric:
+        m = stats.moments[n]
         if not m["count"]:
             continue
         skew = m["skew"]
         out.append({"column_name": n, "mean": m["mean"], "std": m["std"], "skew": skew,
-                    "kurtosis": m["kurtosis"], "outlier_count": fences[n]["outliers"],
+                    "kurtosis": m["kurtosis"], "outlier_count": stats.fences[n]["outliers"],
                     "highly_skewed": abs(round_half_up(skew, 2)) >= 1.5})
     return out
 
@@ -86,24 +86,21 @@ def distribution_shape(df: DataFrame) -> DataFrame:
         "outlier_count bigint, highly_skewed boolean")
 
 
-def balance_rows(df: DataFrame) -> list[dict]:
+def balance_rows(df: DataFrame, stats: TableStats | None = None) -> list[dict]:
     """Per string column with values: distinct count, mode (smallest on ties), mode share."""
     names = string_columns(df)
     if not names:
         return []
-    counts = value_counts(df, names)
-    stats = counts.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("distinct_count"), F.sum("count").alias("nonnull"),
-        F.min(F.struct((-F.col("count")).alias("neg"), F.col("value").alias("v"))).alias("best"))
-    got = {r["column_name"]: r for r in stats.collect()}
+    if stats is None:
+        stats = table_stats(df, categorical=names, fences=False)
     out = []
     for n in names:
-        if n not in got:
+        c = stats.categories.get(n)
+        if c is None:
             continue
-        r = got[n]
-        pct = 100.0 * (-r["best"]["neg"]) / r["nonnull"]
-        out.append({"column_name": n, "distinct_count": r["distinct_count"], "mode": r["best"]["v"],
-                    "mode_pct": pct, "high_cardinality": r["distinct_count"] > 50,
+        pct = 100.0 * c["mode_count"] / c["nonnull"]
+        out.append({"column_name": n, "distinct_count": c["distinct"], "mode": c["mode"],
+                    "mode_pct": pct, "high_cardinality": c["distinct"] > 50,
                     "imbalanced": round_half_up(pct, 1) >= 85.0})
     return out
 
@@ -118,10 +115,12 @@ def category_balance(df: DataFrame) -> DataFrame:
         "high_cardinality boolean, imbalanced boolean")
 
 
-def strongest_pairs(df: DataFrame, threshold: float = 0.35, k: int = 5) -> list[tuple]:
+def strongest_pairs(df: DataFrame, threshold: float = 0.35, k: int = 5,
+                    stats: TableStats | None = None) -> list[tuple]:
     """Pairs with |r| >= threshold, by |r| at 3 decimals descending, ties in pair order."""
-    pairs = [(i, a, b, r) for i, (a, b, r) in enumerate(correlation_pairs(df, numeric_columns(df)))
-             if r is not None and abs(r) >= threshold]
+    if stats is None:
+        stats = table_stats(df, categorical=[], fences=False, pairs=True)
+    pairs = [(i, a, b, r) for i, (a, b, r) in enumerate(stats.pairs) if r is not None and abs(r) >= threshold]
     pairs.sort(key=lambda p: (-round_half_up(abs(p[3]), 3), p[0]))
     return [(a, b, r) for _, a, b, r in pairs[:k]]
 
@@ -159,15 +158,18 @@ def insight_rows(quality: dict, shapes: list[dict], pairs: list[tuple],
     return [(i + 1, f, s, d) for i, (f, s, d) in enumerate(found)]
 
 
-def all_pairs(df: DataFrame, threshold: float = 0.35) -> list[tuple]:
+def all_pairs(df: DataFrame, threshold: float = 0.35, stats: TableStats | None = None) -> list[tuple]:
     """Every pair with |r| >= threshold, in pair order."""
-    return [(a, b, r) for a, b, r in correlation_pairs(df, numeric_columns(df))
-            if r is not None and abs(r) >= threshold]
+    if stats is None:
+        stats = table_stats(df, categorical=[], fences=False, pairs=True)
+    return [(a, b, r) for a, b, r in stats.pairs if r is not None and abs(r) >= threshold]
 
 
 def ranked_insights(df: DataFrame) -> DataFrame:
     """Ranked findings of a table (see :func:`insight_rows`)."""
-    rows = insight_rows(quality_numbers(df), shape_rows(df), all_pairs(df), balance_rows(df))
+    stats = table_stats(df, categorical=string_columns(df), pairs=True)
+    rows = insight_rows(quality_numbers(df, stats), shape_rows(df, stats), all_pairs(df, stats=stats),
+                        balance_rows(df, stats))
     return df.sparkSession.createDataFrame(rows, INSIGHT_SCHEMA)
 
 
@@ -211,19 +213,43 @@ class OverviewPanels:
         return out
 
 
-def overview_panels(df: DataFrame) -> OverviewPanels:
+def overview_panels(df: DataFrame, stats: TableStats | None = None) -> OverviewPanels:
     """Histogram of the first numeric column, top 6 values of the first text column,
     correlations among the first six numeric columns, and box statistics of the first
-    numeric column within the four commonest groups of the first text column."""
+    numeric column within the four commonest groups of the first text column.
+
+    With ``stats`` (from :func:`table_stats` with ``top_k >= 6`` and pairs),
+    only the histogram counts and the box statistics read the data again.
+    """
     nums = numeric_columns(df)
     cats = string_columns(df)
-    hist = charts.histogram_data(df, nums[0]) if nums else None
-    top = charts.pie_data(df, cats[0], k=6).select("rank", "value", "count") if cats else None
-    corr = charts.correlation_matrix(df, nums[:6]) if len(nums) >= 2 else None
+    if stats is None:
+        stats = table_stats(df, categorical=cats[:1], top_k=6, pairs=True)
+    spark = df.sparkSession
+    hist = None
+    if nums:
+        m, f = stats.moments[nums[0]], stats.fences.get(nums[0])
+        summary = {"n": m["count"], "lo": m["min"], "hi": m["max"]}
+        if f:
+            summary.update(q1=f["q1"], q3=f["q3"])
+        hist = charts.histogram_data(df, nums[0], summary=summary)
+    top = None
+    if cats:
+        items = stats.top.get(cats[0], [])[:6]
+        top = spark.createDataFrame([(i + 1, v, c) for i, (v, c) in enumerate(items)],
+                                    "rank int, value string, count bigint")
+    corr = None
+    if len(nums) >= 2:
+        first = nums[:6]
+        keep = set(first)
+        pairs = [(a, b, r) for a, b, r in stats.pairs if a in keep and b in keep]
+        diag = {n: (1.0 if (stats.moments[n]["count"] or 0) >= 2 and stats.moments[n]["std"] > 0 else None)
+                for n in first}
+        corr = charts.correlation_matrix(df, first, pairs=pairs, diag=diag)
     boxes = scatter = None
     if nums and cats:
-        groups = charts.pie_data(df, cats[0], k=4).select(F.col("value").alias("__g"))
-        inside = df.join(F.broadcast(groups), col(cats[0]) == F.col("__g"), "left_semi")
+        groups = [v for v, _ in stats.top.get(cats[0], [])[:4]]
+        inside = df.where(col(cats[0]).isin(*groups))
         boxes = charts.box_data(inside, cats[0], nums[0])
     elif len(nums) >= 2:
         scatter = charts.scatter_data(df, nums[0], nums[1])
@@ -244,12 +270,13 @@ class EdaReport:
 
 
 def eda_report(df: DataFrame) -> EdaReport:
-    """Full exploratory report on a table."""
+    """Full exploratory report on a table; the findings share one set of statistics."""
     spark = df.sparkSession
-    quality = quality_numbers(df)
-    shapes = shape_rows(df)
-    balance = balance_rows(df)
-    pairs = all_pairs(df)
+    stats = table_stats(df, categorical=string_columns(df), top_k=6, pairs=True)
+    quality = quality_numbers(df, stats)
+    shapes = shape_rows(df, stats)
+    balance = balance_rows(df, stats)
+    pairs = all_pairs(df, stats=stats)
     insights = insight_rows(quality, shapes, pairs, balance)
     shape_df = spark.createDataFrame(
         [(r["column_name"], r["mean"], r["std"], r["skew"], r["kurtosis"], r["outlier_count"],
@@ -261,7 +288,7 @@ def eda_report(df: DataFrame) -> EdaReport:
           r["imbalanced"]) for r in balance],
         "column_name string, distinct_count bigint, mode string, mode_pct double, "
         "high_cardinality boolean, imbalanced boolean")
-    top = strongest_pairs(df)
+    top = strongest_pairs(df, stats=stats)
     corr_df = spark.createDataFrame(
         [(i + 1, a, b, r, "Positive" if r > 0 else "Negative") for i, (a, b, r) in enumerate(top)],
         "rank int, column_a string, column_b string, r double, direction string")
@@ -270,9 +297,9 @@ def eda_report(df: DataFrame) -> EdaReport:
     for rank, finding, subject, detail in insights[1:]:
         lines.append(f"{rank}. {finding}: {subject} ({detail:,.3g}).")
     return EdaReport(quality, shape_df, balance_df, corr_df,
-                     spark.createDataFrame(insights, INSIGHT_SCHEMA), overview_panels(df),
+                     spark.createDataFrame(insights, INSIGHT_SCHEMA), overview_panels(df, stats),
                      "\n".join(lines))
 
 
 __all__ = ["duplicate_rows", "quality_score", "distribution_shape", "category_balance",
-           "top_correlations", "ranked_insights", "overview_panels", "eda_report", "as_double"]
+           "top_correlations", "ranked_insights", "overview_panels", "eda_report"]

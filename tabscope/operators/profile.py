@@ -20,9 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import (as_double, col, is_numeric, numeric_columns,
+from tabscope.functions.columns import (agg_fields, as_double, col, is_numeric, numeric_columns,
                                         simple_type, stack_as_text, string_columns)
-from tabscope.functions.moments import adjusted_kurtosis, adjusted_skew, pair_aggregates, pearson_from
+from tabscope.functions.moments import adjusted_kurtosis, adjusted_skew, pair_comoments, pearson_from
 from tabscope.functions.quantiles import column_quantiles
 from tabscope.functions.ranking import top_k_per_group
 
@@ -101,17 +101,116 @@ def iqr_fences(df: DataFrame, names: list[str], k: float = 1.5) -> dict[str, dic
     return fences
 
 
-def correlation_pairs(df: DataFrame, names: list[str]) -> list[tuple[str, str, float | None]]:
-    """Pearson r over complete pairs for each pair (a before b), None where undefined."""
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    if not pairs:
+def correlation_pairs(df: DataFrame, names: list[str],
+                      moments: dict[str, dict] | None = None) -> list[tuple[str, str, float | None]]:
+    """Pearson r over complete pairs for each pair (a before b), None where undefined.
+
+    A pair with a constant column is undefined. ``moments`` (means, minima and
+    maxima per column), when known, saves the first pass.
+    """
+    if len(names) < 2:
         return []
-    aggs = []
-    for j, (a, b) in enumerate(pairs):
-        aggs += pair_aggregates(as_double(a), as_double(b), f"p{j}")
-    row = df.agg(*aggs).first()
-    return [(a, b, pearson_from(row[f"p{j}_n"], row[f"p{j}_sxy"], row[f"p{j}_sxx"], row[f"p{j}_syy"]))
-            for j, (a, b) in enumerate(pairs)]
+    if moments is None:
+        row = df.agg(*[e for i, n in enumerate(names) for e in
+                       (F.avg(as_double(n)).alias(f"m{i}"), F.min(as_double(n)).alias(f"lo{i}"),
+                        F.max(as_double(n)).alias(f"hi{i}"))]).first()
+        moments = {n: {"mean": row[f"m{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"]}
+                   for i, n in enumerate(names)}
+    co = pair_comoments(df, names, {n: moments[n]["mean"] for n in names})
+
+    def varies(n):
+        return moments[n]["min"] is not None and moments[n]["min"] != moments[n]["max"]
+
+    return [(a, b, pearson_from(*co[(a, b)]) if varies(a) and varies(b) else None)
+            for i, a in enumerate(names) for b in names[i + 1:]]
+
+
+@dataclass
+class TableStats:
+    """Schema-sized statistics of a table, gathered in as few passes as possible."""
+
+    rows: int
+    nulls: dict[str, int]
+    numeric: list[str]
+    moments: dict[str, dict]
+    fences: dict[str, dict]
+    pairs: list[tuple[str, str, float | None]]
+    distinct: dict[str, int]
+    categories: dict[str, dict]
+    top: dict[str, list[tuple[str, int]]]
+
+
+def table_stats(df: DataFrame, *, numeric_distinct: bool = False, categorical: list[str] | None = None,
+                top_k: int = 0, pairs: bool = False, fences: bool = True, k: float = 1.5) -> TableStats:
+    """Null counts, moments, correlations, quartiles, outliers and category counts.
+
+    Passes: one aggregate for row and null counts, moments and co-moments of
+    every numeric pair; one for numeric distinct counts (optional); one exact
+    quantile aggregate; one for outlier counts; and, for text columns, one
+    long-form value-count table (persisted) read twice, for per-column
+    distinct counts and modes and for the salted top-k.
+    """
+    names = df.columns
+    nums = numeric_columns(df)
+    cats = [c for c in names if c not in nums] if categorical is None else categorical
+    aggs = [(F.count(F.lit(1)).alias("__rows"), 1)]
+    aggs += [(F.count_if(col(n).isNull()).alias(f"n{i}"), 1) for i, n in enumerate(names)]
+    for i, n in enumerate(nums):
+        x = as_double(n)
+        cnt = F.count(x)
+        aggs += [(cnt.alias(f"c{i}"), 1), (F.avg(x).alias(f"m{i}"), 2),
+                 (F.coalesce(F.stddev_samp(x), F.lit(0.0)).alias(f"s{i}"), 3),
+                 (F.min(x).alias(f"lo{i}"), 1), (F.max(x).alias(f"hi{i}"), 1),
+                 (adjusted_skew(F.skewness(x), F.count(x)).alias(f"k{i}"), 6),
+                 (adjusted_kurtosis(F.kurtosis(x), F.count(x)).alias(f"u{i}"), 6)]
+    row = agg_fields(aggs, df)
+    rows = row["__rows"]
+    nulls = {n: row[f"n{i}"] for i, n in enumerate(names)}
+    moments = {}
+    for i, n in enumerate(nums):
+        c = row[f"c{i}"]
+        std = row[f"s{i}"]
+        if c == 1 or std != std:
+            std = 0.0
+        moments[n] = {"count": c, "mean": row[f"m{i}"], "std": std, "min": row[f"lo{i}"],
+                      "max": row[f"hi{i}"], "skew": row[f"k{i}"], "kurtosis": row[f"u{i}"]}
+    pair_r = correlation_pairs(df, nums, moments) if pairs else []
+    distinct: dict[str, int] = {}
+    if numeric_distinct and nums:
+        d = df.agg(*[F.count_distinct(as_double(n)).alias(f"d{i}") for i, n in enumerate(nums)]).first()
+        distinct.update({n: d[f"d{i}"] for i, n in enumerate(nums)})
+    fence = {}
+    if fences and nums:
+        qs = column_quantiles(df, nums, [0.25, 0.5, 0.75], counts={n: moments[n]["count"] for n in nums})
+        for n in nums:
+            if qs.get(n) is None:
+                continue
+            q1, med, q3 = qs[n]
+            iqr = q3 - q1
+            fence[n] = {"q1": q1, "median": med, "q3": q3, "lower": q1 - k * iqr, "upper": q3 + k * iqr,
+                        "count": moments[n]["count"]}
+        if fence:
+            o = df.agg(*[F.count_if((as_double(n) < F.lit(f["lower"])) | (as_double(n) > F.lit(f["upper"])))
+                         .alias(f"o{i}") for i, (n, f) in enumerate(fence.items())]).first()
+            for i, n in enumerate(fence):
+                fence[n]["outliers"] = o[f"o{i}"]
+    categories: dict[str, dict] = {}
+    top: dict[str, list[tuple[str, int]]] = {}
+    if cats:
+        counts = value_counts(df, cats).persist()
+        per = counts.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("distinct"), F.sum("count").alias("nonnull"),
+            F.min(F.struct((-F.col("count")).alias("neg"), F.col("value").alias("v"))).alias("best"))
+        for r in per.collect():
+            distinct[r["column_name"]] = r["distinct"]
+            categories[r["column_name"]] = {"distinct": r["distinct"], "nonnull": r["nonnull"],
+                                            "mode": r["best"]["v"], "mode_count": -r["best"]["neg"]}
+        if top_k:
+            for r in ranked_values(counts, top_k).select("column_name", "rank", "value", "count").collect():
+                top.setdefault(r["column_name"], []).append((r["rank"], r["value"], r["count"]))
+            top = {c: [(v, n) for _, v, n in sorted(items)] for c, items in top.items()}
+        counts.unpersist()
+    return TableStats(rows, nulls, nums, moments, fence, pair_r, distinct, categories, top)
 
 
 def column_overview(df: DataFrame) -> DataFrame:
@@ -196,35 +295,23 @@ def profile(df: DataFrame, top_k: int = 5, corr_threshold: float = 0.5) -> Profi
     """Full column profile with table totals, correlated pairs and a short summary."""
     spark = _spark(df)
     names = df.columns
-    nums = numeric_columns(df)
-    rows, nulls = null_counts(df)
-    counts = value_counts(df, names).persist()
-    distinct = distinct_counts(counts)
+    st = table_stats(df, numeric_distinct=True, top_k=top_k, pairs=True)
+    rows, nulls, nums = st.rows, st.nulls, st.numeric
     cats = [n for n in names if n not in nums]
-    top = {}
-    if cats:
-        for r in (ranked_values(counts.where(F.col("column_name").isin(cats)), top_k)
-                  .groupBy("column_name")
-                  .agg(F.sort_array(F.collect_list(F.struct("rank", "value"))).alias("v"))
-                  .collect()):
-            top[r["column_name"]] = [x["value"] for x in r["v"]]
-    counts.unpersist()
-    mom = numeric_moments(df, nums)
-    fences = iqr_fences(df, nums)
     data = []
     for i, n in enumerate(names):
         pct = 100.0 * nulls[n] / rows if rows else 0.0
         if n in nums:
-            m, f = mom[n], fences.get(n)
+            m, f = st.moments[n], st.fences.get(n)
             if m["count"]:
-                data.append((i + 1, n, "numeric", nulls[n], pct, distinct.get(n, 0), m["mean"],
+                data.append((i + 1, n, "numeric", nulls[n], pct, st.distinct.get(n, 0), m["mean"],
                              m["std"], f["median"], m["min"], m["max"], m["skew"], f["outliers"], None))
             else:
-                data.append((i + 1, n, "numeric", nulls[n], pct, distinct.get(n, 0),
+                data.append((i + 1, n, "numeric", nulls[n], pct, st.distinct.get(n, 0),
                              None, None, None, None, None, None, None, None))
         else:
-            data.append((i + 1, n, "categorical", nulls[n], pct, distinct.get(n, 0),
-                         None, None, None, None, None, None, None, top.get(n, [])))
+            data.append((i + 1, n, "categorical", nulls[n], pct, st.distinct.get(n, 0),
+                         None, None, None, None, None, None, None, [v for v, _ in st.top.get(n, [])]))
     schema = ("position int, column_name string, kind string, null_count bigint, null_pct double, "
               "distinct_count bigint, mean double, std double, median double, min double, "
               "max double, skew double, outlier_count bigint, top_values array<string>")
@@ -233,13 +320,13 @@ def profile(df: DataFrame, top_k: int = 5, corr_threshold: float = 0.5) -> Profi
     mpct = 100.0 * missing / (rows * len(names)) if rows and names else 0.0
     totals = spark.createDataFrame([(rows, len(names), missing, mpct)],
                                    "rows bigint, columns int, missing_cells bigint, missing_pct double")
-    pairs = [(a, b, r) for a, b, r in correlation_pairs(df, nums) if r is not None and abs(r) >= corr_threshold]
+    pairs = [(a, b, r) for a, b, r in st.pairs if r is not None and abs(r) >= corr_threshold]
     corr = spark.createDataFrame(pairs, "column_a string, column_b string, r double")
     lines = [f"Dataset: {rows:,} rows x {len(names)} columns; {missing:,} missing cells ({mpct:.2f}%).",
              f"Numeric columns ({len(nums)}): {', '.join(nums) or 'none'}.",
              f"Categorical columns ({len(cats)}): {', '.join(cats) or 'none'}."]
     for n in nums:
-        f = fences.get(n)
+        f = st.fences.get(n)
         if f and f["outliers"]:
             lines.append(f"{n}: {f['outliers']:,} outliers beyond 1.5 IQR.")
     for a, b, r in pairs:

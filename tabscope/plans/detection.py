@@ -62,12 +62,22 @@ def anomaly_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.anomaly_projection(std, names, [KEY])
 
 
-def scan_totals(scored: DataFrame, names: list[str]) -> DataFrame:
-    """Rows, flagged rows, flagged percentage and features of a detector run."""
-    s = anomaly.scan_summary(scored, names)
-    return scored.sparkSession.createDataFrame(
-        [(s.rows, s.flagged, s.flagged_pct, s.features)],
-        "rows bigint, flagged bigint, flagged_pct double, features array<string>")
+def detector_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, flagged rows, flagged percentage (2 decimals) and features of each detector."""
+    feats, names = _features(spark, data_dir)
+    feats = feats.persist()
+    points = anomaly.with_row_ids(anomaly.standardize(feats, names))
+    runs = {
+        "robust_z": anomaly.robust_zscore(feats, names),
+        "lof": anomaly.local_outlier_factor(points, names, tie=KEY, k=20),
+        "isolation_forest": anomaly.isolation_forest(points, names),
+    }
+    rows = []
+    for name, scored in runs.items():
+        s = anomaly.scan_summary(scored, names)
+        rows.append((name, s.rows, s.flagged, s.flagged_pct, s.features))
+    return spark.createDataFrame(
+        rows, "detector string, rows bigint, flagged bigint, flagged_pct double, features array<string>")
 
 
 # Reference SQL (DuckDB dialect) for the expression-only detectors.
