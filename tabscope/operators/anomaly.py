@@ -30,6 +30,7 @@ from tabscope.sources.tables import checkpoint_root
 from tabscope.session import ship_package
 
 ROW_ID = "__rid"
+MAX_PAIR_PARTITIONS = 100_000
 
 
 def default_features(df: DataFrame, exclude: list[str] | None = None) -> list[str]:
@@ -140,22 +141,71 @@ def with_row_ids(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint()
 
 
-def knn(points: DataFrame, features: list[str], k: int, tie: str, block_rows: int = 4096) -> DataFrame:
+BROADCAST_POINT_BYTES = 256 << 20
+
+
+def _nearest(qx: np.ndarray, qids: np.ndarray, cx: np.ndarray, cid: np.ndarray, ctie: np.ndarray,
+             k: int, chunk: int):
+    """Exact k nearest candidates of each query row; candidates must be in (tie, id) order.
+
+    Squared distances from a single-precision matrix product shortlist the
+    candidates, with a tolerance far above its rounding error; exact
+    double-precision distances then rank the shortlist, stable in candidate
+    order, so equal distances keep the smaller tie value and id. Yields
+    (query index, ids, distances, ties).
+    """
+    kk = min(k, len(cid))
+    if kk == 0:
+        return
+    cx32 = cx.astype(np.float32)
+    cn = (cx32 * cx32).sum(axis=1)
+    cmax = float(cn.max())
+    for start in range(0, len(qx), chunk):
+        part = qx[start:start + chunk]
+        qid = qids[start:start + chunk]
+        p32 = part.astype(np.float32)
+        qn = (p32 * p32).sum(axis=1)
+        d2 = qn[:, None] + cn[None, :] - np.float32(2.0) * (p32 @ cx32.T)
+        d2[qid[:, None] == cid[None, :]] = np.inf
+        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1:kk]
+        short = d2 <= kth + 1e-5 * (qn[:, None] + cmax + 1.0)
+        for i in range(len(part)):
+            idx = np.flatnonzero(short[i])
+            d = np.sqrt(((cx[idx] - part[i]) ** 2).sum(axis=1))
+            order = np.argsort(d, kind="stable")[:kk]
+            keep, dk = idx[order], d[order]
+            ok = np.isfinite(dk) & (cid[keep] != qid[i])
+            yield start + i, cid[keep][ok], dk[ok], ctie[keep][ok]
+
+
+def knn(points: DataFrame, features: list[str], k: int, tie: str, block_rows: int = 4096,
+        broadcast_bytes: int = BROADCAST_POINT_BYTES) -> DataFrame:
     """Exact k nearest other points of every point (Euclidean).
 
     ``points`` holds ``__rid``, the tie-break column ``tie`` and the features.
     Returns (``__rid``, ``nid``, ``d``) with exactly min(k, n - 1) rows per point;
     ties in distance prefer the smaller ``tie`` value, then the smaller row id.
+
+    When all points fit in ``broadcast_bytes`` they are broadcast once and each
+    partition of query points is compared with all of them. Otherwise points
+    are cut into blocks and every (query block, candidate block) pair is one
+    task, whose partial lists are merged per point.
     """
-    ship_package(points.sparkSession)
+    spark = points.sparkSession
+    ship_package(spark)
     n = points.count()
+    if n * (len(features) + 2) * 8 <= broadcast_bytes:
+        return _knn_broadcast(points, features, k, tie)
     blocks = max(1, math.ceil(n / block_rows))
     body = points.select(ROW_ID, col(tie).cast("double").alias("__tie"), *[col(f) for f in features])
     blocked = body.withColumn("__b", F.pmod(F.xxhash64(ROW_ID), F.lit(blocks)).cast("int"))
     as_query = blocked.withColumn("__pair", F.explode(F.sequence(F.col("__b") * blocks,
                                                                  F.col("__b") * blocks + blocks - 1)))
+    # the candidate side gets its own column names: both sides come from one
+    # DataFrame, and shared attributes would let the optimizer prune this side
     as_cand = blocked.withColumn("__pair", F.explode(F.sequence(F.col("__b"), F.lit(blocks * blocks - 1),
                                                                 F.lit(blocks))))
+    as_cand = as_cand.select(*[F.col(c).alias("c" + c) for c in as_cand.columns])
     feats = list(features)
     out_schema = T.StructType([T.StructField(ROW_ID, T.LongType()), T.StructField("nids", T.ArrayType(T.LongType())),
                                T.StructField("ds", T.ArrayType(T.DoubleType())),
@@ -166,42 +216,65 @@ def knn(points: DataFrame, features: list[str], k: int, tie: str, block_rows: in
         if len(q) == 0 or len(c) == 0:
             return pd.DataFrame({ROW_ID: [], "nids": [], "ds": [], "ties": []})
         # candidates in tie order, so equal distances resolve to the smaller tie value
-        c = c.sort_values(["__tie", ROW_ID], kind="stable")
+        c = c.rename(columns=lambda name: name[1:]).sort_values(["__tie", ROW_ID], kind="stable")
         cx = c[feats].to_numpy(dtype=float)
         cid = c[ROW_ID].to_numpy()
         ctie = c["__tie"].to_numpy(dtype=float)
         qall = q[feats].to_numpy(dtype=float)
         qids = q[ROW_ID].to_numpy()
-        kk = min(k, len(cid))
         out_ids, out_d, out_t = [], [], []
-        for start in range(0, len(qall), 128):
-            part = qall[start:start + 128]
-            qid = qids[start:start + 128]
-            d = np.sqrt(((part[:, None, :] - cx[None, :, :]) ** 2).sum(axis=2))
-            d[qid[:, None] == cid[None, :]] = np.inf
-            kth = np.partition(d, kk - 1, axis=1)[:, kk - 1:kk]
-            lt = d < kth
-            eq = d == kth
-            need = kk - lt.sum(axis=1, keepdims=True)
-            take = (lt | (eq & (np.cumsum(eq, axis=1) <= need))) & np.isfinite(d)
-            for i in range(len(part)):
-                sel = np.flatnonzero(take[i])
-                out_ids.append(cid[sel].tolist())
-                out_d.append(d[i, sel].tolist())
-                out_t.append(ctie[sel].tolist())
+        for _i, ids, d, t in _nearest(qall, qids, cx, cid, ctie, k, 512):
+            out_ids.append(ids.tolist())
+            out_d.append(d.tolist())
+            out_t.append(t.tolist())
         return pd.DataFrame({ROW_ID: qids, "nids": out_ids, "ds": out_d, "ties": out_t})
 
-    partial = (as_query.groupBy("__pair").cogroup(as_cand.groupBy("__pair"))
+    # one partition per block pair (explicit counts are not merged by adaptive
+    # execution), so the CPU-bound pairs run in parallel
+    parts = min(blocks * blocks, MAX_PAIR_PARTITIONS)
+    as_query = as_query.repartition(parts, "__pair")
+    as_cand = as_cand.repartition(parts, "c__pair")
+    partial = (as_query.groupBy("__pair").cogroup(as_cand.groupBy("c__pair"))
                .applyInPandas(lambda a, b: block_pair(a, b), out_schema))
-    cand = partial.select(ROW_ID, F.explode(F.arrays_zip("nids", "ds", "ties")).alias("c"))
-    merged = (cand.groupBy(ROW_ID)
-              .agg(F.slice(F.array_sort(F.collect_list(F.struct(
-                  F.col("c.ds").alias("d"), F.col("c.ties").alias("t"), F.col("c.nids").alias("nid")))),
-                  1, k).alias("nn")))
+    # each point has one partial list per candidate block; merge the lists, not exploded rows
+    lists = partial.select(ROW_ID, F.transform(F.arrays_zip("ds", "ties", "nids"), lambda c: F.struct(
+        c["ds"].alias("d"), c["ties"].alias("t"), c["nids"].alias("nid"))).alias("c"))
+    merged = (lists.groupBy(ROW_ID)
+              .agg(F.slice(F.array_sort(F.flatten(F.collect_list("c"))), 1, k).alias("nn")))
     return merged.select(ROW_ID, F.explode("nn").alias("x")).select(
         ROW_ID, F.col("x.nid").alias("nid"), F.col("x.d").alias("d"))
 
 
+def _knn_broadcast(points: DataFrame, features: list[str], k: int, tie: str) -> DataFrame:
+    spark = points.sparkSession
+    cand = (points.select(ROW_ID, col(tie).cast("double").alias("__tie"), *[col(f) for f in features])
+            .toPandas().sort_values(["__tie", ROW_ID], kind="stable"))
+    bc = spark.sparkContext.broadcast((cand[ROW_ID].to_numpy(), cand["__tie"].to_numpy(dtype=float),
+                                       cand[features].to_numpy(dtype=float)))
+    feats = list(features)
+
+    def run(batches):
+        import pandas as pd
+        cid, ctie, cx = bc.value
+        for pdf in batches:
+            qids = pdf[ROW_ID].to_numpy()
+            rid, nid, dist = [], [], []
+            for i, ids, d, _t in _nearest(pdf[feats].to_numpy(dtype=float), qids, cx, cid, ctie, k, 32):
+                rid.append(np.full(len(ids), qids[i]))
+                nid.append(ids)
+                dist.append(d)
+            if rid:
+                yield pd.DataFrame({ROW_ID: np.concatenate(rid), "nid": np.concatenate(nid),
+                                    "d": np.concatenate(dist)})
+
+    queries = points.select(ROW_ID, *[col(f) for f in features])
+    cores = spark.sparkContext.defaultParallelism
+    if queries.rdd.getNumPartitions() < cores:
+        # the work is quadratic, so spread few large input partitions over all cores
+        queries = queries.repartition(cores)
+    return queries.mapInPandas(run, f"{ROW_ID} long, nid long, d double")
+
+
 def local_outlier_factor(points: DataFrame, features: list[str], tie: str, k: int = 20,
                          contamination: float = 0.05) -> DataFrame:
     """LOF of every point on standardized features; flagged when lof > (1 - contamination) quantile.

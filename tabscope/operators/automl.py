@@ -294,7 +294,7 @@ def train(df: DataFrame, target: str, features: list[str] | None = None, key: li
     train_set = prepared.where(~F.col("is_test"))
     est = make_estimator(task, model_type, seed)
     if task == "classification" and model_type == "gradient_boosting" and len(labels) > 2:
-        est = OneVsRest(classifier=est)
+        est = OneVsRest(classifier=est, parallelism=len(labels))
     model = est.fit(train_set)
     pred = model.transform(prepared.where(F.col("is_test")))
     counts = split.agg(F.count_if(~F.col("is_test")).alias("tr"), F.count_if("is_test").alias("te")).first()

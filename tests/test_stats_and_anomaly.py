@@ -165,13 +165,13 @@ def test_lof_matches_brute_force_with_duplicates(spark):
     assert bool(got.loc[got.f0 == 8, "is_anomaly"].iloc[0])
 
 
-def test_lof_blocks_do_not_change_result(spark):
+def test_knn_blocked_and_broadcast_agree(spark):
     rng = np.random.default_rng(5)
     pdf = pd.DataFrame(rng.normal(size=(300, 2)), columns=["a", "b"]).assign(id=range(300))
     points = anomaly.with_row_ids(spark.createDataFrame(pdf))
     one = {r[0]: r[1] for r in anomaly.knn(points, ["a", "b"], 4, "id", block_rows=10_000)
            .groupBy(anomaly.ROW_ID).agg(F.sum("d")).collect()}
-    many = {r[0]: r[1] for r in anomaly.knn(points, ["a", "b"], 4, "id", block_rows=40)
+    many = {r[0]: r[1] for r in anomaly.knn(points, ["a", "b"], 4, "id", block_rows=40, broadcast_bytes=0)
             .groupBy(anomaly.ROW_ID).agg(F.sum("d")).collect()}
     assert one.keys() == many.keys()
     for key in one:
