@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from tabscope.functions.columns import as_double, col, numeric_columns
 from tabscope.functions.quantiles import column_quantiles, quantile_table
 from tabscope.functions.ranking import top_k_per_group
+from tabscope.operators.charts import maybe_broadcast
 from tabscope.sources.tables import checkpoint_root
 from tabscope.session import ship_package
 
@@ -146,36 +147,73 @@ BROADCAST_POINT_BYTES = 256 << 20
 
 def _nearest(qx: np.ndarray, qids: np.ndarray, cx: np.ndarray, cid: np.ndarray, ctie: np.ndarray,
              k: int, chunk: int):
-    """Exact k nearest candidates of each query row; candidates must be in (tie, id) order.
-
-    Squared distances from a single-precision matrix product shortlist the
-    candidates, with a tolerance far above its rounding error; exact
-    double-precision distances then rank the shortlist, stable in candidate
-    order, so equal distances keep the smaller tie value and id. Yields
-    (query index, ids, distances, ties).
+    """Exact k nearest candidates of each query row, ties by (tie value, id).
+
+    Candidates and queries are ordered along the leading principal axis of the
+    candidates; a distance along one unit axis never exceeds the full distance,
+    so a query only scans a window of candidates around its position, widened
+    until every candidate outside the window is provably farther than the
+    query's k-th neighbour. Inside a window, single-precision squared
+    distances shortlist candidates (with a tolerance far above their rounding)
+    and exact double-precision distances rank them. Yields (query index, ids,
+    distances, ties) per query row.
     """
-    kk = min(k, len(cid))
-    if kk == 0:
+    n = len(cid)
+    kk = min(k, n)
+    if kk == 0 or len(qx) == 0:
         return
+    centred = cx - cx.mean(axis=0)
+    if n > 1 and np.any(centred):
+        _vals, vecs = np.linalg.eigh(centred.T @ centred)
+        axis = vecs[:, -1]
+    else:
+        axis = np.eye(cx.shape[1])[0]
+    cu = cx @ axis
+    corder = np.argsort(cu, kind="stable")
+    cu, cx, cid, ctie = cu[corder], cx[corder], cid[corder], ctie[corder]
     cx32 = cx.astype(np.float32)
     cn = (cx32 * cx32).sum(axis=1)
-    cmax = float(cn.max())
+    qu = qx @ axis
+    qorder = np.argsort(qu, kind="stable")
+    slack = 1e-9 * (np.abs(cu).max() + 1.0)
     for start in range(0, len(qx), chunk):
-        part = qx[start:start + chunk]
-        qid = qids[start:start + chunk]
-        p32 = part.astype(np.float32)
-        qn = (p32 * p32).sum(axis=1)
-        d2 = qn[:, None] + cn[None, :] - np.float32(2.0) * (p32 @ cx32.T)
-        d2[qid[:, None] == cid[None, :]] = np.inf
-        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1:kk]
-        short = d2 <= kth + 1e-5 * (qn[:, None] + cmax + 1.0)
-        for i in range(len(part)):
-            idx = np.flatnonzero(short[i])
-            d = np.sqrt(((cx[idx] - part[i]) ** 2).sum(axis=1))
-            order = np.argsort(d, kind="stable")[:kk]
-            keep, dk = idx[order], d[order]
-            ok = np.isfinite(dk) & (cid[keep] != qid[i])
-            yield start + i, cid[keep][ok], dk[ok], ctie[keep][ok]
+        rows = qorder[start:start + chunk]
+        part, qid, pu = qx[rows], qids[rows], qu[rows]
+        width = max(4 * kk, 256, n // 16)
+        while True:
+            lo = max(0, int(np.searchsorted(cu, pu.min(), "left")) - width)
+            hi = min(n, int(np.searchsorted(cu, pu.max(), "right")) + width)
+            found = _rank_window(part, qid, cx[lo:hi], cx32[lo:hi], cn[lo:hi], cid[lo:hi], ctie[lo:hi], kk)
+            if lo == 0 and hi == n:
+                break
+            left = pu - cu[lo - 1] if lo > 0 else np.full(len(pu), np.inf)
+            right = cu[hi] - pu if hi < n else np.full(len(pu), np.inf)
+            kth = np.array([d[-1] if len(d) == kk else np.inf for _i, d, _t in found])
+            if np.all(np.minimum(left, right) > kth + slack):
+                break
+            width *= 4
+        for j, (ids, d, t) in enumerate(found):
+            yield int(rows[j]), ids, d, t
+
+
+def _rank_window(part, qid, cx, cx32, cn, cid, ctie, kk):
+    """Exact top-kk of each query among one window of candidates."""
+    m = len(cid)
+    k_here = min(kk, m)
+    p32 = part.astype(np.float32)
+    qn = (p32 * p32).sum(axis=1)
+    d2 = qn[:, None] + cn[None, :] - np.float32(2.0) * (p32 @ cx32.T)
+    d2[qid[:, None] == cid[None, :]] = np.inf
+    kth = np.partition(d2, k_here - 1, axis=1)[:, k_here - 1:k_here]
+    short = d2 <= kth + 1e-5 * (qn[:, None] + (cn.max() if m else 0.0) + 1.0)
+    out = []
+    for i in range(len(part)):
+        idx = np.flatnonzero(short[i])
+        idx = idx[cid[idx] != qid[i]]
+        d = np.sqrt(((cx[idx] - part[i]) ** 2).sum(axis=1))
+        order = np.lexsort((cid[idx], ctie[idx], d))[:kk]
+        out.append((cid[idx][order], d[order], ctie[idx][order]))
+    return out
 
 
 def knn(points: DataFrame, features: list[str], k: int, tie: str, block_rows: int = 4096,
@@ -215,18 +253,15 @@ def knn(points: DataFrame, features: list[str], k: int, tie: str, block_rows: in
         import pandas as pd
         if len(q) == 0 or len(c) == 0:
             return pd.DataFrame({ROW_ID: [], "nids": [], "ds": [], "ties": []})
-        # candidates in tie order, so equal distances resolve to the smaller tie value
-        c = c.rename(columns=lambda name: name[1:]).sort_values(["__tie", ROW_ID], kind="stable")
+        c = c.rename(columns=lambda name: name[1:])
         cx = c[feats].to_numpy(dtype=float)
         cid = c[ROW_ID].to_numpy()
         ctie = c["__tie"].to_numpy(dtype=float)
         qall = q[feats].to_numpy(dtype=float)
         qids = q[ROW_ID].to_numpy()
-        out_ids, out_d, out_t = [], [], []
-        for _i, ids, d, t in _nearest(qall, qids, cx, cid, ctie, k, 512):
-            out_ids.append(ids.tolist())
-            out_d.append(d.tolist())
-            out_t.append(t.tolist())
+        out_ids, out_d, out_t = [None] * len(qids), [None] * len(qids), [None] * len(qids)
+        for i, ids, d, t in _nearest(qall, qids, cx, cid, ctie, k, 256):
+            out_ids[i], out_d[i], out_t[i] = ids.tolist(), d.tolist(), t.tolist()
         return pd.DataFrame({ROW_ID: qids, "nids": out_ids, "ds": out_d, "ties": out_t})
 
     # one partition per block pair (explicit counts are not merged by adaptive
@@ -247,8 +282,7 @@ def knn(points: DataFrame, features: list[str], k: int, tie: str, block_rows: in
 
 def _knn_broadcast(points: DataFrame, features: list[str], k: int, tie: str) -> DataFrame:
     spark = points.sparkSession
-    cand = (points.select(ROW_ID, col(tie).cast("double").alias("__tie"), *[col(f) for f in features])
-            .toPandas().sort_values(["__tie", ROW_ID], kind="stable"))
+    cand = points.select(ROW_ID, col(tie).cast("double").alias("__tie"), *[col(f) for f in features]).toPandas()
     bc = spark.sparkContext.broadcast((cand[ROW_ID].to_numpy(), cand["__tie"].to_numpy(dtype=float),
                                        cand[features].to_numpy(dtype=float)))
     feats = list(features)
@@ -259,7 +293,7 @@ def _knn_broadcast(points: DataFrame, features: list[str], k: int, tie: str) ->
         for pdf in batches:
             qids = pdf[ROW_ID].to_numpy()
             rid, nid, dist = [], [], []
-            for i, ids, d, _t in _nearest(pdf[feats].to_numpy(dtype=float), qids, cx, cid, ctie, k, 32):
+            for i, ids, d, _t in _nearest(pdf[feats].to_numpy(dtype=float), qids, cx, cid, ctie, k, 256):
                 rid.append(np.full(len(ids), qids[i]))
                 nid.append(ids)
                 dist.append(d)
@@ -283,11 +317,13 @@ def local_outlier_factor(points: DataFrame, features: list[str], tie: str, k: in
     Returns ``__rid``, ``lof`` and ``is_anomaly``.
     """
     nn = knn(points, features, k, tie).persist()
+    n = points.count()
     kdist = nn.groupBy(ROW_ID).agg(F.max("d").alias("kdist"))
-    reach = (nn.join(kdist.select(F.col(ROW_ID).alias("nid"), "kdist"), "nid")
+    # per-point tables have one row per point: broadcast them when that is small
+    reach = (nn.join(maybe_broadcast(kdist.select(F.col(ROW_ID).alias("nid"), "kdist"), n), "nid")
              .withColumn("reach", F.greatest("kdist", "d")))
-    lrd = reach.groupBy(ROW_ID).agg((1.0 / (F.avg("reach") + F.lit(1e-10))).alias("lrd"))
-    lof = (nn.join(lrd.select(F.col(ROW_ID).alias("nid"), F.col("lrd").alias("nlrd")), "nid")
+    lrd = reach.groupBy(ROW_ID).agg((1.0 / (F.avg("reach") + F.lit(1e-10))).alias("lrd")).persist()
+    lof = (nn.join(maybe_broadcast(lrd.select(F.col(ROW_ID).alias("nid"), F.col("lrd").alias("nlrd")), n), "nid")
            .groupBy(ROW_ID).agg(F.avg("nlrd").alias("mean_nlrd"))
            .join(lrd, ROW_ID)
            .select(ROW_ID, (F.col("mean_nlrd") / F.col("lrd")).alias("lof"))).persist()
@@ -462,3 +498,40 @@ def anomaly_projection(std: DataFrame, features: list[str], keys: list[str]) ->
         pcs.append(expr.alias(f"pc{j + 1}"))
     return std.select(*[col(k) for k in keys], *pcs, F.lit(float(shares[0])).alias("explained_1"),
                       F.lit(float(shares[1])).alias("explained_2"))
+
+
+@dataclass
+class Detection:
+    """Result of :func:`detect_anomalies`: per-row scores, totals and the first flagged rows."""
+
+    scored: DataFrame
+    summary: ScanSummary
+    first_flagged: DataFrame
+
+
+def detect_anomalies(df: DataFrame, key: str, method: str = "isolation_forest",
+                     contamination: float = 0.05, features: list[str] | None = None,
+                     sample_rows: int = 50) -> Detection:
+    """Run one detector end to end on a table keyed by ``key``.
+
+    ``method`` is isolation_forest, lof or robust_z. Returns every row's score
+    and flag, the totals (rows, flagged, flagged %, features), and the first
+    ``sample_rows`` flagged rows in key order with their original columns.
+    """
+    feats, names = anomaly_features(df, key, features)
+    if method == "robust_z":
+        scored = robust_zscore(feats.persist(), names, contamination).select(key, "score", "is_anomaly")
+    else:
+        points = with_row_ids(standardize(feats, names))
+        if method == "lof":
+            res = local_outlier_factor(points, names, tie=key, contamination=contamination)
+            scored = (points.select(ROW_ID, key).join(res, ROW_ID)
+                      .select(key, F.col("lof").alias("score"), "is_anomaly"))
+        elif method == "isolation_forest":
+            scored = isolation_forest(points, names, contamination=contamination).select(key, "score", "is_anomaly")
+        else:
+            raise ValueError(f"unknown method {method!r}")
+    scored = scored.persist()
+    flagged_keys = scored.where("is_anomaly").select(key).distinct()
+    first = (df.join(flagged_keys, key, "left_semi").orderBy(col(key).asc_nulls_last()).limit(sample_rows))
+    return Detection(scored, scan_summary(scored, names), first)
