@@ -222,12 +222,19 @@ def regression_metrics(pred: DataFrame, actual: str = "label", predicted: str =
     return {"n": n, "r2": r2, "rmse": r["mse"] ** 0.5, "mae": r["mae"]}
 
 
+# forest training settings that change speed, not the model: node ids are cached
+# between levels, and more nodes are split per pass over the data
+TREE_SPEED = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
+
+
 def make_estimator(task: str, model_type: str, seed: int = 42):
     """The MLlib estimator for a task and model type."""
     if model_type == "random_forest":
         if task == "classification":
-            return RandomForestClassifier(numTrees=60, maxDepth=10, featureSubsetStrategy="sqrt", seed=seed)
-        return RandomForestRegressor(numTrees=60, maxDepth=10, featureSubsetStrategy="all", seed=seed)
+            return RandomForestClassifier(numTrees=60, maxDepth=10, featureSubsetStrategy="sqrt", seed=seed,
+                                          **TREE_SPEED)
+        return RandomForestRegressor(numTrees=60, maxDepth=10, featureSubsetStrategy="all", seed=seed,
+                                     **TREE_SPEED)
     if model_type == "gradient_boosting":
         if task == "classification":
             return GBTClassifier(maxIter=60, maxDepth=5, stepSize=0.1, seed=seed)
