@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabscope.functions.columns import col
 
-SALT_BUCKETS = 64
+SALT_BUCKETS = 512
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
