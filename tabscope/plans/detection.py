@@ -80,7 +80,7 @@ def detector_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "detector string, rows bigint, flagged bigint, flagged_pct double, features array<string>")
 
 
-# Reference SQL (DuckDB dialect) for the expression-only detectors.
+# Expected-result SQL (DuckDB dialect) for the expression-only detectors.
 
 _FEATURES = ["customer_age", "quantity", "unit_price", "discount_pct", "total_amount", "satisfaction_score"]
 

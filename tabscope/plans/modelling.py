@@ -165,7 +165,7 @@ def regression_report(pred: DataFrame, actual: str, predicted: str) -> DataFrame
                                              "n bigint, r2 double, rmse double, mae double")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above whose result SQL can state.
+# Expected-result SQL (DuckDB dialect) for the jobs above whose result SQL can state.
 
 _CANDIDATES = [("Survived", True), ("Pclass", True), ("Age", True), ("Fare", True), ("Sex", False),
                ("Embarked", False)]

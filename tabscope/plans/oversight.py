@@ -65,7 +65,7 @@ def request_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
                        "latency_p90_ms", "latency_p95_ms", "latency_p99_ms", "per_second")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 _SSN = r"\b\d{3}-\d{2}-\d{4}\b"
 _CARD = r"\b(?:\d{4}[ -]?){3}\d{4}\b"

@@ -84,7 +84,7 @@ def overview_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return eda.overview_panels(load(spark, data_dir, "shop_txns")).as_long()
 
 
-# Reference SQL (DuckDB dialect) for the jobs above. Several statements are
+# Expected-result SQL (DuckDB dialect) for the jobs above. Several statements are
 # assembled from the tables' column lists, one SELECT per column.
 
 INVOICE_COLUMNS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price",

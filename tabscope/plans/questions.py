@@ -196,7 +196,7 @@ def dot_ball_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.dot_ball_percentage(load(spark, data_dir, "ball_log"), "total_runs", "extras_type")
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns, over the
+# Expected-result SQL (DuckDB dialect) stating what each job above returns, over the
 # stored tables registered as views under their own names.
 
 ROW_COUNT_SQL = """

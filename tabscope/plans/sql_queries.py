@@ -296,24 +296,24 @@ def sql_nested_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested_values(load(spark, data_dir, "eval_questions"))
 
 
-# Reference SQL (DuckDB dialect) for the queries above, written independently of
+# Expected-result SQL (DuckDB dialect) for the queries above, written independently of
 # the Spark text: plain joins and subqueries where the Spark version uses windows.
 
-FULL_JOIN_ANSWERS_REFERENCE_SQL = """
+FULL_JOIN_ANSWERS_DUCKDB_SQL = """
 SELECT COALESCE(q.id, a.question_id) AS question_id, q.dataset AS dataset,
        COUNT(a.question_id) AS answers, q.id IS NOT NULL AS known
 FROM eval_questions q FULL OUTER JOIN eval_answers a ON q.id = a.question_id
 GROUP BY 1, 2, 4
 """
 
-SEMI_ANTI_JOIN_REFERENCE_SQL = """
+SEMI_ANTI_JOIN_DUCKDB_SQL = """
 SELECT DISTINCT customer_id,
        EXISTS (SELECT 1 FROM invoice_lines c
                WHERE c.customer_id = i.customer_id AND starts_with(c.invoice_no, 'C')) AS cancelled
 FROM invoice_lines i WHERE customer_id IS NOT NULL
 """
 
-RANGE_JOIN_REFERENCE_SQL = """
+RANGE_JOIN_DUCKDB_SQL = """
 WITH cancels AS (
   SELECT invoice_no, stock_code, MIN(customer_id) AS customer_id, MIN(invoice_date) AS cancel_time
   FROM invoice_lines WHERE starts_with(invoice_no, 'C') AND customer_id IS NOT NULL
@@ -328,7 +328,7 @@ FROM cancels c LEFT JOIN invoice_lines p
 GROUP BY c.invoice_no, c.stock_code, c.customer_id, c.cancel_time
 """
 
-ASOF_MATCH_REFERENCE_SQL = """
+ASOF_MATCH_DUCKDB_SQL = """
 WITH cancels AS (
   SELECT invoice_no, stock_code, MIN(customer_id) AS customer_id, MIN(invoice_date) AS cancel_time
   FROM invoice_lines WHERE starts_with(invoice_no, 'C') AND customer_id IS NOT NULL
@@ -344,7 +344,7 @@ WITH cancels AS (
 SELECT invoice_no, stock_code, pinv AS matched_invoice_no, ptime AS matched_time FROM m WHERE rn = 1
 """
 
-ROLLUP_TOTALS_REFERENCE_SQL = """
+ROLLUP_TOTALS_DUCKDB_SQL = """
 SELECT region, category, region_cat_level AS level, sales, profit, lines FROM (
   SELECT region, category, 0 AS region_cat_level, SUM(sales) AS sales, SUM(profit) AS profit,
          COUNT(*) AS lines FROM store_orders GROUP BY region, category
@@ -354,7 +354,7 @@ SELECT region, category, region_cat_level AS level, sales, profit, lines FROM (
   SELECT NULL, NULL, 2, SUM(sales), SUM(profit), COUNT(*) FROM store_orders)
 """
 
-RANKING_WINDOW_REFERENCE_SQL = """
+RANKING_WINDOW_DUCKDB_SQL = """
 SELECT region, product_id, sales, rank FROM (
   SELECT region, product_id, SUM(sales) AS sales,
          CAST(DENSE_RANK() OVER (PARTITION BY region ORDER BY SUM(sales) DESC) AS INTEGER) AS rank
@@ -362,7 +362,7 @@ SELECT region, product_id, sales, rank FROM (
 WHERE rank <= 3
 """
 
-MOVING_WINDOW_REFERENCE_SQL = """
+MOVING_WINDOW_DUCKDB_SQL = """
 WITH overs AS (
   SELECT match_id, inning, "over", SUM(total_runs) AS runs FROM ball_log GROUP BY match_id, inning, "over"
 )
@@ -374,7 +374,7 @@ SELECT o.match_id, o.inning, o."over", o.runs,
 FROM overs o
 """
 
-SET_OPERATIONS_REFERENCE_SQL = """
+SET_OPERATIONS_DUCKDB_SQL = """
 WITH y25 AS (SELECT DISTINCT stock_code FROM invoice_lines
              WHERE NOT starts_with(invoice_no, 'C') AND year(invoice_date) = 2025),
      y26 AS (SELECT DISTINCT stock_code FROM invoice_lines
@@ -385,7 +385,7 @@ SELECT COALESCE(a.stock_code, b.stock_code) AS stock_code,
 FROM y25 a FULL OUTER JOIN y26 b ON a.stock_code = b.stock_code
 """
 
-CORRELATED_SUBQUERY_REFERENCE_SQL = """
+CORRELATED_SUBQUERY_DUCKDB_SQL = """
 SELECT sub_category, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE sales > (SELECT AVG(s2.sales) FROM store_orders s2
                                        WHERE s2.sub_category = s.sub_category)) AS above_average,
@@ -394,14 +394,14 @@ SELECT sub_category, COUNT(*) AS lines,
 FROM store_orders s GROUP BY sub_category
 """
 
-MONTHLY_TEXT_REFERENCE_SQL = r"""
+MONTHLY_TEXT_DUCKDB_SQL = r"""
 SELECT strftime(invoice_date, '%Y-%m') AS month, SUM(quantity * unit_price) AS revenue, COUNT(*) AS lines,
        COUNT(DISTINCT description) AS raw_descriptions,
        COUNT(DISTINCT upper(trim(regexp_replace(description, '\s+', ' ', 'g')))) AS clean_descriptions
 FROM invoice_lines GROUP BY 1
 """
 
-NESTED_VALUES_REFERENCE_SQL = r"""
+NESTED_VALUES_DUCKDB_SQL = r"""
 SELECT id,
        CAST(COALESCE(len(list_filter(acceptable_strings, lambda x: x IS NOT NULL)), 0) AS INTEGER) AS accepted,
        CAST(COALESCE(len(list_filter(acceptable_strings, lambda x: regexp_matches(x, '\d'))), 0) AS INTEGER) AS numeric,

@@ -96,7 +96,7 @@ def pie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.pie_data(load(spark, data_dir, "store_orders"), "sub_category")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above whose result SQL can state.
+# Expected-result SQL (DuckDB dialect) for the jobs above whose result SQL can state.
 
 CROSSTAB_SQL = """
 WITH kept AS (SELECT "Sex" AS a, "Embarked" AS b FROM passengers WHERE "Sex" IS NOT NULL AND "Embarked" IS NOT NULL)

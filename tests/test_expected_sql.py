@@ -1,4 +1,4 @@
-"""Each job against its reference SQL run by DuckDB over the same Parquet tables."""
+"""Each job against its expected-result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -42,22 +42,22 @@ CASES = [
     (q.strike_rate, q.STRIKE_RATE_SQL),
     (q.economy_rate, q.ECONOMY_RATE_SQL),
     (q.dot_ball_percentage, q.DOT_BALL_PERCENTAGE_SQL),
-    (s.sql_full_join_answers, s.FULL_JOIN_ANSWERS_REFERENCE_SQL),
-    (s.sql_semi_anti_join, s.SEMI_ANTI_JOIN_REFERENCE_SQL),
-    (s.sql_range_join, s.RANGE_JOIN_REFERENCE_SQL),
-    (s.sql_asof_match, s.ASOF_MATCH_REFERENCE_SQL),
-    (s.sql_rollup_totals, s.ROLLUP_TOTALS_REFERENCE_SQL),
-    (s.sql_ranking_window, s.RANKING_WINDOW_REFERENCE_SQL),
-    (s.sql_moving_window, s.MOVING_WINDOW_REFERENCE_SQL),
-    (s.sql_set_operations, s.SET_OPERATIONS_REFERENCE_SQL),
-    (s.sql_correlated_subquery, s.CORRELATED_SUBQUERY_REFERENCE_SQL),
-    (s.sql_monthly_text, s.MONTHLY_TEXT_REFERENCE_SQL),
-    (s.sql_nested_values, s.NESTED_VALUES_REFERENCE_SQL),
+    (s.sql_full_join_answers, s.FULL_JOIN_ANSWERS_DUCKDB_SQL),
+    (s.sql_semi_anti_join, s.SEMI_ANTI_JOIN_DUCKDB_SQL),
+    (s.sql_range_join, s.RANGE_JOIN_DUCKDB_SQL),
+    (s.sql_asof_match, s.ASOF_MATCH_DUCKDB_SQL),
+    (s.sql_rollup_totals, s.ROLLUP_TOTALS_DUCKDB_SQL),
+    (s.sql_ranking_window, s.RANKING_WINDOW_DUCKDB_SQL),
+    (s.sql_moving_window, s.MOVING_WINDOW_DUCKDB_SQL),
+    (s.sql_set_operations, s.SET_OPERATIONS_DUCKDB_SQL),
+    (s.sql_correlated_subquery, s.CORRELATED_SUBQUERY_DUCKDB_SQL),
+    (s.sql_monthly_text, s.MONTHLY_TEXT_DUCKDB_SQL),
+    (s.sql_nested_values, s.NESTED_VALUES_DUCKDB_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf, duck, job, sql):
+def test_job_matches_expected_sql(spark, sf, duck, job, sql):
     df = job(spark, sf)
     cur = duck.execute(sql)
     names = [d[0] for d in cur.description]
@@ -80,7 +80,7 @@ PROFILE_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", PROFILE_CASES, ids=[c[0].__name__ for c in PROFILE_CASES])
-def test_profile_job_matches_reference_sql(spark, sf, duck, job, sql):
+def test_profile_job_matches_expected_sql(spark, sf, duck, job, sql):
     df = job(spark, sf)
     cur = duck.execute(sql)
     names = [d[0] for d in cur.description]
@@ -101,7 +101,7 @@ CHART_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CHART_CASES, ids=[c[0].__name__ for c in CHART_CASES])
-def test_chart_job_matches_reference_sql(spark, sf, duck, job, sql):
+def test_chart_job_matches_expected_sql(spark, sf, duck, job, sql):
     df = job(spark, sf)
     cur = duck.execute(sql)
     names = [d[0] for d in cur.description]
@@ -120,7 +120,7 @@ OVERSIGHT_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", OVERSIGHT_CASES, ids=[c[0].__name__ for c in OVERSIGHT_CASES])
-def test_oversight_job_matches_reference_sql(spark, sf, duck, job, sql):
+def test_oversight_job_matches_expected_sql(spark, sf, duck, job, sql):
     df = job(spark, sf)
     cur = duck.execute(sql)
     names = [d[0] for d in cur.description]
@@ -145,7 +145,7 @@ MORE_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
-def test_search_and_detector_jobs_match_reference_sql(spark, sf, duck, job, sql):
+def test_search_and_detector_jobs_match_expected_sql(spark, sf, duck, job, sql):
     df = job(spark, sf)
     cur = duck.execute(sql)
     names = [d[0] for d in cur.description]
