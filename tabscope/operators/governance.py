@@ -145,13 +145,31 @@ def read_audit(spark, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path).drop("batch_id")
 
 
+RECENT_FETCH_CAP = 1_000_000
+
+
 def recent_audit(log: DataFrame, limit: int = 25) -> DataFrame:
     """The ``limit`` distinct events with the largest ids, newest first.
 
-    Copies of an event share its id; they are collapsed map-side before the
-    ordered take, which itself keeps only ``limit`` rows per partition.
+    Copies of an event share its id. An ordered take of ``limit * m`` ids
+    (each partition keeps only that many) finds the id of the ``limit``-th
+    distinct event once the take holds that many distinct ids; ``m`` grows
+    while copies crowd the take. Only rows at or above that id are then
+    de-duplicated and ordered, so the log is never shuffled whole. Past a cap
+    on the take, the rows are de-duplicated by id directly.
     """
-    return log.dropDuplicates(["id"]).orderBy(F.col("id").desc()).limit(limit)
+    ids = log.select("id").where(F.col("id").isNotNull())
+    m = 4
+    while True:
+        taken = [r[0] for r in ids.orderBy(F.col("id").desc()).limit(limit * m).collect()]
+        distinct = sorted(set(taken), reverse=True)
+        if len(distinct) >= limit or len(taken) < limit * m:
+            break
+        m *= 4
+        if limit * m > RECENT_FETCH_CAP:
+            return log.dropDuplicates(["id"]).orderBy(F.col("id").desc_nulls_last()).limit(limit)
+    rows = log if len(distinct) < limit else log.where(F.col("id") >= F.lit(distinct[limit - 1]))
+    return rows.dropDuplicates(["id"]).orderBy(F.col("id").desc_nulls_last()).limit(limit)
 
 
 def _normalize(c: Column) -> Column:

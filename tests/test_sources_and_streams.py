@@ -235,3 +235,10 @@ def test_screening_stream_matches_batch(spark):
     risk = governance.classify_risk(batch, "question", "code", rows="dataset_rows", cols="dataset_cols")
     want = {r[0]: r[1] for r in batch.select("run_id", risk.alias("risk")).where(F.col("risk").isNotNull()).collect()}
     assert got == want
+
+
+def test_recent_audit_with_many_copies_of_the_newest_event(spark):
+    rows = [(1000, "copy")] * 700 + [(i, f"e{i}") for i in range(1, 60)] + [(None, "no id")]
+    log = spark.createDataFrame(rows, "id long, user_message string")
+    got = [r["id"] for r in governance.recent_audit(log, limit=25).collect()]
+    assert got == [1000] + list(range(59, 35, -1))
