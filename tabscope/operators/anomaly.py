@@ -426,7 +426,10 @@ def isolation_forest(points: DataFrame, features: list[str], trees: int = 100, s
         tr = grow_tree(x, np.random.default_rng([seed, t]), limit)
         return pd.DataFrame({"tree": [t], **{k: [v] for k, v in tr.items()}})
 
-    forest = picked.select("tree", ROW_ID, *feats).groupBy("tree").applyInPandas(grow, tree_schema).collect()
+    # an explicit partition count keeps the tree builds spread over the cores
+    sample = picked.select("tree", ROW_ID, *feats).repartition(
+        min(trees, spark.sparkContext.defaultParallelism * 4), "tree")
+    forest = sample.groupBy("tree").applyInPandas(grow, tree_schema).collect()
     model = [r.asDict() for r in forest]
     bc = spark.sparkContext.broadcast(model)
     cpsi = _c(psi)
@@ -444,7 +447,12 @@ def isolation_forest(points: DataFrame, features: list[str], trees: int = 100, s
             pdf["score"] = np.power(2.0, -mean / cpsi) if cpsi > 0 else 1.0
             yield pdf
 
-    scored = points.mapInPandas(score, out_schema).persist()
+    rows = points
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        # scoring costs the same for every row: spread few large partitions over all cores
+        rows = rows.repartition(cores)
+    scored = rows.mapInPandas(score, out_schema).persist()
     thr = quantile_table(scored.select("score"), [], "score", [1.0 - contamination]).first()["quantiles"][0]
     return scored.withColumn("is_anomaly", F.col("score") > F.lit(thr))
 
