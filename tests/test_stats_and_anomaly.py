@@ -251,3 +251,22 @@ def test_chart_histogram_bins_cover_all_rows(spark, sf):
     df = load(spark, sf, "passengers").where("Fare IS NOT NULL AND Sex IS NOT NULL")
     assert hist["count"].sum() == df.count()
     assert hist.groupby("hue")["bin"].nunique().nunique() == 1
+
+
+def test_boosted_models_meet_quality_bars(spark, sf):
+    g = modelling.gbt_classifier(spark, sf).toPandas()
+    assert set(g.predicted) <= {1, 2, 3}
+    assert (g.actual == g.predicted).mean() >= g.actual.value_counts(normalize=True).max() + 0.10
+    r = modelling.gbt_regressor(spark, sf).toPandas()
+    assert np.isfinite(r.predicted).all()
+    r2 = 1 - ((r.actual - r.predicted) ** 2).sum() / ((r.actual - r.actual.mean()) ** 2).sum()
+    assert r2 >= 0.25
+
+
+def test_profit_models_meet_quality_bars(spark, sf):
+    f = modelling.rf_regressor(spark, sf).toPandas()
+    r2 = 1 - ((f.actual - f.predicted) ** 2).sum() / ((f.actual - f.actual.mean()) ** 2).sum()
+    assert r2 >= 0.3
+    summary = modelling.auto_model_profit(spark, sf).first()
+    assert summary["r2"] >= 0.3 and summary["mae"] >= 0
+    assert abs(summary["test_rows"] / (summary["train_rows"] + summary["test_rows"]) - 0.2) <= 0.01
