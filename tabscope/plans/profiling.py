@@ -192,3 +192,15 @@ FROM (""" + _union(
 WHERE r IS NOT NULL AND NOT isnan(r) AND ABS(r) >= 0.35
 ORDER BY rank LIMIT 5
 """
+
+
+def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short text summary of the invoice-line profile, one line per row."""
+    text = profile.profile(load(spark, data_dir, "invoice_lines")).summary
+    return spark.createDataFrame(list(enumerate(text.splitlines(), start=1)), "line int, text string")
+
+
+def eda_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Templated briefing of the store-order exploratory report, one line per row."""
+    text = eda.eda_report(load(spark, data_dir, "store_orders")).briefing
+    return spark.createDataFrame(list(enumerate(text.splitlines(), start=1)), "line int, text string")
