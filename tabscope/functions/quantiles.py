@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabscope.functions.columns import col, q, stack_as_double
+from tabscope.functions.columns import col, stack_as_double
 
 DIRECT_LIMIT = 2_000_000
 BUCKETS = 4096
@@ -210,4 +210,4 @@ def median_of(df: DataFrame, name: str, **kw) -> float | None:
     return None if got is None else got[0]
 
 
-__all__ = ["quantile_table", "column_quantiles", "median_of", "q"]
+__all__ = ["quantile_table", "column_quantiles", "median_of"]
