@@ -174,17 +174,24 @@ def density_data(df: DataFrame, x: str, points: int = 200) -> DataFrame:
     return spark.createDataFrame([(i + 1, g, row[f"d{i}"] * norm) for i, g in enumerate(grid)], schema)
 
 
-def box_data(df: DataFrame, x: str, y: str) -> DataFrame:
+def box_data(df: DataFrame, x: str, y: str, largest: int | None = None,
+             groups: int | None = None) -> DataFrame:
     """Per group: n, exact quartiles, whiskers at the furthest values within 1.5 IQR,
-    and the number of values beyond them."""
+    and the number of values beyond them.
+
+    ``largest`` (an upper bound on the values of one group) and ``groups`` (the
+    number of groups), when the caller knows them, keep the result lazy.
+    """
     kept = df.where(col(x).isNotNull()).select(col(x).alias("x"), as_double(y).alias("__y"))
     kept = kept.where(F.col("__y").isNotNull())
-    qt = quantile_table(kept, ["x"], "__y", [0.25, 0.5, 0.75])
+    qt = quantile_table(kept, ["x"], "__y", [0.25, 0.5, 0.75], largest=largest)
     qt = (qt.select("x", "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
                     F.col("quantiles")[2].alias("q3"))
           .withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
-          .withColumn("__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))).persist()
-    groups = qt.count()
+          .withColumn("__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
+    if groups is None:
+        qt = qt.persist()
+        groups = qt.count()
     joined = kept.join(maybe_broadcast(qt.select("x", "__lo", "__hi"), groups), "x")
     whiskers = joined.groupBy("x").agg(
         F.min(F.when(F.col("__y") >= F.col("__lo"), F.col("__y"))).alias("whisker_low"),
