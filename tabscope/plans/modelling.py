@@ -180,3 +180,18 @@ IMPUTE_NUMERIC_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, COALESCE(quantile_cont("{c}", 0.5), 0.0) AS fill_value,
        COUNT(*) FILTER (WHERE "{c}" IS NULL) AS filled FROM passengers"""
     for c in ["Pclass", "Age", "SibSp", "Parch", "Fare"])
+
+_ORDER_TEXT = ["order_id", "ship_mode", "customer_id", "customer_name", "segment", "country", "city", "state",
+               "region", "product_id", "category", "sub_category", "product_name"]
+
+BUCKET_CATEGORIES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, "{c}" AS value,
+       CASE WHEN (SELECT COUNT(DISTINCT "{c}") FROM store_orders) > 50 THEN
+              CASE WHEN "{c}" IN (SELECT v FROM (SELECT "{c}" AS v, COUNT(*) AS n FROM store_orders
+                                                  WHERE "{c}" IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 10))
+                   THEN "{c}" ELSE 'Other' END
+            ELSE COALESCE("{c}", (SELECT v FROM (SELECT "{c}" AS v, COUNT(*) AS n FROM store_orders
+                                                 WHERE "{c}" IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)),
+                          'Unknown') END AS bucket,
+       COUNT(*) AS rows
+FROM store_orders GROUP BY "{c}\"""" for c in _ORDER_TEXT)

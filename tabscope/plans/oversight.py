@@ -160,3 +160,10 @@ SELECT grp AS task_type, COUNT(*) AS requests,
             THEN COUNT(*) / ((epoch_us(MAX(started_at)) - epoch_us(MIN(started_at))) / 1e6) END AS per_second
 FROM both_levels GROUP BY grp
 """
+
+AUDIT_APPEND_SQL = """
+SELECT id, session_id, user_id, user_message, agent_response, COALESCE(hitl_triggered, FALSE) AS hitl_triggered,
+       hitl_trigger_type, hitl_risk_reason, COALESCE(approved, TRUE) AS approved,
+       COALESCE(latency_ms, 0) AS latency_ms, COALESCE(cost_usd, 0)::DECIMAL(8, 6) AS cost_usd, created_at
+FROM audit_log
+"""

@@ -160,3 +160,31 @@ CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{a}' AS column_a, '{b}' AS column_b,
        CASE WHEN isnan(corr("{a}", "{b}")) THEN NULL ELSE corr("{a}", "{b}") END AS r FROM shop_txns"""
     for a in _SHOP_NUMERIC for b in _SHOP_NUMERIC)
+
+HISTOGRAM_DATA_SQL = """
+WITH kept AS (SELECT "Fare" AS x, "Sex" AS hue FROM passengers WHERE "Fare" IS NOT NULL AND "Sex" IS NOT NULL),
+s AS (SELECT COUNT(*) AS n, MIN(x) AS lo, MAX(x) AS hi, MAX(x) - MIN(x) AS rng,
+             quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM kept),
+w AS (SELECT *, LEAST(rng / (log2(n) + 1), GREATEST(2 * (q3 - q1) * pow(n, -1.0 / 3), rng / sqrt(n) / 2)) AS h
+      FROM s),
+b AS (SELECT *, CASE WHEN rng = 0 OR h = 0 THEN 1 ELSE CAST(ceil(rng / h) AS INTEGER) END AS bins FROM w),
+grid AS (SELECT CAST(i AS INTEGER) AS bin, hue, lo + (i - 1) * rng / bins AS lower, lo + i * rng / bins AS upper
+         FROM b, range(1, (SELECT bins FROM b) + 1) AS r(i), (SELECT DISTINCT hue FROM kept) hs),
+counted AS (
+  SELECT CASE WHEN b.rng = 0 THEN 1
+              ELSE CAST(LEAST(floor((k.x - b.lo) / (b.rng / b.bins)) + 1, b.bins) AS INTEGER) END AS bin,
+         k.hue, COUNT(*) AS count
+  FROM kept k, b GROUP BY 1, 2
+)
+SELECT g.bin, g.lower, g.upper, g.hue, COALESCE(c.count, 0) AS count
+FROM grid g LEFT JOIN counted c ON c.bin = g.bin AND c.hue = g.hue
+"""
+
+DENSITY_DATA_SQL = """
+WITH v AS (SELECT "Fare" AS x FROM passengers WHERE "Fare" IS NOT NULL),
+s AS (SELECT COUNT(*) AS n, MIN(x) AS lo, MAX(x) AS hi, STDDEV_SAMP(x) * pow(COUNT(*), -0.2) AS h FROM v),
+g AS (SELECT CAST(i + 1 AS INTEGER) AS point, lo + i * (hi - lo) / 199 AS gx FROM s, range(0, 200) AS r(i))
+SELECT g.point, g.gx AS x,
+       SUM(exp(-pow((g.gx - v.x) / s.h, 2) / 2)) / (s.n * s.h * sqrt(2 * pi())) AS density
+FROM g, v, s GROUP BY g.point, g.gx, s.n, s.h
+"""

@@ -151,3 +151,20 @@ def test_search_and_detector_jobs_match_expected_sql(spark, sf, duck, job, sql):
     names = [d[0] for d in cur.description]
     assert [n.lower() for n in df.columns] == [n.lower() for n in names]
     assert_same_rows(df.collect(), cur.fetchall())
+
+
+LATE_CASES = [
+    (t.histogram_data, t.HISTOGRAM_DATA_SQL),
+    (t.density_data, t.DENSITY_DATA_SQL),
+    (m.bucket_categories, m.BUCKET_CATEGORIES_SQL),
+    (o.audit_append, o.AUDIT_APPEND_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LATE_CASES, ids=[c[0].__name__ for c in LATE_CASES])
+def test_binned_and_bucketed_jobs_match_expected_sql(spark, sf, duck, job, sql):
+    df = job(spark, sf)
+    cur = duck.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert [n.lower() for n in df.columns] == [n.lower() for n in names]
+    assert_same_rows(df.collect(), cur.fetchall())
