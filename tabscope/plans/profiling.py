@@ -204,3 +204,31 @@ def eda_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Templated briefing of the store-order exploratory report, one line per row."""
     text = eda.eda_report(load(spark, data_dir, "store_orders")).briefing
     return spark.createDataFrame(list(enumerate(text.splitlines(), start=1)), "line int, text string")
+
+_INVOICE_NUMERIC = ["quantity", "unit_price", "customer_id"]
+
+
+def _profile_row(i: int, c: str) -> str:
+    nulls = f'COUNT(*) FILTER (WHERE "{c}" IS NULL)'
+    head = (f"SELECT {i + 1} AS position, '{c}' AS column_name, "
+            f"'{'numeric' if c in _INVOICE_NUMERIC else 'categorical'}' AS kind, {nulls} AS null_count, "
+            f'100.0 * {nulls} / COUNT(*) AS null_pct, COUNT(DISTINCT "{c}") AS distinct_count, ')
+    if c in _INVOICE_NUMERIC:
+        return head + f"""AVG("{c}") AS mean,
+       CASE WHEN COUNT("{c}") = 1 THEN 0 ELSE STDDEV_SAMP("{c}") END AS std,
+       quantile_cont("{c}", 0.5) AS median, MIN("{c}")::DOUBLE AS min, MAX("{c}")::DOUBLE AS max,
+       CASE WHEN COUNT("{c}") <= 2 OR MIN("{c}") = MAX("{c}") THEN 0 ELSE skewness("{c}") END AS skew,
+       (SELECT COUNT(*) FROM invoice_lines, (SELECT quantile_cont("{c}", 0.25) AS q1,
+                                                    quantile_cont("{c}", 0.75) AS q3 FROM invoice_lines) f
+        WHERE "{c}" < q1 - 1.5 * (q3 - q1) OR "{c}" > q3 + 1.5 * (q3 - q1)) AS outlier_count,
+       CAST(NULL AS VARCHAR[]) AS top_values
+FROM invoice_lines"""
+    return head + f"""NULL::DOUBLE AS mean, NULL::DOUBLE AS std, NULL::DOUBLE AS median, NULL::DOUBLE AS min,
+       NULL::DOUBLE AS max, NULL::DOUBLE AS skew, NULL::BIGINT AS outlier_count,
+       (SELECT list(v ORDER BY n DESC, v) FROM (
+          SELECT CAST("{c}" AS VARCHAR) AS v, COUNT(*) AS n FROM invoice_lines WHERE "{c}" IS NOT NULL
+          GROUP BY 1 ORDER BY n DESC, v LIMIT 5)) AS top_values
+FROM invoice_lines"""
+
+
+PROFILE_DATASET_SQL = _union(_profile_row(i, c) for i, c in enumerate(INVOICE_COLUMNS))

@@ -168,3 +168,10 @@ def test_binned_and_bucketed_jobs_match_expected_sql(spark, sf, duck, job, sql):
     names = [d[0] for d in cur.description]
     assert [n.lower() for n in df.columns] == [n.lower() for n in names]
     assert_same_rows(df.collect(), cur.fetchall())
+
+
+def test_profile_matches_expected_sql(spark, sf, duck):
+    df = p.profile_dataset(spark, sf)
+    cur = duck.execute(p.PROFILE_DATASET_SQL)
+    assert [d[0] for d in cur.description] == df.columns
+    assert_same_rows(df.collect(), cur.fetchall())
