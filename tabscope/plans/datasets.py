@@ -77,3 +77,18 @@ def ingest_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = ["describe_dataset", "preview_rows", "write_dataset_csv", "export_report",
            "apply_grouped_function", "ingest_csv_folder"]
+
+
+_ORDER_COLUMNS = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name",
+                  "segment", "country", "city", "state", "postal_code", "region", "product_id", "category",
+                  "sub_category", "product_name", "sales", "quantity", "discount", "profit"]
+
+# Expected-result SQL (DuckDB dialect); DuckDB type names are mapped to Spark's simple names
+DESCRIBE_DATASET_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {i + 1} AS position, '{c}' AS column_name,
+       (SELECT CASE typeof("{c}") WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+                 WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date'
+                 WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(typeof("{c}")) END
+        FROM store_orders LIMIT 1) AS data_type,
+       (SELECT COUNT(*) FROM store_orders) AS row_count, {len(_ORDER_COLUMNS)} AS column_count"""
+    for i, c in enumerate(_ORDER_COLUMNS))

@@ -232,3 +232,16 @@ FROM invoice_lines"""
 
 
 PROFILE_DATASET_SQL = _union(_profile_row(i, c) for i, c in enumerate(INVOICE_COLUMNS))
+
+# DuckDB type names as Spark's simple type names
+_SPARK_TYPE = ("CASE typeof({c}) WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' "
+               "WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' "
+               "WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' "
+               "ELSE lower(typeof({c})) END")
+
+COLUMN_OVERVIEW_SQL = _union(
+    f"""SELECT '{c}' AS column_name, (SELECT {_SPARK_TYPE.format(c=chr(34) + c + chr(34))} FROM invoice_lines LIMIT 1)
+         AS data_type,
+       COUNT(*) FILTER (WHERE "{c}" IS NULL) AS null_count,
+       CASE WHEN COUNT(*) = 0 THEN 0 ELSE 100.0 * COUNT(*) FILTER (WHERE "{c}" IS NULL) / COUNT(*) END AS null_pct,
+       COUNT(DISTINCT "{c}") AS distinct_count FROM invoice_lines""" for c in INVOICE_COLUMNS)

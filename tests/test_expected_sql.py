@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tabscope.plans import datasets
 from tabscope.plans import detection as d
 from tabscope.plans import modelling as m
 from tabscope.plans import oversight as o
@@ -175,3 +176,13 @@ def test_profile_matches_expected_sql(spark, sf, duck):
     cur = duck.execute(p.PROFILE_DATASET_SQL)
     assert [d[0] for d in cur.description] == df.columns
     assert_same_rows(df.collect(), cur.fetchall())
+
+
+@pytest.mark.parametrize("job,sql", [(p.column_overview, p.COLUMN_OVERVIEW_SQL),
+                                     (datasets.describe_dataset, datasets.DESCRIBE_DATASET_SQL)],
+                         ids=["column_overview", "describe_dataset"])
+def test_type_listing_matches_expected_sql(spark, sf, duck, job, sql):
+    df = job(spark, sf)
+    cur = duck.execute(sql)
+    assert [d[0] for d in cur.description] == df.columns
+    assert_same_rows(df.collect(), cur.fetchall())
