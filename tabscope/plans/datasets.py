@@ -92,3 +92,15 @@ DESCRIBE_DATASET_SQL = "\nUNION ALL\n".join(
         FROM store_orders LIMIT 1) AS data_type,
        (SELECT COUNT(*) FROM store_orders) AS row_count, {len(_ORDER_COLUMNS)} AS column_count"""
     for i, c in enumerate(_ORDER_COLUMNS))
+
+PREVIEW_ROWS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY invoice_date NULLS FIRST, invoice_no NULLS FIRST, stock_code NULLS FIRST,
+                                        quantity NULLS FIRST, unit_price NULLS FIRST, customer_id NULLS FIRST)
+            AS INTEGER) AS row_number,
+       COALESCE(CAST(invoice_no AS VARCHAR), '') AS invoice_no, COALESCE(CAST(stock_code AS VARCHAR), '') AS stock_code,
+       COALESCE(CAST(description AS VARCHAR), '') AS description, COALESCE(CAST(quantity AS VARCHAR), '') AS quantity,
+       COALESCE(CAST(invoice_date AS VARCHAR), '') AS invoice_date, COALESCE(CAST(unit_price AS VARCHAR), '') AS unit_price,
+       COALESCE(CAST(customer_id AS VARCHAR), '') AS customer_id, COALESCE(CAST(country AS VARCHAR), '') AS country
+FROM invoice_lines
+ORDER BY row_number LIMIT 20
+"""

@@ -186,3 +186,10 @@ def test_type_listing_matches_expected_sql(spark, sf, duck, job, sql):
     cur = duck.execute(sql)
     assert [d[0] for d in cur.description] == df.columns
     assert_same_rows(df.collect(), cur.fetchall())
+
+
+def test_preview_matches_expected_sql(spark, sf, duck):
+    df = datasets.preview_rows(spark, sf)
+    cur = duck.execute(datasets.PREVIEW_ROWS_SQL)
+    assert [d[0] for d in cur.description] == df.columns
+    assert_same_rows(df.collect(), cur.fetchall())
