@@ -214,9 +214,13 @@ def table_stats(df: DataFrame, *, numeric_distinct: bool = False, categorical: l
 
 
 def column_overview(df: DataFrame) -> DataFrame:
-    """Per column: Spark type, null count, null percentage and exact distinct count."""
-    rows, nulls = null_counts(df)
-    distinct = distinct_counts(value_counts(df, df.columns))
+    """Per column: Spark type, null count, null percentage and exact distinct count.
+
+    Numbers are counted as numbers (0.0 and -0.0 are one value), other
+    columns by their text.
+    """
+    st = table_stats(df, numeric_distinct=True, fences=False)
+    rows, nulls, distinct = st.rows, st.nulls, st.distinct
     data = [(n, simple_type(df.schema[n].dataType), nulls[n],
              (100.0 * nulls[n] / rows) if rows else 0.0, distinct.get(n, 0)) for n in df.columns]
     schema = "column_name string, data_type string, null_count bigint, null_pct double, distinct_count bigint"
