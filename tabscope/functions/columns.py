@@ -77,15 +77,15 @@ def stack_as_double(df: DataFrame, names: list[str], key: str = "column_name",
     return out.withColumn(value, F.nanvl(F.col(value), F.lit(None).cast("double")))
 
 
-# whole-stage code generation is switched off for plans wider than
-# spark.sql.codegen.maxFields (100 by default); aggregates are cut below it
-MAX_AGG_FIELDS = 90
+# an aggregate is cut into passes of at most this many buffer fields: one pass
+# for ordinary tables, several for very wide ones (Spark stops generating code
+# above spark.sql.codegen.maxFields, and compiling huge aggregates is slow)
+MAX_AGG_FIELDS = 400
 
 
 def agg_fields(exprs: list[tuple[Column, int]], df: DataFrame) -> dict:
     """Evaluate aliased aggregate expressions, each with its buffer width, in as few
-    passes as keep every pass under the code-generation field limit; returns
-    {alias: value}."""
+    passes as keep every pass under ``MAX_AGG_FIELDS``; returns {alias: value}."""
     out: dict = {}
     chunk: list[Column] = []
     width = 0
