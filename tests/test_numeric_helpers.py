@@ -108,3 +108,18 @@ def test_salted_top_k_equals_full_sort(spark):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:7]
         for k, r in enumerate(ordered, start=1):
             assert got[(g, k)] == r[2]
+
+
+def test_wide_aggregates_split_into_passes_give_the_same_answer(spark, monkeypatch):
+    from tabscope.functions import columns
+    from tabscope.operators.profile import table_stats
+    rng = random.Random(5)
+    rows = [tuple(rng.choice([None, rng.gauss(0, 1)]) for _ in range(12)) for _ in range(300)]
+    df = spark.createDataFrame(rows, ", ".join(f"c{i} double" for i in range(12)))
+    whole = table_stats(df, categorical=[], fences=False)
+    monkeypatch.setattr(columns, "MAX_AGG_FIELDS", 10)
+    split = table_stats(df, categorical=[], fences=False)
+    assert whole.nulls == split.nulls
+    for c in whole.moments:
+        for key, v in whole.moments[c].items():
+            assert split.moments[c][key] == pytest.approx(v)
