@@ -242,3 +242,33 @@ def test_recent_audit_with_many_copies_of_the_newest_event(spark):
     log = spark.createDataFrame(rows, "id long, user_message string")
     got = [r["id"] for r in governance.recent_audit(log, limit=25).collect()]
     assert got == [1000] + list(range(59, 35, -1))
+
+
+def test_apply_pandas_per_batch_and_per_group(spark):
+    from tabscope.operators.udf import apply_pandas
+    df = spark.createDataFrame([(i % 3, float(i)) for i in range(30)], "g int, v double")
+
+    def doubled(pdf):
+        return pdf.assign(v=pdf.v * 2)
+
+    def total(pdf):
+        import pandas as pd
+        return pd.DataFrame({"g": [int(pdf.g.iloc[0])], "s": [float(pdf.v.sum())]})
+
+    assert sorted(r.v for r in apply_pandas(df, doubled, "g int, v double").collect()) == \
+        [2.0 * i for i in range(30)]
+    got = {r.g: r.s for r in apply_pandas(df, total, "g int, s double", by=["g"]).collect()}
+    assert got == {k: float(sum(i for i in range(30) if i % 3 == k)) for k in range(3)}
+
+
+def test_export_report_writes_every_table(spark):
+    from tabscope.operators import profile
+    from tabscope.sources import report
+    df = spark.createDataFrame([(i, float(i) * 1.5, "x" if i % 2 else None) for i in range(250)],
+                               "id long, amount double, tag string")
+    folder = work_dir(spark, "report")
+    out = {r.table_name: r.rows for r in report.export_report(
+        df, folder, {"rows": 250}, "line one\nline two", profile.numeric_summary(df), ["id"]).collect()}
+    assert out == {"kpis": 1, "narrative": 2, "statistics": 2, "sample": 100}
+    sample = spark.read.parquet(os.path.join(folder, "sample"))
+    assert sorted(r.id for r in sample.collect()) == list(range(100))
