@@ -270,3 +270,18 @@ def test_profit_models_meet_quality_bars(spark, sf):
     summary = modelling.auto_model_profit(spark, sf).first()
     assert summary["r2"] >= 0.3 and summary["mae"] >= 0
     assert abs(summary["test_rows"] / (summary["train_rows"] + summary["test_rows"]) - 0.2) <= 0.01
+
+
+@pytest.mark.parametrize("method", ["robust_z", "lof", "isolation_forest"])
+def test_detect_anomalies_end_to_end(spark, method):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 3))
+    x[:12] += 10
+    pdf = pd.DataFrame(x, columns=["a", "b", "c"]).assign(txn_id=range(600))
+    pdf.loc[5, "a"] = None
+    res = anomaly.detect_anomalies(spark.createDataFrame(pdf), "txn_id", method=method)
+    assert res.summary.rows == 600 and res.summary.features == ["a", "b", "c"]
+    assert res.summary.flagged >= 12
+    first = [r.txn_id for r in res.first_flagged.collect()]
+    assert len(first) <= 50 and first == sorted(first)
+    assert set(range(12)) - {5} <= {r.txn_id for r in res.scored.where("is_anomaly").collect()}
