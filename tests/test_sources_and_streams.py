@@ -272,3 +272,35 @@ def test_export_report_writes_every_table(spark):
     assert out == {"kpis": 1, "narrative": 2, "statistics": 2, "sample": 100}
     sample = spark.read.parquet(os.path.join(folder, "sample"))
     assert sorted(r.id for r in sample.collect()) == list(range(100))
+
+
+def test_ground_context_and_upsert(spark):
+    from tabscope.operators import retrieval
+    # made-up glossary edits, analyses and questions for the test
+    edits = spark.createDataFrame([
+        ("t1", "Profit Margin", "profit divided by sales", "Sum(Profit) / Sum(Sales)", None, "Retail",
+         datetime(2025, 1, 1)),
+        ("t1", "Profit Margin", "profit over sales in percent", "100 * Sum(Profit) / Sum(Sales)", None, None,
+         datetime(2025, 2, 1)),
+        ("t2", "Strike Rate", "runs per hundred balls", "Runs / Balls * 100", None, "Cricket",
+         datetime(2025, 1, 1))],
+        "id string, term string, definition string, formula string, pandas_example string, category string, "
+        "edited_at timestamp_ntz")
+    terms = retrieval.term_store(edits)
+    got = {r.id: r for r in terms.collect()}
+    assert got["t1"].definition == "profit over sales in percent" and got["t1"].category == "General"
+    assert got["t1"].versions == 2
+    newer = terms.where("id = 't2'").withColumn("definition", F.lit("changed"))
+    merged = {r.id: r.definition for r in retrieval.upsert(terms, newer).collect()}
+    assert merged == {"t1": "profit over sales in percent", "t2": "changed"}
+    rows = spark.createDataFrame([("a1", "what is the profit margin", "sales.csv", "df.profit.sum()", None,
+                                   datetime(2025, 1, 1))],
+                                 "id string, query string, dataset_name string, code string, "
+                                 "report_summary string, created_at timestamp_ntz")
+    analyses = retrieval.analysis_store(rows)
+    questions = spark.createDataFrame([("q1", "profit margin over sales in percent", "sales.csv"),
+                                       ("q2", "nothing alike", "other.csv")],
+                                      "id string, question string, dataset string")
+    out = {r.question_id: r for r in retrieval.ground(questions, terms, analyses).collect()}
+    assert out["q1"].term_ids[0] == "t1" and out["q1"].context.startswith("Relevant glossary terms:")
+    assert out["q2"].term_ids == [] and out["q2"].context is None and out["q2"].analysis_id is None
