@@ -77,8 +77,15 @@ def _split(by: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(by[rows[0]]), rows
 
 
-def _joined(table: pa.Table, name: str, dtype: str) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for x in table[name]), dtype)
+def _packed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on: like bytes side by side compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _joined(table: pa.Table, name: str, dtype: str | np.dtype) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    parts = [np.frombuffer(x.as_py(), np.uint8).reshape(size, -1).T for x in table[name]]
+    return np.concatenate([np.zeros((0, size), np.uint8), *parts]).ravel().view(dtype)
 
 
 def _place(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +111,7 @@ def _anchor_names(spec: Windows, buckets: int):
             rows = []
             for bucket, at in _split(place):
                 each, times = np.unique(name[at], return_counts=True)
-                rows.append((bucket, (each | (times > 1)).tobytes()))
+                rows.append((bucket, _packed(each | (times > 1))))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], schema=schema)
 
     return run
@@ -121,7 +128,7 @@ def _repeated_names(table: pa.Table) -> pa.Table:
     # one entry with its mark set makes the name repeated for all blocks that have it
     packed, name = packed[again], name[again]
     block = ((packed >> np.uint64(1)) & np.uint64((1 << 23) - 1)).astype(np.int32)
-    rows = [(b, np.unique((bucket << np.uint64(40)) | name[at]).tobytes()) for b, at in _split(block)]
+    rows = [(b, _packed(np.unique((bucket << np.uint64(40)) | name[at]))) for b, at in _split(block)]
     return pa.table({"block": pa.array([r[0] for r in rows], pa.int32()), "names": pa.array([r[1] for r in rows], pa.binary())})
 
 
@@ -167,7 +174,7 @@ def _cut_fragments(spec: Windows, buckets: int):
                 for bucket, at in _split(place):
                     out["bucket"].append(bucket)
                     out["block"].append(block)
-                    out["rows"].append(rows[at].tobytes())
+                    out["rows"].append(_packed(rows[at]))
                     out["cells"].append(np.ascontiguousarray(cells[at]).tobytes())
         return pa.table({"bucket": pa.array(out["bucket"], pa.int32()), "block": pa.array(out["block"], pa.int32()),
                          "rows": pa.array(out["rows"], pa.binary()), "cells": pa.array(out["cells"], pa.binary())})
@@ -186,7 +193,7 @@ def _compare(spec: Windows):
         rows = _joined(table, "rows", _ROW)
         sizes = [len(x.as_py()) // _ROW.itemsize for x in table["rows"]]
         block = np.repeat(np.asarray(table["block"]), sizes)
-        cells = _joined(table, "cells", spec.dtype).reshape(len(rows), width)
+        cells = np.frombuffer(b"".join(x.as_py() for x in table["cells"]), spec.dtype).reshape(len(rows), width)
         marked = spec.resolve(Fragments(cells, rows["low"], rows["high"], rows["doc"]), spec.window)
         edge = np.diff(np.pad(marked, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, begin = np.nonzero(edge == 1)
@@ -194,7 +201,7 @@ def _compare(spec: Windows):
         spans = np.zeros(len(row), _SPAN)
         shift = rows["first"][row].astype(np.int64) - rows["low"][row]
         spans["text"], spans["start"], spans["end"] = rows["text"][row], shift + begin, shift + end - 1 + spec.window
-        out = [(b, spans[at].tobytes()) for b, at in _split(block[row])]
+        out = [(b, _packed(spans[at])) for b, at in _split(block[row])]
         return pa.table({"block": pa.array([r[0] for r in out], pa.int32()), "spans": pa.array([r[1] for r in out], pa.binary())})
 
     return run
