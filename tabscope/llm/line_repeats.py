@@ -4,9 +4,9 @@ Two lines one edit apart (a character inserted, deleted or replaced) become equa
 the right character is deleted from one or both. Deleting every character of every line
 would square the work, so a line is first cut into a few pieces of nearly equal length:
 the edit lies in one of them, and the rest of the line, its context, is the same in both
-lines. Only for lines that share a context with a different line, all deletions within
-the remaining piece are made and joined by their hashes. The edit distance of the pieces
-then verifies each pair.
+lines. Pieces of lines that share a context with a different line are cut and compared once
+more. For what remains, a few characters of each line, all deletions are made and joined
+by their hashes. The edit distance then verifies each pair.
 
 Everything here runs as DataFrame expressions. Exact copies are folded before lines are
 compared, each group of equal keys is reduced to its earliest line instead of pairs, and
@@ -15,6 +15,8 @@ texts are shuffled by their row's key only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,73 +24,72 @@ from tabscope.sources.tables import checkpoint_root
 
 MIN_CHARS = 20
 _PIECES = 2
-_PIECE_CHARS = 256
-
+_ROOT = 16
 
-def _contexts(line: Column) -> Column:
-    """All contexts of a line as structs of ``context`` (a hash), ``size`` and ``piece``.
-
-    ``size`` is the length of the shorter line of a pair, so a line takes part with its
-    own length and with one less.
-    """
-    length = F.char_length(line)
 
-    def of_size(size: Column) -> Column:
-        pieces = F.greatest(F.lit(_PIECES), F.ceil(size / _PIECE_CHARS)).cast("int")
-        return F.transform(F.sequence(F.lit(0), pieces - 1), lambda piece: F.struct(
-            F.xxhash64(size, piece, *_around(line, size, piece)[:2]).alias("context"), size.alias("size"), piece.alias("piece")))
+def _few(size: Column) -> Column:
+    """How many pieces a line has: two, or more if it has over 1,000 characters."""
+    return F.greatest(F.lit(_PIECES), F.ceil(F.sqrt(size) / _ROOT)).cast("int")
 
-    return F.concat(of_size(length), of_size(length - 1))
 
+def _many(size: Column) -> Column:
+    """How many pieces a piece has: about as many as each then has characters."""
+    return F.greatest(F.ceil(F.sqrt(size)), F.lit(1)).cast("int")
 
-def _around(line: Column, size: Column, piece: Column) -> tuple[Column, Column, Column]:
-    """What stands before and after a piece of the line, and the piece itself."""
-    length = F.char_length(line)
-    step = F.ceil(size / F.greatest(F.lit(_PIECES), F.ceil(size / _PIECE_CHARS))).cast("int")
-    before = F.least(piece * step, size)
-    after = F.greatest(size - (piece + 1) * step, F.lit(0))
-    return (F.substring(line, F.lit(1), before), F.substring(line, length - after + 1, after),
-            F.substring(line, before + 1, length - before - after))
 
+def _contexts(parts: DataFrame, pieces: Callable[[Column], Column]) -> DataFrame:
+    """Cut each ``part`` into pieces, one row for each, and hash the rest of it into ``context``.
 
-def _deletions(piece: Column, longer: Column) -> Column:
-    """Hashed keys of a piece and of all that one deletion makes of it, with the role in the pair.
-
-    Role 0: a deletion that meets lines of equal length, which must delete the same place.
-    Role 1: the whole piece of the shorter line. Role 2: a deletion of the longer line.
+    ``size`` is the length of the shorter part of a pair. What was known as the context of
+    the part enters the new one.
     """
-    places = F.sequence(F.lit(1), F.greatest(F.char_length(piece), F.lit(1)))
-    made = F.transform(places, lambda i: F.struct(
-        F.xxhash64(F.concat(F.substring(piece, F.lit(1), i - 1), F.substring(piece, i + 1, F.char_length(piece))),
-                   F.when(longer, 0).otherwise(i)).alias("key"),
-        F.when(longer, 2).otherwise(0).alias("role")))
-    whole = F.array(F.struct(F.xxhash64(piece, F.lit(0)).alias("key"), F.lit(1).alias("role")))
-    return F.when(longer, F.array_distinct(made)).otherwise(F.concat(made, whole))
-
-
-def _near_lines(texts: DataFrame, first: DataFrame) -> DataFrame:
-    """The first places (``key``, ``pos``) of lines that are one edit from an earlier line."""
-    contexts = first.select("key", "pos", F.explode("contexts").alias("c")).select("key", "pos", "c.*")
-    place = F.struct("key", "pos")
-    shared = contexts.groupBy("context").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("context")
-    wanted = contexts.join(shared, "context").groupBy("key").agg(F.collect_list(F.struct("pos", "context", "size", "piece")).alias("wanted"))
-    pieces = (texts.join(wanted, "key").withColumn("lines", F.split("text", "\n"))
-              .select("doc", "key", F.explode(F.transform("wanted", lambda w: F.struct(
-                  w["pos"].alias("pos"), w["context"].alias("context"), w["size"].alias("size"),
-                  F.char_length(F.get("lines", w["pos"])).alias("length"),
-                  _around(F.get("lines", w["pos"]), w["size"], w["piece"])[2].alias("part")))).alias("w"))
-              .select(F.struct("doc", "key", "w.pos").alias("line"), "w.context", "w.part", (F.col("w.length") > F.col("w.size")).alias("longer"))
-              .checkpoint())
-    made = pieces.select("line", "context", F.explode(_deletions(F.col("part"), F.col("longer"))).alias("d")).select("line", "context", "d.*")
-    when = lambda role: F.min(F.when(F.col("role") == role, F.col("line")))
-    groups = made.groupBy("context", "key").agg(F.min("line").alias("any"), F.max("line").alias("last"), when(0).alias("equal"),
-                                                when(1).alias("whole"), when(2).alias("longer")).where("any <> last")
+    size, piece = F.col("size"), F.col("piece")
+    step = F.ceil(size / pieces(size)).cast("int")
+    each = (parts.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces(size) - 1)))
+            .withColumns({"low": F.least(piece * step, size), "after": F.greatest(size - (piece + 1) * step, F.lit(0))})
+            .withColumn("high", F.col("length") - F.col("after")))
+    return each.withColumns({
+        "context": F.xxhash64("context", "size", "piece", F.substring("part", F.lit(1), F.col("low")), F.substring("part", F.col("high") + 1, F.col("after"))),
+        "size": F.greatest(size - F.col("after") - F.col("low"), F.lit(0))}).drop("piece", "after")
+
+
+def _shared(contexts: DataFrame) -> DataFrame:
+    """The contexts that different lines have."""
+    return contexts.groupBy("context").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a <> b").select("context")
+
+
+def _near_lines(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The hashes (``name``, ``check``) of lines whose first place comes after one of a line one edit away."""
+    length = F.char_length("line")
+    whole = (lines.select("*", F.lit(0).alias("context"), length.alias("length"), F.col("line").alias("part")).drop("line")
+             .withColumn("size", F.explode(F.array("length", F.col("length") - 1))))
+    wide = _contexts(whole, _few).drop("part", "length")
+    wanted = (wide.join(_shared(wide), "context").groupBy("context", "name", "check", "size", "low", "high")
+              .agg(F.min(F.struct("doc", "key", "pos")).alias("line"))
+              .groupBy("line.key").agg(F.collect_list(F.struct("line", "context", "name", "check", "size", "low", "high")).alias("wanted")))
+    cut = F.substring(F.get("lines", F.col("w.line.pos")), F.col("w.low") + 1, F.col("w.high") - F.col("w.low"))
+    pieces = (texts.join(wanted, "key").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+              .select("w.line", "w.context", "w.name", "w.check", "w.size", (F.col("w.high") - F.col("w.low")).alias("length"), cut.alias("part")).checkpoint())
+    # the same once more within the pieces leaves a few characters of lines that are all but equal
+    small = _contexts(pieces, _many)
+    small = (small.join(_shared(small), "context")
+             .select("line", "context", "name", "check", (F.col("high") - F.col("low") > F.col("size")).alias("longer"),
+                     F.substring("part", F.col("low") + 1, F.col("high") - F.col("low")).alias("part")).checkpoint())
+
+    # role 0: a deletion that meets lines of equal length, which must delete the same place;
+    # role 1: the whole part of the shorter line; role 2: a deletion of the longer line
+    size, at = F.char_length("part"), F.col("at")
+    left = F.concat(F.substring("part", F.lit(1), at - 1), F.substring("part", at + 1, size))
+    made = (small.withColumn("at", F.explode(F.sequence(F.when(F.col("longer"), 1).otherwise(0), size)))
+            .select("line", "context", F.when(at == 0, 1).when(F.col("longer"), 2).otherwise(0).alias("role"),
+                    F.xxhash64(F.when(at == 0, F.col("part")).otherwise(left), F.when(F.col("longer"), 0).otherwise(at)).alias("key")))
+    first = lambda role: F.min(F.when(F.col("role") == role, F.col("line")))
+    groups = made.groupBy("context", "key").agg(first(0).alias("equal"), first(1).alias("whole"), first(2).alias("longer"), F.count("*").alias("n")).where("n > 1")
     mate = F.when(F.col("role") == 0, F.col("equal")).when(F.col("role") == 1, F.col("longer")).otherwise(F.col("whole"))
     pairs = made.join(groups, ["context", "key"]).select("line", "context", mate.alias("mate")).where("mate < line").distinct()
-    part = pieces.select("line", "context", "part")
-    return (pairs.join(part, ["line", "context"])
-            .join(part.select(F.col("line").alias("mate"), "context", F.col("part").alias("other")), ["mate", "context"])
-            .where(F.levenshtein("part", "other", 1) >= 0).select("line.key", "line.pos").distinct())
+    other = small.select(F.col("line").alias("mate"), "context", F.col("part").alias("other"))
+    return (pairs.join(small.drop("longer"), ["line", "context"]).join(other, ["mate", "context"])
+            .where(F.levenshtein("part", "other", 1) >= 0).select("name", "check").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
@@ -108,20 +109,22 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     doc, text = F.col("row").getField(id_col).cast("long"), F.col("row").getField(text_col).cast("string")
     own = [F.coalesce(doc, F.lit((1 << 63) - 1)).alias("doc"), text.alias("text"), F.xxhash64(doc, text).alias("key")]
     texts = rows.select(*own)
-    lines = texts.select("doc", "key", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.char_length("line") >= min_chars)
-    name = [F.xxhash64("line").alias("name"), F.hash("line").alias("check")]
-    places = lines.select("doc", "key", "pos", *name)
-    first = (lines.select(F.struct("doc", "key", "pos").alias("at"), *name, _contexts(F.col("line")).alias("contexts"))
-             .groupBy("name", "check").agg(F.min("at").alias("at"), F.first("contexts").alias("contexts"), F.count("*").alias("n"))
-             .select("name", "check", "at.*", "contexts", "n").checkpoint())
-    near = _near_lines(texts, first).withColumn("near", F.lit(True))
-    bad = (first.drop("contexts", "doc").join(near, ["key", "pos"], "left").where("n > 1 or near")
-           .select("name", "check", F.struct("key", "pos").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
-    gone = (places.join(bad, ["name", "check"]).where(F.col("near") | (F.struct("key", "pos") != F.col("first")))
-            .groupBy("key").agg(F.collect_set("pos").alias("gone")))
+    lines = (texts.select("doc", "key", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.char_length("line") >= min_chars)
+             .withColumns({"name": F.xxhash64("line"), "check": F.hash("line")}))
+    places = lines.select("name", "check", F.struct("doc", "key", "pos").alias("place"))
+    again = places.groupBy("name", "check").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    near = _near_lines(texts, lines).withColumn("near", F.lit(True))
+    bad = again.join(near, ["name", "check"], "full")
+    gone = (places.join(bad, ["name", "check"]).where(F.col("near") | (F.col("place") != F.col("first")))
+            .groupBy("place.key").agg(F.collect_set("place.pos").alias("gone")))
     split = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("gone"))
-    kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n"))
+
+    def without(found: Column) -> Column:
+        """The lines of a split text that stay; as a parameter, the text is split once."""
+        left = F.array_except(F.sequence(F.lit(0), F.size(found) - 1), F.col("gone"))
+        return F.array_join(F.transform(left, lambda i: F.get(found, i)), "\n")
+
+    kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.get(F.transform(F.array(split), without), F.lit(0)))
     rest = [c for c in docs.columns if c not in (id_col, text_col)]
     out = rows.select(*own, doc.alias("id"), *(F.col("row").getField(c).alias(f"column_{c}") for c in rest)).join(gone, "key", "left")
     back = {id_col: F.col("id"), text_col: kept} | {c: F.col(f"column_{c}") for c in rest}

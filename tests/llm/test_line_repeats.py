@@ -19,10 +19,10 @@ def one_edit_at_most(a: str, b: str) -> bool:
     return len(b) - len(a) <= 1 and (a[i + 1:] == b[i + 1:] if len(a) == len(b) else a[i:] == b[i + 1:])
 
 
-@pytest.mark.parametrize("size", [256, 8])
-def test_lines_equal_those_left_by_all_pairs(spark, monkeypatch, size):
-    monkeypatch.setattr(line_repeats, "_PIECE_CHARS", size)
-    rng = random.Random(size)
+@pytest.mark.parametrize("root", [16, 1])
+def test_lines_equal_those_left_by_all_pairs(spark, monkeypatch, root):
+    monkeypatch.setattr(line_repeats, "_ROOT", root)
+    rng = random.Random(root)
     line = lambda n: "".join(rng.choice("ab é") for _ in range(n))
     pool = [line(rng.choice([0, 3, 6, 7, 8, 12, 13, 40])) for _ in range(25)]
     docs = []
