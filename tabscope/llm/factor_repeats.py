@@ -72,6 +72,10 @@ def _cells(data: np.ndarray, tokens: Tokens, at: np.ndarray) -> np.ndarray:
     return tokens.values[at]
 
 
+def _has_copies(doc: np.ndarray, first: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    return copies > 1
+
+
 def _keep(docs: pa.Table, spans: np.ndarray) -> pa.Table:
     data, offsets = text_bytes(docs["text"])
     words, removed, kept = [], [], []
@@ -112,7 +116,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     A null text has no words. Repeated rows count as copies of each other. Ids may be
     null and may repeat. Other columns are ignored.
     """
-    spec = Windows(word_tokens, _cells, "<u8", 0, min_words, max(2, min_words // 8), parse)
+    spec = Windows(word_tokens, _cells, "<u8", 0, min_words, max(2, min_words // 8), parse, _has_copies)
     return cut_repeats(docs, id_col, text_col, spec, _keep, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -5,7 +5,8 @@ its content alone, so equal windows meet in the bucket of their anchor:
 
 1. each task sends the hashes of its anchors to buckets, once for each block;
 2. a bucket reports the anchors that occur more than once to their blocks;
-3. blocks cut a fragment around each of these and send it to the anchor's bucket;
+3. blocks cut a fragment around each of these and send it to the anchor's bucket, equal
+   ones once;
 4. a bucket compares its fragments, which ``resolve`` does, and reports spans;
 5. blocks receive the spans of their texts, which ``finish`` turns into results.
 
@@ -24,19 +25,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscope.llm.tokens import Tokens, anchors, slices, text_bytes
+from tabscope.llm.tokens import Tokens, anchors, mix, slices, text_bytes
 from tabscope.session import ship_package
 
 _LAST = np.iinfo(np.int64).max
 _ID = np.uint64((1 << 40) - 1)
 _BLOCKS_PER_PARTITION = 4
+_ROWS_AT_ONCE = 1 << 14
 
 
 class Fragments(NamedTuple):
     """Pieces of text laid side by side so that their anchors stand in the same columns.
 
     Row i holds tokens in columns low[i] to high[i] + window - 1; windows may begin in
-    columns low[i] to high[i]. Other cells hold ``pad``, which no text contains.
+    columns low[i] to high[i]. Other cells hold ``pad``, which no text contains. Rows are
+    distinct; ``doc`` is the smallest document that has the fragment.
     """
 
     cells: np.ndarray
@@ -46,7 +49,12 @@ class Fragments(NamedTuple):
 
 
 class Windows(NamedTuple):
-    """What counts as a repeat: tokens, window length, anchor length and the comparison."""
+    """What counts as a repeat: tokens, window length, anchor length and the comparison.
+
+    ``resolve`` marks the repeated windows of distinct fragments. ``copied`` says of each copy
+    of a fragment, by its document, the first document and the number of copies, whether the
+    copies alone make all its windows repeats.
+    """
 
     tokenize: Callable[[np.ndarray, np.ndarray], Tokens]
     cell: Callable[[np.ndarray, Tokens, np.ndarray], np.ndarray]
@@ -55,6 +63,7 @@ class Windows(NamedTuple):
     window: int
     gram: int
     resolve: Callable[[Fragments, int], np.ndarray]
+    copied: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def _buckets(df: DataFrame) -> int:
@@ -137,6 +146,14 @@ def _in_order(docs: pa.Table) -> pa.Table:
     return docs.take(pa.array(np.argsort(np.asarray(docs["key"]), kind="stable")))
 
 
+def _distinct(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each different one, and for every row which of these it equals."""
+    factors = mix(np.arange(1, cells.shape[1] + 1, dtype=np.uint64)) | np.uint64(1)
+    names = np.concatenate([mix((cells[k:k + _ROWS_AT_ONCE] + np.uint64(1)) * factors).sum(axis=1) for k in range(0, len(cells), _ROWS_AT_ONCE)] or [np.zeros(0, np.uint64)])
+    _, each, which = np.unique(names, return_index=True, return_inverse=True)
+    return each, which
+
+
 def _cut_fragments(spec: Windows, buckets: int):
     width = 2 * spec.window - spec.gram
 
@@ -158,31 +175,35 @@ def _cut_fragments(spec: Windows, buckets: int):
                 place, name = _place(a.hash, buckets)
                 name |= place.astype(np.uint64) << np.uint64(40)
                 at = np.minimum(np.searchsorted(wanted, name), len(wanted) - 1)
-                hit = np.flatnonzero(wanted[at] == name)
-                text, first, last = a.text[hit], a.first[hit], a.last[hit]
-                low = first - a.at[hit] + spec.window - spec.gram
-                column = low[:, None] <= np.arange(width)
-                column &= np.arange(width) < (low + last - first + spec.window)[:, None]
-                source = (tokens.offsets[text] + first - low)[:, None] + np.arange(width)
-                cells = np.where(column, spec.cell(part, tokens, np.where(column, source, 0)), np.dtype(spec.dtype).type(spec.pad))
-                rows = np.zeros(len(hit), _ROW)
-                rows["text"], rows["doc"], rows["first"] = i + text, doc[i:j][text], first
-                rows["low"], rows["high"] = low, low + last - first
-                parts.append((place[hit], rows, cells))
+                every = np.flatnonzero(wanted[at] == name)
+                for hit in np.array_split(every, len(every) // _ROWS_AT_ONCE + 1):
+                    text, first, last = a.text[hit], a.first[hit], a.last[hit]
+                    low = first - a.at[hit] + spec.window - spec.gram
+                    column = low[:, None] <= np.arange(width)
+                    column &= np.arange(width) < (low + last - first + spec.window)[:, None]
+                    source = (tokens.offsets[text] + first - low)[:, None] + np.arange(width)
+                    cells = np.where(column, spec.cell(part, tokens, np.where(column, source, 0)), np.dtype(spec.dtype).type(spec.pad))
+                    each, which = _distinct(cells)
+                    rows = np.zeros(len(hit), _ROW)
+                    rows["text"], rows["doc"], rows["first"] = i + text, doc[i:j][text], first
+                    rows["low"], rows["high"], rows["cells"] = low, low + last - first, which + sum(len(p[2]) for p in parts)
+                    parts.append((place[hit], rows, cells[each]))
             if parts:
                 place, rows, cells = (np.concatenate([p[k] for p in parts]) for k in range(3))
                 for bucket, at in _split(place):
+                    own = rows[at]
+                    used, own["cells"] = np.unique(own["cells"], return_inverse=True)
                     out["bucket"].append(bucket)
                     out["block"].append(block)
-                    out["rows"].append(_packed(rows[at]))
-                    out["cells"].append(np.ascontiguousarray(cells[at]).tobytes())
+                    out["rows"].append(_packed(own))
+                    out["cells"].append(np.ascontiguousarray(cells[used]).tobytes())
         return pa.table({"bucket": pa.array(out["bucket"], pa.int32()), "block": pa.array(out["block"], pa.int32()),
                          "rows": pa.array(out["rows"], pa.binary()), "cells": pa.array(out["cells"], pa.binary())})
 
     return run
 
 
-_ROW = np.dtype([("text", "<u4"), ("doc", "<i8"), ("first", "<u4"), ("low", "<u2"), ("high", "<u2")])
+_ROW = np.dtype([("text", "<u4"), ("doc", "<i8"), ("first", "<u4"), ("low", "<u2"), ("high", "<u2"), ("cells", "<u4")])
 _SPAN = np.dtype([("text", "<u4"), ("start", "<u4"), ("end", "<u4")])
 
 
@@ -191,13 +212,23 @@ def _compare(spec: Windows):
 
     def run(table: pa.Table) -> pa.Table:
         rows = _joined(table, "rows", _ROW)
-        sizes = [len(x.as_py()) // _ROW.itemsize for x in table["rows"]]
-        block = np.repeat(np.asarray(table["block"]), sizes)
-        cells = np.frombuffer(b"".join(x.as_py() for x in table["cells"]), spec.dtype).reshape(len(rows), width)
-        marked = spec.resolve(Fragments(cells, rows["low"], rows["high"], rows["doc"]), spec.window)
-        edge = np.diff(np.pad(marked, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+        cells = np.frombuffer(b"".join(x.as_py() for x in table["cells"]), spec.dtype).reshape(-1, width)
+        counts = np.array([len(x.as_py()) for x in table["rows"]]) // _ROW.itemsize
+        held = np.array([len(x.as_py()) for x in table["cells"]]) // (width * cells.itemsize)
+        block = np.repeat(np.asarray(table["block"]), counts)
+        each, which = _distinct(cells)
+        which = which[rows["cells"] + np.repeat(np.cumsum(held) - held, counts)]
+        low, high, doc = np.zeros(len(each), np.int64), np.zeros(len(each), np.int64), np.full(len(each), _LAST)
+        low[which], high[which] = rows["low"], rows["high"]
+        np.minimum.at(doc, which, rows["doc"])
+        marked = spec.resolve(Fragments(cells[each], low, high, doc), spec.window)
+        whole = spec.copied(rows["doc"], doc[which], np.bincount(which)[which])
+        rest = np.flatnonzero(~whole & marked.any(axis=1)[which])
+        edge = np.diff(np.pad(marked[which[rest]], ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, begin = np.nonzero(edge == 1)
-        end = np.nonzero(edge == -1)[1]
+        whole = np.flatnonzero(whole)
+        row, begin = np.append(whole, rest[row]), np.append(rows["low"][whole], begin)
+        end = np.append(rows["high"][whole] + 1, np.nonzero(edge == -1)[1])
         spans = np.zeros(len(row), _SPAN)
         shift = rows["first"][row].astype(np.int64) - rows["low"][row]
         spans["text"], spans["start"], spans["end"] = rows["text"][row], shift + begin, shift + end - 1 + spec.window

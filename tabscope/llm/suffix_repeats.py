@@ -66,6 +66,10 @@ def _cells(data: np.ndarray, tokens: Tokens, at: np.ndarray) -> np.ndarray:
     return data[at]
 
 
+def _has_earlier(doc: np.ndarray, first: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    return doc > first
+
+
 def _keep(docs: pa.Table, spans: np.ndarray) -> pa.Table:
     data, offsets = text_bytes(docs["text"])
     gone = covered(spans, offsets)
@@ -95,7 +99,7 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
     equal ids don't remove each other's text. Other columns are ignored.
     """
     gram = min_bytes * 2 // 5
-    spec = Windows(byte_tokens, _cells, "u1", _PAD, min_bytes, gram, earlier_strings)
+    spec = Windows(byte_tokens, _cells, "u1", _PAD, min_bytes, gram, earlier_strings, _has_earlier)
     return cut_repeats(docs, id_col, text_col, spec, _keep,
                        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
