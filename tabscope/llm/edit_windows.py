@@ -35,6 +35,7 @@ _SAMPLES = 8
 _SAMPLED = 5
 _TABLE_BITS = 20
 _CELL = 16
+_SLICE_BYTES = 1 << 17  # keeps the arrays of all samples in the processor's cache
 
 
 def _sampled_steps(steps: int) -> list[np.ndarray]:
@@ -56,7 +57,7 @@ def embed(words: np.ndarray, steps: int) -> list[np.ndarray]:
             if step in sample:
                 key += value
         at += ((word >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-    return [mix(key) for key in keys]
+    return keys  # sums of scrambled words times odd numbers are spread well enough
 
 
 def least_edits(item: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +158,7 @@ def _indexes(docs: DataFrame, items: DataFrame, item_id: str, item_text: str, mi
 
 def _found(column: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, int, int, int]]:
     data, offsets = text_bytes(column)
-    for i, j in slices(offsets):
+    for i, j in slices(offsets, _SLICE_BYTES):
         tokens = word_tokens(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], lower=True)
         for text, *rest in index.find(tokens):
             yield i + text, *rest
