@@ -35,7 +35,7 @@ _SAMPLES = 8
 _SAMPLED = 5
 _TABLE_BITS = 20
 _CELL = 16
-_SLICE_BYTES = 1 << 17  # keeps the arrays of all samples in the processor's cache
+_CELLS_AT_ONCE = 2000
 
 
 def _sampled_steps(steps: int) -> list[np.ndarray]:
@@ -60,14 +60,20 @@ def embed(words: np.ndarray, steps: int) -> list[np.ndarray]:
     return keys  # sums of scrambled words times odd numbers are spread well enough
 
 
-def least_edits(item: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least edit distance of ``item`` to any stretch of each row, and where that ends."""
+def least_edits(items: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least edit distance of each row's item to any stretch of its place, and where that ends.
+
+    ``sizes`` has the words of each item and must not increase, so the rows still at work
+    are always the first ones.
+    """
     column = np.arange(places.shape[1] + 1)
     cost = np.zeros((len(places), len(column)), np.int64)
-    for i, word in enumerate(item):
-        moved = np.minimum(cost[:, 1:] + 1, cost[:, :-1] + (places != word))
-        cost = np.concatenate([np.full((len(places), 1), i + 1), moved], axis=1) - column
-        cost = np.minimum.accumulate(cost, axis=1) + column
+    for i in range(items.shape[1]):
+        n = np.searchsorted(-sizes, -i)  # rows whose item has more than i words
+        own = cost[:n]
+        moved = np.minimum(own[:, 1:] + 1, own[:, :-1] + (places[:n] != items[:n, i, None]))
+        own = np.concatenate([np.full((n, 1), i + 1), moved], axis=1) - column
+        cost[:n] = np.minimum.accumulate(own, axis=1) + column
     end = cost.argmin(axis=1)
     return cost[np.arange(len(places)), end], end
 
@@ -81,6 +87,9 @@ class ItemIndex:
         words = [tokens.values[a:b] for a, b in zip(tokens.offsets[:-1], tokens.offsets[1:], strict=True)]
         self.ids = [i for (i, _), w in zip(items, words, strict=True) if len(w) >= min_words]
         self.words = [w for w in words if len(w) >= min_words]
+        self.padded = np.zeros((len(self.words), max(map(len, self.words), default=0)), np.uint64)
+        for row, w in zip(self.padded, self.words, strict=True):
+            row[:len(w)] = w
         self.max_edits = max_edits
         self.steps = min([_STEPS, *map(len, self.words)])
         keys = [embed(w, self.steps) for w in self.words]
@@ -115,19 +124,22 @@ class ItemIndex:
         text = np.searchsorted(tokens.offsets, at, "right") - 1
         cells = np.unique(np.stack([item, text, begin // _CELL], axis=1), axis=0)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for i in np.unique(cells[:, 0]):
-            own, word = cells[cells[:, 0] == i], self.words[i]
-            most = math.floor(self.max_edits * len(word))
+        size = np.array([len(w) for w in self.words])
+        cells = cells[np.argsort(-size[cells[:, 0]], kind="stable")]
+        for own in np.array_split(cells, len(cells) // _CELLS_AT_ONCE + 1):
+            words = size[own[:, 0]]
+            most = np.floor(self.max_edits * words).astype(np.int64)
             low, high = tokens.offsets[own[:, 1]], tokens.offsets[own[:, 1] + 1]
-            place = (own[:, 2] * _CELL - most)[:, None] + np.arange(len(word) + _CELL + 2 * most)
+            begin = own[:, 2] * _CELL - most
+            place = begin[:, None] + np.arange((words + 2 * most).max(initial=0) + _CELL)
             inside = (low[:, None] <= place) & (place < high[:, None])
             found = np.where(inside, tokens.values[np.where(inside, place, 0)], np.uint64(0))
-            edits, end = least_edits(word, found)
+            edits, end = least_edits(self.padded[own[:, 0], :words.max(initial=0)], words, found)
             for row in np.flatnonzero(edits <= most):
-                t, n, stop = own[row, 1], edits[row], end[row]
-                if n < best.get((t, i), (most + 1,))[0]:
-                    length = stretch_length(word[::-1], found[row, :stop][::-1])
-                    best[t, i] = (int(n), int(place[row, 0] + stop - length - low[row]), length)
+                (i, t, _), n, stop = own[row], edits[row], end[row]
+                if n < best.get((t, i), (most[row] + 1,))[0]:
+                    length = stretch_length(self.words[i][::-1], found[row, :stop][::-1])
+                    best[t, i] = (int(n), int(begin[row] + stop - length - low[row]), length)
         return [(int(t), int(i), start, length, n) for (t, i), (n, start, length) in sorted(best.items())]
 
 
@@ -158,7 +170,7 @@ def _indexes(docs: DataFrame, items: DataFrame, item_id: str, item_text: str, mi
 
 def _found(column: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, int, int, int]]:
     data, offsets = text_bytes(column)
-    for i, j in slices(offsets, _SLICE_BYTES):
+    for i, j in slices(offsets):
         tokens = word_tokens(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], lower=True)
         for text, *rest in index.find(tokens):
             yield i + text, *rest

@@ -27,7 +27,7 @@ def test_least_edits():
     rng = np.random.default_rng(3)
     for _ in range(20):
         item, text = rng.integers(0, 4, 9), rng.integers(0, 4, 30)
-        assert least_edits(item, text[None, :])[0][0] == edits_by_hand(item, text)
+        assert least_edits(item[None, :], np.array([9]), text[None, :])[0][0] == edits_by_hand(item, text)
 
 
 def test_edited_copies_are_found_and_other_texts_left(spark, monkeypatch):
