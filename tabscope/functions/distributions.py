@@ -216,21 +216,19 @@ def shapiro_wilk(values: list[float]) -> tuple[float | None, float | None]:
 def mann_whitney_exact_sf(u: float, n1: int, n2: int) -> float:
     """Two-sided exact p-value of U for small samples without ties.
 
-    Counts the arrangements by the usual recurrence on (n1, n2); only used when a
-    group holds at most 8 values, so the table stays tiny.
+    Counts the arrangements for every U at once, as the coefficients of the Gaussian
+    binomial; only used when a group holds at most 8 values.
     """
-    from functools import lru_cache
-
-    @lru_cache(maxsize=None)
-    def count(k: int, a: int, b: int) -> int:
-        if k < 0:
-            return 0
-        if a == 0 or b == 0:
-            return 1 if k == 0 else 0
-        return count(k - b, a - 1, b) + count(k, a, b - 1)
+    few, many = sorted((n1, n2))
+    ways = [1] + [0] * (n1 * n2)
+    for i in range(1, few + 1):
+        for k in range(len(ways) - 1, many + i - 1, -1):
+            ways[k] -= ways[k - many - i]
+        for k in range(i, len(ways)):
+            ways[k] += ways[k - i]
 
     total = math.comb(n1 + n2, n1)
     umax = n1 * n2
     u_hi = max(u, umax - u)
-    upper = sum(count(k, n1, n2) for k in range(int(math.ceil(u_hi)), umax + 1)) / total
+    upper = sum(ways[int(math.ceil(u_hi)):]) / total
     return min(1.0, 2.0 * upper)

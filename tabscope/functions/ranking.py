@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscope.functions.columns import col
+from tabscope.sources.tables import checkpoint_root
 
 SALT_BUCKETS = 512
 
@@ -46,8 +47,10 @@ def value_mid_ranks(counts: DataFrame, value: str, count: str = "count",
     """
     spark = counts.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # range bounds are sampled anew each time, so the ranges are fixed before they are used twice
+    checkpoint_root(spark)
     ranged = (counts.repartitionByRange(parts, col(value))
-              .withColumn("__part", F.spark_partition_id()))
+              .withColumn("__part", F.spark_partition_id()).checkpoint())
     totals = ranged.groupBy("__part").agg(F.sum(col(count)).alias("__total"))
     w_parts = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("__offset", F.coalesce(F.sum("__total").over(w_parts), F.lit(0)))

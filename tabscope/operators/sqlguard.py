@@ -54,7 +54,7 @@ def run_sql(data: DataFrame, text: str, max_rows: int = 100) -> dict:
     body = text.strip().rstrip(";")
     try:
         result = data.sparkSession.sql(_bind(body), data=data)
-        first = [r[0] for r in result.limit(max_rows).select(F.to_json(F.struct("*"))).collect()]
+        first = [r[0] for r in result.limit(max_rows).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()]
         total = result.count()
         return {"ok": True, "error": None, "total_rows": total, "first_rows": first,
                 "elapsed_ms": (time.perf_counter() - started) * 1000}
