@@ -16,8 +16,9 @@ def components(edges: DataFrame) -> DataFrame:
     rounds. The edges and the roots of each round are checkpointed.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.select("a", "b").where("a <> b")
-    both = edges.union(edges.select("b", "a")).distinct().checkpoint()
+    # both directions come from one evaluation, as edges computed twice need not be the same
+    pair = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.where("a <> b").select(F.explode(pair).alias("edge")).select("edge.*").distinct().checkpoint()
     roots = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root"))
     while True:
         near = (both.join(roots.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))

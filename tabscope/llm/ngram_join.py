@@ -118,7 +118,7 @@ def _links(percent: int):
     def run(table: pa.Table) -> pa.Table:
         node, grams = np.asarray(table["node"]), table["grams"]
         part = np.stack([np.asarray(table[c]) for c in ("root", "first", "second", "tile")], axis=1)
-        order = np.lexsort(part.T[::-1])
+        order = np.lexsort((node, *part.T[::-1]))  # by node last, so that a task run again finds the same links
         part, found = part[order], ([], [])
         groups = np.flatnonzero(np.append(True, (part[1:, :3] != part[:-1, :3]).any(axis=1)))
         for rows in np.split(order, groups[1:]):

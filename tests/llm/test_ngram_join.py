@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import secrets
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabscope.llm import ngram_join
@@ -73,3 +75,21 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(61)} | {100: 100, 101: 100}
+
+
+def test_components_of_edges_that_differ_when_computed_again(spark):
+    def stars(batches):
+        for batch in batches:
+            for first in batch["id"].to_pylist():
+                center = first + secrets.randbelow(10)
+                yield pa.RecordBatch.from_pylist([{"a": center, "b": first + i} for i in range(10)])
+
+    found = components(spark.range(0, 300, 10, 3).mapInArrow(stars, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(i, i // 10 * 10) for i in range(300)]
+
+
+def test_links_do_not_depend_on_the_order_of_rows():
+    grams = np.arange(50, dtype=np.uint64).tobytes()
+    rows = [{"node": n, "root": 1, "first": 0, "second": 0, "tile": 0, "grams": grams} for n in (5, 1, 9, 3)]
+    link = ngram_join._links(80)
+    assert link(pa.Table.from_pylist(rows)).equals(link(pa.Table.from_pylist(rows[::-1])))
