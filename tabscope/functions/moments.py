@@ -51,7 +51,9 @@ def pair_comoments(df: DataFrame, names: list[str], shift: dict[str, float]) ->
     and the shifted sums of a, b, ab, a^2 and b^2 over rows where both are
     present (a p x p matrix per statistic); Spark then sums the partition
     results per pair. Shifting by a value near the mean (``shift``) keeps the
-    sums well conditioned. Returns {(a, b): (n, sxy, sxx, syy)} for a before b.
+    sums well conditioned. Least and greatest values tell columns that are constant
+    on the shared rows, whose sum of squares is exactly 0 then.
+    Returns {(a, b): (n, sxy, sxx, syy)} for a before b.
     """
     import numpy as np
     import pandas as pd
@@ -66,6 +68,7 @@ def pair_comoments(df: DataFrame, names: list[str], shift: dict[str, float]) ->
 
     def accumulate(batches):
         acc = None
+        low, high = np.full((p, p), np.inf), np.full((p, p), -np.inf)  # of column i where j is present
         for pdf in batches:
             x = pdf.to_numpy(dtype=float) - k
             ok = ~np.isnan(x)
@@ -73,21 +76,30 @@ def pair_comoments(df: DataFrame, names: list[str], shift: dict[str, float]) ->
             xz = np.where(ok, x, 0.0)
             cur = np.stack([okf.T @ okf, xz.T @ okf, xz.T @ xz, (xz * xz).T @ okf])
             acc = cur if acc is None else acc + cur
+            least, most = np.where(ok, x, np.inf), np.where(ok, x, -np.inf)
+            np.minimum(low, least.min(axis=0, initial=np.inf)[:, None], where=ok.all(axis=0), out=low)
+            np.maximum(high, most.max(axis=0, initial=-np.inf)[:, None], where=ok.all(axis=0), out=high)
+            for j in np.flatnonzero(~ok.all(axis=0)):
+                low[:, j] = np.minimum(low[:, j], least[ok[:, j]].min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], most[ok[:, j]].max(axis=0, initial=-np.inf))
         if acc is not None:
             i, j = np.triu_indices(p, 1)
             yield pd.DataFrame({"i": i, "j": j, "n": acc[0][i, j], "sa": acc[1][i, j], "sb": acc[1][j, i],
-                                "sab": acc[2][i, j], "saa": acc[3][i, j], "sbb": acc[3][j, i]})
+                                "sab": acc[2][i, j], "saa": acc[3][i, j], "sbb": acc[3][j, i],
+                                "la": low[i, j], "ha": high[i, j], "lb": low[j, i], "hb": high[j, i]})
 
     parts = df.select(*cols).mapInPandas(
-        accumulate, "i int, j int, n double, sa double, sb double, sab double, saa double, sbb double")
+        accumulate, "i int, j int, n double, sa double, sb double, sab double, saa double, sbb double, "
+                    "la double, ha double, lb double, hb double")
+    sums = [F.sum(c).alias(c) for c in ("n", "sa", "sb", "sab", "saa", "sbb")]
+    ends = [f(c).alias(c) for f, c in ((F.min, "la"), (F.max, "ha"), (F.min, "lb"), (F.max, "hb"))]
     out = {}
-    for r in parts.groupBy("i", "j").sum().collect():
-        n = r["sum(n)"]
-        sa, sb = r["sum(sa)"], r["sum(sb)"]
+    for r in parts.groupBy("i", "j").agg(*sums, *ends).collect():
+        n, sa, sb = r["n"], r["sa"], r["sb"]
         if n:
-            sxy = r["sum(sab)"] - sa * sb / n
-            sxx = r["sum(saa)"] - sa * sa / n
-            syy = r["sum(sbb)"] - sb * sb / n
+            sxy = r["sab"] - sa * sb / n
+            sxx = 0.0 if r["la"] == r["ha"] else r["saa"] - sa * sa / n
+            syy = 0.0 if r["lb"] == r["hb"] else r["sbb"] - sb * sb / n
         else:
             sxy = sxx = syy = None
         out[(names[r["i"]], names[r["j"]])] = (int(n or 0), sxy, sxx, syy)

@@ -2,19 +2,11 @@
 
 Spark's ``percentile`` aggregate is exact, but its final step keeps a map of
 every distinct value of a group in one task. That is fine for a few hundred
-thousand values and fatal for a billion. :func:`quantile_table` therefore
-switches, per call, between two plans:
-
-* every group holds at most ``direct_limit`` values: one ``percentile``
-  aggregate (partial maps are merged map-side, so the shuffle is small);
-* otherwise: histogram refinement. Each pass counts the values of every open
-  target rank into ``buckets`` equal-width buckets of its current bracket, in
-  one ``groupBy``; the driver keeps only the bucket counts (targets x buckets
-  rows) and narrows each bracket to the bucket holding its rank. Once a
-  bracket holds at most ``direct_limit`` values, the rank is read off a sorted
-  array of just those values, inside one Spark task per target. Doubles
-  converge in a handful of passes, and a bracket holding one repeated value
-  resolves at once, so a hot value holding a third of the rows is harmless.
+thousand values and fatal for a billion. :func:`quantile_table` therefore uses
+it only while every group holds at most ``direct_limit`` values. Larger groups
+are ranked: equal values are counted first, the counts are cut into ranges, and
+running sums inside the ranges and over their totals give each value's ranks.
+A hot value is one row there, and no group passes through one task or the driver.
 
 The interpolation is the usual one: for probability p over n sorted values
 ``h = p (n - 1)``, result ``v[floor h] + (h - floor h)(v[floor h + 1] - v[floor h])``.
@@ -22,155 +14,81 @@ The interpolation is the usual one: for probability p over n sorted values
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabscope.functions.columns import col, stack_as_double
+from tabscope.sources.tables import checkpoint_root
 
 DIRECT_LIMIT = 2_000_000
-BUCKETS = 4096
-MAX_PASSES = 24
 
 
 def quantile_table(values: DataFrame, group_cols: list[str], value_col: str,
                    probs: list[float], *, direct_limit: int = DIRECT_LIMIT,
-                   buckets: int = BUCKETS, largest: int | None = None) -> DataFrame:
+                   largest: int | None = None) -> DataFrame:
     """Exact quantiles of ``value_col`` per group.
 
     ``values`` holds the group columns and a numeric value column; NULL values
     are ignored. Returns one row per group having a value, with the group
     columns, ``n`` (values used) and ``quantiles``, an array aligned with
-    ``probs``. ``largest``, when the caller already knows it, is the size of
+    ``probs``. A null in a group column is a group of its own. ``largest``, when the caller already knows it, is the size of
     the biggest group and saves one counting pass.
     """
     if not group_cols:
         keyed = values.withColumn("__all", F.lit(0))
         out = quantile_table(keyed, ["__all"], value_col, probs,
-                             direct_limit=direct_limit, buckets=buckets, largest=largest)
+                             direct_limit=direct_limit, largest=largest)
         return out.drop("__all")
     vals = values.select(*[col(g) for g in group_cols],
                          F.nanvl(col(value_col).cast("double"),
                                  F.lit(None).cast("double")).alias("__x"))
     vals = vals.where(F.col("__x").isNotNull())
-    sizes = vals.groupBy(*[col(g) for g in group_cols]).agg(F.count("*").alias("n"))
     if largest is None:
+        sizes = vals.groupBy(*[col(g) for g in group_cols]).agg(F.count("*").alias("n"))
         largest = sizes.agg(F.max("n")).first()[0]
     if largest is None or largest <= direct_limit:
         return vals.groupBy(*[col(g) for g in group_cols]).agg(
             F.count("*").alias("n"),
             F.percentile(F.col("__x"), F.array(*[F.lit(float(p)) for p in probs])).alias("quantiles"))
-    return _refined(vals, sizes, group_cols, probs, direct_limit, buckets)
+    return _ranked(vals, group_cols, probs)
 
 
-def _refined(vals: DataFrame, sizes: DataFrame, group_cols: list[str], probs: list[float],
-             direct_limit: int, buckets: int) -> DataFrame:
+def _ranked(vals: DataFrame, group_cols: list[str], probs: list[float]) -> DataFrame:
+    """Quantiles read off the rank of each distinct value ``__x`` of a group."""
     spark = vals.sparkSession
-    vals = vals.persist()
-    bounds = vals.groupBy(*[col(g) for g in group_cols]).agg(
-        F.count("*").alias("n"), F.min("__x").alias("lo"), F.max("__x").alias("hi")).collect()
-    # targets: (group key, 0-based rank) -> bracket [lo, hi], values below lo
-    targets: dict[int, dict] = {}
-    plan: list[tuple[tuple, int, list[tuple[int, int, float]]]] = []
-    for row in bounds:
-        key = tuple(row[g] for g in group_cols)
-        n = row["n"]
-        parts = []
-        for p in probs:
-            h = p * (n - 1)
-            lo_rank = int(math.floor(h))
-            ranks = [lo_rank] + ([lo_rank + 1] if h > lo_rank and lo_rank + 1 < n else [])
-            ids = []
-            for r in ranks:
-                tid = len(targets)
-                targets[tid] = {"key": key, "rank": r, "lo": row["lo"], "hi": row["hi"],
-                                "below": 0, "inside": n, "value": None}
-                ids.append(tid)
-            parts.append((ids, h - lo_rank))
-        plan.append((key, n, parts))
-
-    def open_targets():
-        return {t: s for t, s in targets.items()
-                if s["value"] is None and s["inside"] > direct_limit}
-
-    for _ in range(MAX_PASSES):
-        for s in targets.values():
-            if s["value"] is None and s["lo"] == s["hi"]:
-                s["value"] = s["lo"]
-        todo = open_targets()
-        if not todo:
-            break
-        counts = _bucket_counts(spark, vals, group_cols, todo, buckets)
-        for tid, s in todo.items():
-            seen = s["below"]
-            for b, cnt, bmin, bmax in sorted(counts.get(tid, [])):
-                if seen + cnt > s["rank"]:
-                    s.update(lo=bmin, hi=bmax, below=seen, inside=cnt)
-                    break
-                seen += cnt
-    for s in targets.values():
-        if s["value"] is None and s["lo"] == s["hi"]:
-            s["value"] = s["lo"]
-    pending = {t: s for t, s in targets.items() if s["value"] is None}
-    if pending:
-        for tid, v in _pick_in_brackets(spark, vals, group_cols, pending).items():
-            targets[tid]["value"] = v
-    vals.unpersist()
-
-    rows = []
-    for key, n, parts in plan:
-        qs = []
-        for ids, frac in parts:
-            v0 = targets[ids[0]]["value"]
-            if len(ids) == 2:
-                v1 = targets[ids[1]]["value"]
-                qs.append(v0 + frac * (v1 - v0))
-            else:
-                qs.append(v0)
-        rows.append((*key, n, qs))
-    schema = T.StructType(
-        [vals.schema[g] for g in group_cols]
-        + [T.StructField("n", T.LongType()), T.StructField("quantiles", T.ArrayType(T.DoubleType()))])
-    return spark.createDataFrame(rows, schema)
-
-
-def _target_frame(spark, group_cols, vals, todo, extra):
-    fields = [vals.schema[g] for g in group_cols] + [
-        T.StructField("__tid", T.LongType()), T.StructField("__lo", T.DoubleType()),
-        T.StructField("__hi", T.DoubleType())] + extra
-    return T.StructType(fields)
-
-
-def _bucket_counts(spark, vals, group_cols, todo, buckets):
-    schema = _target_frame(spark, group_cols, vals, todo, [])
-    tdf = spark.createDataFrame(
-        [(*s["key"], t, float(s["lo"]), float(s["hi"])) for t, s in todo.items()], schema)
-    joined = vals.join(F.broadcast(tdf), group_cols)
-    width = (F.col("__hi") - F.col("__lo")) / F.lit(buckets)
-    bucket = F.least(F.floor((F.col("__x") - F.col("__lo")) / width), F.lit(buckets - 1))
-    hist = (joined.where(F.col("__x").between(F.col("__lo"), F.col("__hi")))
-            .groupBy("__tid", bucket.alias("__b"))
-            .agg(F.count("*").alias("c"), F.min("__x").alias("mn"), F.max("__x").alias("mx")))
-    out: dict[int, list] = {}
-    for r in hist.collect():
-        out.setdefault(r["__tid"], []).append((r["__b"], r["c"], r["mn"], r["mx"]))
-    return out
-
-
-def _pick_in_brackets(spark, vals, group_cols, pending):
-    schema = _target_frame(spark, group_cols, vals, pending,
-                           [T.StructField("__k", T.LongType())])
-    tdf = spark.createDataFrame(
-        [(*s["key"], t, float(s["lo"]), float(s["hi"]), s["rank"] - s["below"])
-         for t, s in pending.items()], schema)
-    joined = vals.join(F.broadcast(tdf), group_cols)
-    picked = (joined.where(F.col("__x").between(F.col("__lo"), F.col("__hi")))
-              .groupBy("__tid", "__k")
-              .agg(F.sort_array(F.collect_list("__x")).alias("__v"))
-              .select("__tid", F.element_at("__v", (F.col("__k") + 1).cast("int")).alias("v")))
-    return {r["__tid"]: r["v"] for r in picked.collect()}
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # as fields of a struct, null group values equal each other in joins
+    group = F.struct(*[col(g).alias(g) for g in group_cols]).alias("__g")
+    counts = vals.select(group, "__x").groupBy("__g", "__x").agg(F.count("*").alias("__c"))
+    # range bounds are sampled anew each time, so the ranges are fixed before they are used twice
+    ranged = (counts.repartitionByRange(parts, "__g", "__x")
+              .withColumn("__part", F.spark_partition_id()).checkpoint())
+    whole = Window.partitionBy("__g")
+    before = whole.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (ranged.groupBy("__g", "__part").agg(F.sum("__c").alias("__t"))
+              .select("__g", "__part", F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__before"),
+                      F.sum("__t").over(whole).alias("n")))
+    inside = (Window.partitionBy("__g", "__part").orderBy("__x")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.withColumn("__below", F.coalesce(F.sum("__c").over(inside), F.lit(0)))
+    ranks = (local.join(totals, ["__g", "__part"])
+             .withColumn("__below", F.col("__below") + F.col("__before")))
+
+    def at(rank):
+        here = (F.col("__below") <= rank) & (rank < F.col("__below") + F.col("__c"))
+        return F.max(F.when(here, F.col("__x")))
+
+    last = F.col("n") - 1
+    found = ranks.groupBy("__g", "n").agg(
+        *[at(F.floor(p * last)).alias(f"__lo{i}") for i, p in enumerate(probs)],
+        *[at(F.ceil(p * last)).alias(f"__hi{i}") for i, p in enumerate(probs)])
+
+    def between(i, p):
+        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        return F.when(lo == hi, lo).otherwise(lo + (p * last - F.floor(p * last)) * (hi - lo))
+
+    return found.select("__g.*", "n", F.array(*[between(i, p) for i, p in enumerate(probs)]).alias("quantiles"))
 
 
 def column_quantiles(df: DataFrame, names: list[str], probs: list[float], *,
@@ -179,8 +97,8 @@ def column_quantiles(df: DataFrame, names: list[str], probs: list[float], *,
 
     A column without non-null values maps to ``None``. While every column has
     at most ``direct_limit`` values this is one wide ``percentile`` aggregate
-    (no reshaping of the rows); larger columns go through
-    :func:`quantile_table`'s refinement. ``counts`` (non-null values per
+    (no reshaping of the rows); larger columns are ranked as in
+    :func:`quantile_table`. ``counts`` (non-null values per
     column), when known, saves a counting pass.
     """
     if not names:

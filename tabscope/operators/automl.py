@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscope.functions.columns import as_double, col, is_numeric
-from tabscope.functions.quantiles import column_quantiles, quantile_table
+from tabscope.functions.quantiles import column_quantiles
 from tabscope.functions.ranking import top_k_per_group
 
 # name fragments that mark identifier-like columns, in the order they are tested
@@ -178,14 +178,10 @@ def bucket_table(df: DataFrame, names: list[str]) -> DataFrame:
 
 def split_flags(df: DataFrame, key_cols: list[str], test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Append ``is_test``: rows whose seeded hash of ``key_cols`` falls in the lowest
-    ``test_size`` share. The cut is the exact quantile of the hashes, so the share
-    is exact and independent of partitioning and row order."""
+    ``test_size`` share of all possible hashes. A row keeps its side whatever other rows
+    there are, so the share of a small table is only near ``test_size``."""
     h = F.xxhash64(*[col(k) for k in key_cols], F.lit(seed))
-    hashed = df.withColumn("__h", h.cast("double"))
-    cut = quantile_table(hashed.select("__h"), [], "__h", [test_size]).first()
-    if cut is None:
-        return hashed.withColumn("is_test", F.lit(False)).drop("__h")
-    return hashed.withColumn("is_test", F.col("__h") <= F.lit(cut["quantiles"][0])).drop("__h")
+    return df.withColumn("is_test", h.cast("double") < F.lit((test_size - 0.5) * 2.0 ** 64))
 
 
 def classification_metrics(pred: DataFrame, actual: str = "label", predicted: str = "prediction") -> dict:

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabscope.functions.columns import (agg_fields, as_double, col, is_numeric, numeric_columns,
                                         simple_type, stack_as_text, string_columns)
@@ -177,7 +178,9 @@ def table_stats(df: DataFrame, *, numeric_distinct: bool = False, categorical: l
     pair_r = correlation_pairs(df, nums, moments) if pairs else []
     distinct: dict[str, int] = {}
     if numeric_distinct and nums:
-        d = df.agg(*[F.count_distinct(as_double(n)).alias(f"d{i}") for i, n in enumerate(nums)]).first()
+        # as doubles, whole numbers above 2^53 would merge
+        exact = [as_double(n) if isinstance(df.schema[n].dataType, (T.FloatType, T.DoubleType)) else col(n) for n in nums]
+        d = df.agg(*[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(exact)]).first()
         distinct.update({n: d[f"d{i}"] for i, n in enumerate(nums)})
     fence = {}
     if fences and nums:

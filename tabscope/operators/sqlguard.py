@@ -65,15 +65,8 @@ def run_sql(data: DataFrame, text: str, max_rows: int = 100) -> dict:
 
 
 def _bind(body: str) -> str:
-    """Escape braces and reference the bound DataFrame wherever the view ``data`` is
-    named outside literals and comments."""
-    out, pos = [], 0
-    for m in _LITERALS.finditer(body):
-        out.append(re.sub(r"\bdata\b", "{data}", body[pos:m.start()].replace("{", "{{").replace("}", "}}")))
-        out.append(m.group(0).replace("{", "{{").replace("}", "}}"))
-        pos = m.end()
-    out.append(re.sub(r"\bdata\b", "{data}", body[pos:].replace("{", "{{").replace("}", "}}")))
-    return "".join(out)
+    """Name the bound DataFrame ``data`` around the request, whose text stays as it is."""
+    return "WITH data AS (SELECT * FROM {data}) (" + body.replace("{", "{{").replace("}", "}}") + "\n)"
 
 
 def guarded_sql(data: DataFrame, requests: DataFrame, max_rows: int = 100) -> DataFrame:

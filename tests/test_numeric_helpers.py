@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabscope.functions import distributions as dist
+from tabscope.functions.moments import pair_comoments, pearson_from
 from tabscope.functions.quantiles import column_quantiles, quantile_table
 from tabscope.functions.ranking import top_k_per_group, value_mid_ranks
+from tabscope.operators.profile import table_stats
 
 
 def test_t_with_one_degree_is_cauchy():
@@ -67,12 +69,12 @@ def test_quantile_table_matches_pandas_on_both_plans(spark, limit):
             # repeated values and a heavy tail
             v = rng.choice([0.0, 0.0, 1.5, 2.0]) if rng.random() < 0.3 else rng.paretovariate(1.2)
             rows.append((g, v))
-    rows += [("a", None), ("single", 5.0)]
+    rows += [("a", None), ("single", 5.0)] + [(None, float(i)) for i in range(60)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
     got = {r["g"]: r["quantiles"] for r in
-           quantile_table(df, ["g"], "v", probs, direct_limit=limit, buckets=16).collect()}
-    for g in ["a", "b", "hot", "single"]:
+           quantile_table(df, ["g"], "v", probs, direct_limit=limit).collect()}
+    for g in ["a", "b", "hot", "single", None]:
         vals = [v for gg, v in rows if gg == g and v is not None]
         for p, q in zip(probs, got[g]):
             assert q == pytest.approx(_pandas_quantile(vals, p), rel=1e-12, abs=1e-12)
@@ -123,3 +125,23 @@ def test_wide_aggregates_split_into_passes_give_the_same_answer(spark, monkeypat
     for c in whole.moments:
         for key, v in whole.moments[c].items():
             assert split.moments[c][key] == pytest.approx(v)
+
+
+def test_ranked_quantiles_of_many_distinct_values(spark):
+    values = spark.range(200_000).select((F.col("id") * 7919 % 200_003).cast("double").alias("v"))
+    found = quantile_table(values, [], "v", [0.1, 0.5, 0.999], direct_limit=1).first()
+    expected = values.toPandas().v.quantile([0.1, 0.5, 0.999])
+    assert found["n"] == 200_000 and found["quantiles"] == pytest.approx(list(expected), rel=1e-12)
+
+
+def test_pairs_with_a_side_that_is_constant_on_shared_rows(spark):
+    rows = [(0.1 + 0.2, float(i), i / 3) for i in range(10)] + [(5.0, None, 1.0), (None, 3.0, 2.0)]
+    found = pair_comoments(spark.createDataFrame(rows, "a double, b double, c double").repartition(3), ["a", "b", "c"], {"a": 1.7})
+    assert pearson_from(*found["a", "b"]) is None
+    assert pearson_from(*found["a", "c"]) is not None
+    assert pearson_from(*found["b", "c"]) == pytest.approx(pd.DataFrame(rows)[[1, 2]].corr().iloc[0, 1])
+
+
+def test_distinct_counts_of_large_whole_numbers(spark):
+    df = spark.createDataFrame([(2 ** 53,), (2 ** 53 + 1,), (2 ** 53 + 1,)], "n long")
+    assert table_stats(df, numeric_distinct=True).distinct["n"] == 2

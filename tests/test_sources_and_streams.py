@@ -152,6 +152,13 @@ def test_sql_guard(spark):
     assert not out[4]["ok"] and out[4]["total_rows"] is None
 
 
+def test_sql_names_and_order_stay_as_written(spark):
+    data = spark.createDataFrame([(1, None), (3, "{x}"), (2, "y")], "k int, s string")
+    rows = lambda text: [json.loads(r) for r in sqlguard.run_sql(data, text)["first_rows"]]
+    assert rows("SELECT k AS data FROM DATA ORDER BY k DESC; ") == [{"data": 3}, {"data": 2}, {"data": 1}]
+    assert rows("WITH top AS (SELECT * FROM data) SELECT data.s FROM top AS data WHERE s = '{x}' OR s IS NULL ORDER BY k -- all") == [{"s": None}, {"s": "{x}"}]
+
+
 def _audit_rows():
     return [(1, "s", None, "hello", None, None, None, None, None, None, None, datetime(2025, 1, 1)),
             (2, "s", "u", "my ssn is 123-45-6789", "ok", True, "PII_SENSITIVE", "r", False, 5,

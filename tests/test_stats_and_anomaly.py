@@ -243,6 +243,8 @@ def test_split_is_stable_under_repartition(spark, sf):
     b = {r[0]: r[1] for r in automl.split_flags(df.repartition(7), ["PassengerId"])
          .select("PassengerId", "is_test").collect()}
     assert a == b
+    few = automl.split_flags(df.where("PassengerId % 3 = 0"), ["PassengerId"]).select("PassengerId", "is_test").collect()
+    assert few and all(a[r[0]] == r[1] for r in few)
 
 
 def test_chart_histogram_bins_cover_all_rows(spark, sf):
