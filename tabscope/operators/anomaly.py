@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from tabscope.functions.columns import as_double, col, numeric_columns
 from tabscope.functions.quantiles import column_quantiles, quantile_table
 from tabscope.functions.ranking import top_k_per_group
-from tabscope.operators.charts import maybe_broadcast
 from tabscope.sources.tables import checkpoint_root
 from tabscope.session import ship_package
 
@@ -236,13 +235,13 @@ def knn(points: DataFrame, features: list[str], k: int, tie: str, block_rows: in
         return _knn_broadcast(points, features, k, tie)
     blocks = max(1, math.ceil(n / block_rows))
     body = points.select(ROW_ID, col(tie).cast("double").alias("__tie"), *[col(f) for f in features])
-    blocked = body.withColumn("__b", F.pmod(F.xxhash64(ROW_ID), F.lit(blocks)).cast("int"))
+    blocked = body.withColumn("__b", F.pmod(F.xxhash64(ROW_ID), F.lit(blocks)).cast("long"))
     as_query = blocked.withColumn("__pair", F.explode(F.sequence(F.col("__b") * blocks,
                                                                  F.col("__b") * blocks + blocks - 1)))
     # the candidate side gets its own column names: both sides come from one
     # DataFrame, and shared attributes would let the optimizer prune this side
-    as_cand = blocked.withColumn("__pair", F.explode(F.sequence(F.col("__b"), F.lit(blocks * blocks - 1),
-                                                                F.lit(blocks))))
+    as_cand = blocked.withColumn("__pair", F.explode(F.sequence(F.col("__b"), F.lit(blocks * blocks - 1).cast("long"),
+                                                                F.lit(blocks).cast("long"))))
     as_cand = as_cand.select(*[F.col(c).alias("c" + c) for c in as_cand.columns])
     feats = list(features)
     out_schema = T.StructType([T.StructField(ROW_ID, T.LongType()), T.StructField("nids", T.ArrayType(T.LongType())),
@@ -317,13 +316,11 @@ def local_outlier_factor(points: DataFrame, features: list[str], tie: str, k: in
     Returns ``__rid``, ``lof`` and ``is_anomaly``.
     """
     nn = knn(points, features, k, tie).persist()
-    n = points.count()
     kdist = nn.groupBy(ROW_ID).agg(F.max("d").alias("kdist"))
-    # per-point tables have one row per point: broadcast them when that is small
-    reach = (nn.join(maybe_broadcast(kdist.select(F.col(ROW_ID).alias("nid"), "kdist"), n), "nid")
+    reach = (nn.join(kdist.select(F.col(ROW_ID).alias("nid"), "kdist"), "nid")
              .withColumn("reach", F.greatest("kdist", "d")))
     lrd = reach.groupBy(ROW_ID).agg((1.0 / (F.avg("reach") + F.lit(1e-10))).alias("lrd")).persist()
-    lof = (nn.join(maybe_broadcast(lrd.select(F.col(ROW_ID).alias("nid"), F.col("lrd").alias("nlrd")), n), "nid")
+    lof = (nn.join(lrd.select(F.col(ROW_ID).alias("nid"), F.col("lrd").alias("nlrd")), "nid")
            .groupBy(ROW_ID).agg(F.avg("nlrd").alias("mean_nlrd"))
            .join(lrd, ROW_ID)
            .select(ROW_ID, (F.col("mean_nlrd") / F.col("lrd")).alias("lof"))).persist()

@@ -18,13 +18,6 @@ from tabscope.functions.quantiles import column_quantiles, quantile_table
 from tabscope.functions.ranking import top_k_per_group
 from tabscope.operators.profile import correlation_pairs
 
-BROADCAST_ROWS = 100_000
-
-
-def maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only for a side whose row count is known to be small."""
-    return F.broadcast(df) if rows <= limit else df
-
 
 def _interval(n, mean, sd):
     half = F.lit(1.96) * sd / F.sqrt(n.cast("double"))
@@ -174,13 +167,12 @@ def density_data(df: DataFrame, x: str, points: int = 200) -> DataFrame:
     return spark.createDataFrame([(i + 1, g, row[f"d{i}"] * norm) for i, g in enumerate(grid)], schema)
 
 
-def box_data(df: DataFrame, x: str, y: str, largest: int | None = None,
-             groups: int | None = None) -> DataFrame:
+def box_data(df: DataFrame, x: str, y: str, largest: int | None = None) -> DataFrame:
     """Per group: n, exact quartiles, whiskers at the furthest values within 1.5 IQR,
     and the number of values beyond them.
 
-    ``largest`` (an upper bound on the values of one group) and ``groups`` (the
-    number of groups), when the caller knows them, keep the result lazy.
+    ``largest``, an upper bound on the values of one group, keeps the result lazy
+    when the caller knows it.
     """
     kept = df.where(col(x).isNotNull()).select(col(x).alias("x"), as_double(y).alias("__y"))
     kept = kept.where(F.col("__y").isNotNull())
@@ -189,10 +181,7 @@ def box_data(df: DataFrame, x: str, y: str, largest: int | None = None,
                     F.col("quantiles")[2].alias("q3"))
           .withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
           .withColumn("__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
-    if groups is None:
-        qt = qt.persist()
-        groups = qt.count()
-    joined = kept.join(maybe_broadcast(qt.select("x", "__lo", "__hi"), groups), "x")
+    joined = kept.join(qt.select("x", "__lo", "__hi"), "x")
     whiskers = joined.groupBy("x").agg(
         F.min(F.when(F.col("__y") >= F.col("__lo"), F.col("__y"))).alias("whisker_low"),
         F.max(F.when(F.col("__y") <= F.col("__hi"), F.col("__y"))).alias("whisker_high"),

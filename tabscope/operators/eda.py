@@ -250,8 +250,7 @@ def overview_panels(df: DataFrame, stats: TableStats | None = None) -> OverviewP
     if nums and cats:
         groups = [v for v, _ in stats.top.get(cats[0], [])[:4]]
         inside = df.where(col(cats[0]).isin(*groups))
-        boxes = charts.box_data(inside, cats[0], nums[0], largest=stats.moments[nums[0]]["count"],
-                                groups=len(groups))
+        boxes = charts.box_data(inside, cats[0], nums[0], largest=stats.moments[nums[0]]["count"])
     elif len(nums) >= 2:
         scatter = charts.scatter_data(df, nums[0], nums[1])
     return OverviewPanels(hist, top, corr, boxes, scatter)

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from tabscope.functions.columns import col
 from tabscope.functions.quantiles import quantile_table
 from tabscope.functions.text import count_matches
-from tabscope.operators.charts import maybe_broadcast
 
 # sensitive-data patterns: US social-security number, 16-digit card number,
 # quoted credential assignment, e-mail address
@@ -145,30 +144,14 @@ def read_audit(spark, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path).drop("batch_id")
 
 
-RECENT_FETCH_CAP = 1_000_000
-
-
 def recent_audit(log: DataFrame, limit: int = 25) -> DataFrame:
     """The ``limit`` distinct events with the largest ids, newest first.
 
-    Copies of an event share its id. An ordered take of ``limit * m`` ids
-    (each partition keeps only that many) finds the id of the ``limit``-th
-    distinct event once the take holds that many distinct ids; ``m`` grows
-    while copies crowd the take. Only rows at or above that id are then
-    de-duplicated and ordered, so the log is never shuffled whole. Past a cap
-    on the take, the rows are de-duplicated by id directly.
+    Copies of an event share its id. The newest ids are found first, from that column
+    alone; only their rows are then de-duplicated and ordered.
     """
-    ids = log.select("id").where(F.col("id").isNotNull())
-    m = 4
-    while True:
-        taken = [r[0] for r in ids.orderBy(F.col("id").desc()).limit(limit * m).collect()]
-        distinct = sorted(set(taken), reverse=True)
-        if len(distinct) >= limit or len(taken) < limit * m:
-            break
-        m *= 4
-        if limit * m > RECENT_FETCH_CAP:
-            return log.dropDuplicates(["id"]).orderBy(F.col("id").desc_nulls_last()).limit(limit)
-    rows = log if len(distinct) < limit else log.where(F.col("id") >= F.lit(distinct[limit - 1]))
+    newest = log.select(F.col("id").alias("__id")).distinct().orderBy(F.col("__id").desc_nulls_last()).limit(limit)
+    rows = log.join(F.broadcast(newest), F.col("id").eqNullSafe(F.col("__id")), "left_semi")
     return rows.dropDuplicates(["id"]).orderBy(F.col("id").desc_nulls_last()).limit(limit)
 
 
@@ -185,8 +168,7 @@ def grade_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
     or an unknown question fails. ``matched`` names the rule that passed.
     """
     q = questions.select(F.col("id").alias("__qid"), "ground_truth", "acceptable_strings")
-    nq = q.count()
-    joined = answers.join(maybe_broadcast(q, nq), F.col("question_id") == F.col("__qid"), "left")
+    joined = answers.join(q, F.col("question_id") == F.col("__qid"), "left")
     resp = _normalize(F.col("response"))
     acc = F.exists(F.coalesce(F.col("acceptable_strings"), F.array().cast("array<string>")),
                    lambda s: F.instr(resp, _normalize(s)) > 0)

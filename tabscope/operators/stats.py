@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from tabscope.functions import distributions as dist
 from tabscope.functions.columns import as_double, col
 from tabscope.functions.ranking import top_k_per_group, value_mid_ranks
-from tabscope.operators.charts import maybe_broadcast
 from tabscope.session import ship_package
 
 
@@ -122,7 +121,7 @@ def chi_square_test(df: DataFrame, a: str | Column, b: str | Column, alpha: floa
                 chi2 += (dev - min(0.5, dev)) ** 2 / e
         p = dist.chi2_sf(chi2, dof)
     else:
-        joined = (cells.join(maybe_broadcast(rows_t, r), "a").join(maybe_broadcast(cols_t, c), "b"))
+        joined = (cells.join(rows_t, "a").join(cols_t, "b"))
         s = joined.agg(F.sum(F.col("o").cast("double") * F.col("o") * F.lit(n)
                              / (F.col("ra").cast("double") * F.col("cb")))).first()[0]
         chi2 = max(0.0, s - n)
@@ -223,9 +222,8 @@ def pearson_test(df: DataFrame, x: str, y: str, alpha: float = 0.05) -> DataFram
 
 def _attach_ranks(pairs: DataFrame, name: str) -> DataFrame:
     counts = pairs.groupBy(name).agg(F.count(F.lit(1)).alias("count"))
-    ranked = value_mid_ranks(counts, name).select(name, F.col("mid_rank").alias(f"{name}_rank")).persist()
-    size = ranked.count()
-    return pairs.join(maybe_broadcast(ranked, size), name)
+    ranked = value_mid_ranks(counts, name).select(name, F.col("mid_rank").alias(f"{name}_rank"))
+    return pairs.join(ranked, name)
 
 
 def spearman_test(df: DataFrame, x: str, y: str, alpha: float = 0.05) -> DataFrame:

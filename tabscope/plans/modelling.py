@@ -89,6 +89,17 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "rank int, feature string, importance double, percent double")
 
 
+def save_findings(fitted: automl.FittedModel, path: str) -> None:
+    """Write the ten most important features and five actual and predicted test values under ``path``."""
+    spark = fitted.predictions.sparkSession
+    (spark.createDataFrame(fitted.importances(10), "rank int, feature string, importance double, percent double")
+     .write.parquet(f"{path}/importances"))
+    value = (lambda c: F.element_at(F.array(*[F.lit(v) for v in fitted.labels]), (F.col(c) + 1).cast("int"))
+             ) if fitted.labels else (lambda c: F.col(c).cast("string"))
+    (fitted.predictions.select(value("label").alias("actual"), value("prediction").alias("predicted")).limit(5)
+     .write.parquet(f"{path}/examples"))
+
+
 def _profit_model(spark: SparkSession, data_dir: str, model_type: str) -> automl.FittedModel:
     df = load(spark, data_dir, "store_orders")
     return automl.train(df, PROFIT_TARGET, key=["row_id"], model_type=model_type)
@@ -127,9 +138,12 @@ def train_survival_model(spark: SparkSession, data_dir: str, path: str) -> autom
 def auto_model_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatic survival classifier: split sizes, feature count and held-out quality.
 
-    The fitted model is saved under the work folder for streaming scoring.
+    The fitted model is saved under the work folder for streaming scoring, with its most
+    important features and some test values.
     """
-    fitted = train_survival_model(spark, data_dir, work_dir(spark, "survival-model"))
+    path = work_dir(spark, "survival-model")
+    fitted = train_survival_model(spark, data_dir, path)
+    save_findings(fitted, path)
     m = fitted.metrics
     return spark.createDataFrame(
         [(fitted.task, fitted.model_type, fitted.train_rows, fitted.test_rows,
@@ -141,7 +155,9 @@ def auto_model_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_model_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatic profit regressor (gradient boosting): split sizes, feature count and quality."""
     fitted = _profit_model(spark, data_dir, "gradient_boosting")
-    automl.save_model(fitted, work_dir(spark, "profit-model"))
+    path = work_dir(spark, "profit-model")
+    automl.save_model(fitted, path)
+    save_findings(fitted, path)
     m = fitted.metrics
     return spark.createDataFrame(
         [(fitted.task, fitted.model_type, fitted.train_rows, fitted.test_rows,
