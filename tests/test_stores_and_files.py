@@ -88,3 +88,17 @@ def test_classification_metrics_by_hand(spark):
 def test_regression_metrics_by_hand(spark):
     m = automl.regression_metrics(spark.createDataFrame([(1.0, 1.0), (2.0, 4.0), (6.0, 5.0)], "label double, prediction double"))
     assert abs(m["mae"] - 1) < 1e-12 and abs(m["rmse"] ** 2 - 5 / 3) < 1e-12 and abs(m["r2"] - (1 - 5 / 14)) < 1e-12
+
+
+def test_features_for_passenger_survival(spark, sf):
+    # names that hold id, name, ticket or cabin say nothing about a passenger in general
+    df = spark.read.parquet(f"{sf}/passengers.parquet")
+    assert sorted(automl.select_features(df, "Survived")) == ["Age", "Embarked", "Fare", "Parch", "Pclass", "Sex", "SibSp"]
+
+
+def test_one_hot_vectors_by_hand(spark):
+    df = spark.createDataFrame([(1.0, "x"), (3.0, "y"), (None, "x"), (8.0, None)], "n double, c string")
+    enc = automl.fit_encoding(df, ["n", "c"])
+    got = sorted(tuple(r) for r in df.select(*enc.expressions()).collect())
+    # the median 3 and the commonest level x stand for missing values
+    assert len(enc.names()) == 3 and got == [(1.0, 1.0, 0.0), (3.0, 0.0, 1.0), (3.0, 1.0, 0.0), (8.0, 1.0, 0.0)]
