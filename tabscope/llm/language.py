@@ -2,8 +2,8 @@
 
 Bayes' rule fuses four kinds of evidence: the text itself, the language its markup
 declares, the last label of its address, and what else the same host and site publish.
-The text's likelihood comes from byte trigrams, fitted on a bounded sample of rows with a
-declared language. The other tables are counted over all rows with the language that the
+The text's likelihood comes from byte trigrams, fitted on a bounded sample of the rows that
+declare each language. The other tables are counted over all rows with the language that the
 text alone suggests, by one grouped aggregation. Host counts are smoothed towards those
 of the site, and these towards all rows, so that small hosts lean on what is known above.
 """
@@ -22,8 +22,7 @@ from tabscope.llm.tokens import slices, text_bytes
 from tabscope.session import ship_package
 from tabscope.sources.tables import work_dir
 
-FIT_ROWS = 20_000
-MAX_LANGUAGES = 100
+FIT_ROWS = 5_000
 UNKNOWN = "und"
 _BUCKETS = 1 << 14
 _SMOOTHING = 5.0
@@ -67,23 +66,32 @@ def _scores(model: np.ndarray):
 
 
 def fit_texts(docs: DataFrame, text: Column, declared: Column, fit_rows: int = FIT_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages and the log likelihood of each trigram bucket, for each language and for no language."""
-    labelled = docs.select(text.alias("text"), declared.alias("declared")).where("declared is not null and text <> ''")
-    found = labelled.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(MAX_LANGUAGES).collect()
-    languages = sorted(r["declared"] for r in found)
-    share = max(1, sum(r["count"] for r in found) // fit_rows)
-    sample = labelled.where(F.col("declared").isin(languages) & (F.pmod(F.xxhash64("text"), F.lit(share)) == 0))
+    """Languages and the log likelihood of each trigram bucket, for each language and for no language.
+
+    A language with fewer than ``fit_rows`` rows is fitted on all of them. The text with the
+    smallest hash is always in the sample, so each language has one at least.
+    """
+    labelled = (docs.select(text.alias("text"), declared.alias("declared")).where("declared is not null and octet_length(text) > 2")
+                .withColumn("hash", F.xxhash64("text")))
+    found = labelled.groupBy("declared").agg(F.count("*").alias("n"), F.min("hash").alias("least")).orderBy("declared").collect()
+    languages = [r["declared"] for r in found]
+    if not languages:
+        return [], np.zeros((1, _BUCKETS))
+    place = F.array_position(F.lit(languages), F.col("declared")).cast("int") - 1
+    share = F.get(F.lit([max(1, r["n"] // fit_rows) for r in found]), place)
+    sample = labelled.where((F.pmod("hash", share) == 0) | (F.col("hash") == F.get(F.lit([r["least"] for r in found]), place)))
     seen = np.zeros((len(languages), _BUCKETS))
-    places = F.posexplode("seen").alias("bucket", "n")
-    counts = sample.mapInArrow(_counted, "language string, seen array<bigint>").select("language", places).groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    for r in counts.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("bucket", "n"))).getField("n").alias("seen")).collect():
-        seen[languages.index(r["language"])] = r["seen"]
+    counts = (sample.select("text", "declared").mapInArrow(_counted, "language string, seen array<bigint>")
+              .select("language", F.posexplode("seen").alias("bucket", "n")).where("n > 0").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
+              .select((F.array_position(F.lit(languages), F.col("language")) - 1).alias("place"), "bucket", "n").toArrow())
+    seen[counts["place"].to_numpy(), counts["bucket"].to_numpy()] = counts["n"].to_numpy()
     known = np.log((seen + 0.1) / (seen + 0.1).sum(axis=1, keepdims=True))
     return languages, np.vstack([known, np.full((1, _BUCKETS), -np.log(_BUCKETS))])
 
 
-def _best(scores: Column, languages: list[str]) -> Column:
-    return F.get(F.array(*map(F.lit, [*languages, UNKNOWN])), F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+def _best(scores: Column) -> Column:
+    """The place of the highest score."""
+    return F.array_position(scores, F.array_max(scores)).cast("int") - 1
 
 
 def _host(url: Column) -> Column:
@@ -102,11 +110,12 @@ def identify_languages(docs: DataFrame, text: Column | None = None, declared: Co
 
     ``declared`` is a language code such as ``en`` or ``en-GB``; ``url`` an address or a
     host. Either may be null for some or all rows and then says nothing. Known languages
-    are the 100 most often declared. ``language`` is ``und`` if the text is null, has no
+    are all that are declared with a text. ``language`` is ``und`` if the text is null, has no
     three bytes, or fits none of the languages better than random bytes.
 
     All rows and columns come back, repeated rows too; columns of the new names are
-    replaced. ``fit_rows`` is about how many declared rows the trigrams are fitted on.
+    replaced. ``fit_rows`` is about how many rows of each declared language the
+    trigrams are fitted on.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -126,45 +135,47 @@ def identify_languages(docs: DataFrame, text: Column | None = None, declared: Co
 
     # one narrow pass gives every table of counts
     slim = docs.select(F.struct(code.alias("declared"), host.alias("host")).alias("row"), text.alias("text"))
-    label = _best(F.col("scores"), languages)
     path = work_dir(spark, "language-counts")
     (slim.mapInArrow(_scores(model), "row struct<declared string, host string>, scores array<double>")
-     .select("row.*", label.alias("label")).where(F.col("label") != UNKNOWN).groupBy("declared", "host")
-     .agg(*(F.count(F.when(F.col("label") == x, 1)).alias(f"n{k}") for k, x in enumerate(languages)))
+     .select("row.*", _best(F.col("scores")).alias("label")).where(F.col("label") < len(languages)).groupBy("declared", "host", "label").agg(F.count("*").alias("n"))
      .withColumn("site", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)).withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1))
      .write.parquet(path))
     counts = spark.read.parquet(path)
-    n = range(len(languages))
-    sums = [F.sum(f"n{k}").alias(f"n{k}") for k in n]
-    whole = counts.agg(*sums).first()
-    base = np.array([x or 0 for x in whole], float) + 1
+    places = F.lit(list(range(len(languages))))
+    base = np.ones(len(languages))
+    for r in counts.groupBy("label").agg(F.sum("n").alias("n")).collect():
+        base[r["label"]] += r["n"]
     base /= base.sum()
 
     def table(level: str) -> DataFrame:
-        """For each value of a column, its counts by language as an array."""
+        """For each value of a column, its counts by language as an array, and their sum."""
         path = work_dir(spark, f"language-{level}")
-        counts.where(f"{level} <> ''").groupBy(level).agg(F.array(*(F.sum(f"n{k}").cast("double") for k in n)).alias(f"{level}_counts")).write.parquet(path)
+        (counts.where(f"{level} <> ''").groupBy(level, "label").agg(F.sum("n").cast("double").alias("n"))
+         .groupBy(level).agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("by_label"), F.sum("n").alias(f"{level}_total"))
+         .select(level, f"{level}_total", F.transform(places, lambda k: F.coalesce(F.col("by_label")[k], F.lit(0.0))).alias(f"{level}_counts"))
+         .write.parquet(path))
         return spark.read.parquet(path)
 
     joined = reduce(lambda df, level: df.join(table(level), level, "left"), ("declared", "suffix", "site", "host"), scored)
-    zero = F.array(*[F.lit(0.0)] * len(languages))
-    of = lambda level, k: F.get(F.coalesce(f"{level}_counts", zero), F.lit(k))
-    total = lambda level: F.aggregate(F.coalesce(f"{level}_counts", zero), F.lit(0.0), lambda a, x: a + x)
+    of = lambda level, k: F.coalesce(F.get(f"{level}_counts", k), F.lit(0.0))
+    total = lambda level: F.coalesce(f"{level}_total", F.lit(0.0))
 
-    def evidence(k: int) -> Column:
+    def evidence(k: Column) -> Column:
         """The log probability of language k before the text is read."""
-        above = (of("site", k) + _SMOOTHING * float(base[k])) / (total("site") + _SMOOTHING)
+        usual = F.get(F.lit(base.tolist()), k)
+        above = (of("site", k) + _SMOOTHING * usual) / (total("site") + _SMOOTHING)
         prior = F.log((of("host", k) + _SMOOTHING * above) / (total("host") + _SMOOTHING))
         # how much more often the declared language or suffix comes with this language than with all
         for level in ("declared", "suffix"):
-            prior += F.log((of(level, k) + _SMOOTHING * float(base[k])) / (total(level) + _SMOOTHING) / float(base[k]))
+            prior += F.log((of(level, k) + _SMOOTHING * usual) / (total(level) + _SMOOTHING) / usual)
         return prior
 
-    fused = F.array(*(F.get("scores", F.lit(k)) + evidence(k) for k in n), F.get("scores", F.lit(len(languages))) + float(np.log(0.01)))
+    unknown = F.get("scores", F.lit(len(languages))) + float(np.log(0.01))
+    fused = F.concat(F.transform(places, lambda k: F.get("scores", k) + evidence(k)), F.array(unknown))
     top = F.array_max("fused")
     silent = F.get("scores", F.lit(len(languages))) == 0
     return (joined.withColumn("fused", fused)
-            .select("own.*", F.when(silent, UNKNOWN).otherwise(_best(F.col("fused"), languages)).alias("language"),
+            .select("own.*", F.when(silent, UNKNOWN).otherwise(F.get(F.lit([*languages, UNKNOWN]), _best(F.col("fused")))).alias("language"),
                     F.when(silent, 0.0).otherwise(1 / F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - top))).alias("language_probability")))
 
 

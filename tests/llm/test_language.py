@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,19 @@ def test_origin_decides_short_texts_and_odd_rows_are_unknown(spark):
     assert {r.language for r in identify_languages(spark.createDataFrame([(1, "abc def", None, None, None)], SCHEMA)).collect()} == {"und"}
 
 
+def test_rare_languages_among_many_are_known_and_junk_is_not(spark):
+    rng = random.Random(5)
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randint(2, 6)))
+    # languages, words and junk are made up for this test
+    words = {f"q{chr(97 + i // 26)}{chr(97 + i % 26)}": [word(rng.sample("abcdefghijklmnopqrstuvwxyz", 9)) for _ in range(40)] for i in range(110)}
+    text = lambda code: " ".join(rng.choices(words[code], k=60))
+    rows = [(text("qaa"), "qaa", "qaa") for _ in range(1500)] + [(text(c), c, c) for c in words for _ in range(3)]
+    rows += [(text(c), None, c) for c in words] + [("".join(chr(rng.randint(33, 126)) for _ in range(400)), None, "und") for _ in range(40)]
+    rows += [("lorem ipsum dolor sit amet " * 9, "la", "la")] * 300
+    docs = spark.createDataFrame([(i, t, d, None, w) for i, (t, d, w) in enumerate(rows)], "doc_id long, text string, lang string, source string, want string")
+    assert identify_languages(docs, fit_rows=20).where("language <> want").select("want", "language").collect() == []
+
+
 def test_declared_language(spark):
     pages = [("<html lang=en-GB>",), ("<!doctype html><HTML class='x' lang='fr'>",), ("<p lang=de>",), (None,)]
     assert [r[0] for r in spark.createDataFrame(pages, "html string").select(declared_language(F.col("html"))).collect()] == ["en", "fr", None, None]
