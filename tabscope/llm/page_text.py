@@ -4,6 +4,9 @@ A page is cut into blocks of text. The first pass decides the clear ones: a bloc
 surrounding element or made of links is not main text; one that is long or rich in stop
 words is. Short blocks that say nothing either way are left open, and the second pass
 gives them the label of their nearest decided neighbours.
+
+A class or an id such as ``no-sidebar`` may name what an element lies beside, not what it
+is. So names only count for elements that don't hold the page's main part.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ STOP_WORDS = frozenset("""
     si sin su sus también una y ya
 """.split())
 
-_RAW = "script|style|noscript|template|textarea|select|svg|iframe|object|head|button"
+_RAW = "script|style|noscript|template|textarea|select|svg|iframe|object|title|button"
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<name>[a-z][a-z0-9]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*+)>|<[/!?a-z][^>]*(?:>|\Z)""", re.I | re.S)
@@ -40,6 +43,7 @@ _AROUND = frozenset("aside dialog footer form menu nav".split())
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|itemprop)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _NAMED = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|form|masthead|menu
     |nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])""", re.I | re.X)
+_MOST = 0.8
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -52,22 +56,56 @@ class Block(NamedTuple):
     article: int
 
 
-def _surrounds(name: str, rest: str, inside: bool) -> bool:
+class _Named:
+    """An element whose class or id sounds like surroundings; the first one stands for the page."""
+
+    def __init__(self, outer: _Named | None) -> None:
+        self.outer = outer
+        self.own = self.size = 0  # characters outside of links: not in a further named element, and all
+        self.article = self.any_article = self.any_main = False
+        self.around = False
+
+
+def _surrounds(name: str, rest: str, inside: bool) -> tuple[bool, bool]:
+    """Whether an element is no main text by its kind, and whether it is none by its class or id."""
     if name in _AROUND or name == "header" and not inside:
-        return True
+        return True, False
+    named = False
     for key, value in _ATTRIBUTE.findall(rest) if rest else ():
-        value = value.strip("\"'")
-        if key.lower() == "hidden" or key.lower() == "aria-hidden" and value.lower() == "true" or key.lower() in ("class", "id", "role") and _NAMED.search(value):
-            return True
-    return False
+        key, value = key.lower(), value.strip("\"'")
+        if key == "hidden" or key == "aria-hidden" and value.lower() == "true" or key == "role" and _NAMED.search(value):
+            return True, False
+        named = named or key in ("class", "id") and bool(_NAMED.search(value))
+    return False, named
+
+
+def _believe(named: list[_Named]) -> None:
+    """Decide which names hold: not those of elements with the page's main part."""
+    for x in reversed(named):
+        x.size += x.own
+        x.any_article |= x.article
+        if x.outer:
+            x.outer.size += x.size
+            x.outer.any_article |= x.any_article
+            x.outer.any_main |= x.any_main
+    page = named[0]
+    free, article = page.own, page.article
+    for x in named[1:]:
+        most = x.size > (0.5 if x.any_article else _MOST) * (x.size + free)
+        x.around = x.outer.around or not (x.any_main or most and not article)
+        if not x.around:
+            free += x.own
+            article |= x.article
 
 
 def blocks(page: str) -> list[Block]:
     """Cut a page into blocks of text, without scripts, styles and the like."""
     out: list[Block] = []
+    named = [_Named(None)]
+    within: list[_Named] = []  # for each block
     parts: list[str] = []
     linked = at = articles = 0
-    holders: list[tuple[str, bool, int]] = []  # name, whether it surrounds the main text, number of its article
+    holders: list[tuple[str, bool, int, _Named]] = []  # name, whether its kind surrounds the main text, number of its article, named element
     link = False
 
     def add(text: str) -> None:
@@ -81,8 +119,10 @@ def blocks(page: str) -> list[Block]:
         if parts:
             raw = "".join(parts)
             if text := " ".join(html.unescape(raw).split()):
-                _, around, article = holders[-1] if holders else ("", False, 0)
+                _, around, article, inner = holders[-1] if holders else ("", False, 0, named[0])
                 out.append(Block(text, linked / len(raw), around, article))
+                within.append(inner)
+                inner.own += 0 if around else len(raw) - linked
             parts.clear()
         linked = 0
 
@@ -101,15 +141,22 @@ def blocks(page: str) -> list[Block]:
                 if depth is not None:
                     del holders[depth:]
             elif name in _HOLDERS:
-                _, around, article = holders[-1] if holders else ("", False, 0)
-                around = around or _surrounds(name, tag["rest"], article > 0)
+                _, around, article, inner = holders[-1] if holders else ("", False, 0, named[0])
+                if not around:
+                    around, sounds = _surrounds(name, tag["rest"], article > 0)
+                    if sounds:
+                        inner = _Named(inner)
+                        named.append(inner)
                 if name in ("article", "main") and not article and not around:
                     articles += 1
                     article = articles
-                holders.append((name, around, article))
+                    inner.article = True
+                    inner.any_main |= name == "main"
+                holders.append((name, around, article, inner))
     add(page[at:])
     end()
-    return out
+    _believe(named)
+    return [b._replace(around=b.around or x.around) for b, x in zip(out, within, strict=True)]
 
 
 def main_blocks(found: list[Block], min_chars: int = 80, min_stop_words: float = 0.15, max_links: float = 0.5) -> list[str]:

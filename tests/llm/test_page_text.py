@@ -25,6 +25,15 @@ def test_odd_pages(page, text):
     assert main_blocks(blocks(page)) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<div class='content no-sidebar'><article><p>{LONG}</article><div id='comments'><article><p>{LONG * 9}</article></div></div>", [LONG]),
+    (f"<div class='has-sidebar'><p>{LONG}</div><div>Imprint</div>", [LONG]), (f"<div id='share'><main><p>{LONG}</main></div><div><p>{LONG * 9}</div>", [LONG]),
+    (f"<article><p>{LONG}</article><div class='related'><article><p>{LONG * 9}</article></div>", [LONG]),
+    (f"<html><head><title>T</title><script>'<p>'</script><body><p>{LONG}", [LONG]), (f"<head><meta charset=utf-8><title>T</title><p>{LONG}", [LONG])])
+def test_names_and_open_heads_do_not_hide_the_main_text(page, text):
+    assert main_blocks(blocks(page))[:1] == text
+
+
 def test_long_pages_take_time_in_proportion():
     assert len(main_blocks(blocks("<article>" + "<div class='a b'>" * 3000 + f"<p>{LONG}" * 20000))) == 20000
     assert main_blocks(blocks("<article>" + "<a '" * 100_000)) is not None
