@@ -2,11 +2,9 @@
 isolation forest, a two-component projection and per-row explanations.
 
 * Robust z-scores are pure expressions after three exact-median passes.
-* Local outlier factor needs exact k nearest neighbours. Points are cut into
-  blocks; each (query block, candidate block) pair is one pandas task that
-  keeps only its k best candidates per query point, so memory per task is
-  bounded by the block size. The partial lists are merged per point, then
-  k-distances, reachability, lrd and LOF are three joins and aggregations.
+* Local outlier factor takes the k nearest neighbours from an index that cuts
+  space into cells, then k-distances, reachability, lrd and LOF are joins and
+  aggregations over n * k links.
 * The isolation forest samples each tree's rows with a per-(row, tree) hash
   (no data replication beyond the sampled rows), grows the 100 small trees in
   one ``applyInPandas`` call per tree, broadcasts them, and scores every row
@@ -19,18 +17,18 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabscope.functions.columns import as_double, col, numeric_columns
 from tabscope.functions.quantiles import column_quantiles, quantile_table
 from tabscope.functions.ranking import top_k_per_group
+from tabscope.operators.neighbours import nearest
 from tabscope.sources.tables import checkpoint_root
 from tabscope.session import ship_package
 
 ROW_ID = "__rid"
-MAX_PAIR_PARTITIONS = 100_000
 
 
 def default_features(df: DataFrame, exclude: list[str] | None = None) -> list[str]:
@@ -133,6 +131,12 @@ def scan_summary(scored: DataFrame, features: list[str]) -> ScanSummary:
     return ScanSummary(r["n"], r["f"], pct, features)
 
 
+def write_summary(spark: SparkSession, summary: ScanSummary, path: str) -> None:
+    """Store the totals of a detector run and the features it used as a table of one row."""
+    row = [(summary.rows, summary.flagged, summary.flagged_pct, summary.features)]
+    spark.createDataFrame(row, "rows bigint, flagged bigint, flagged_pct double, features array<string>").write.parquet(path)
+
+
 # --------------------------------------------------------------------------- LOF
 
 def with_row_ids(df: DataFrame) -> DataFrame:
@@ -141,191 +145,39 @@ def with_row_ids(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint()
 
 
-BROADCAST_POINT_BYTES = 256 << 20
-
-
-def _nearest(qx: np.ndarray, qids: np.ndarray, cx: np.ndarray, cid: np.ndarray, ctie: np.ndarray,
-             k: int, chunk: int):
-    """Exact k nearest candidates of each query row, ties by (tie value, id).
-
-    Candidates and queries are ordered along the leading principal axis of the
-    candidates; a distance along one unit axis never exceeds the full distance,
-    so a query only scans a window of candidates around its position, widened
-    until every candidate outside the window is provably farther than the
-    query's k-th neighbour. Inside a window, single-precision squared
-    distances shortlist candidates (with a tolerance far above their rounding)
-    and exact double-precision distances rank them. Yields (query index, ids,
-    distances, ties) per query row.
-    """
-    n = len(cid)
-    kk = min(k, n)
-    if kk == 0 or len(qx) == 0:
-        return
-    centred = cx - cx.mean(axis=0)
-    if n > 1 and np.any(centred):
-        _vals, vecs = np.linalg.eigh(centred.T @ centred)
-        axis = vecs[:, -1]
-    else:
-        axis = np.eye(cx.shape[1])[0]
-    cu = cx @ axis
-    corder = np.argsort(cu, kind="stable")
-    cu, cx, cid, ctie = cu[corder], cx[corder], cid[corder], ctie[corder]
-    cx32 = cx.astype(np.float32)
-    cn = (cx32 * cx32).sum(axis=1)
-    qu = qx @ axis
-    qorder = np.argsort(qu, kind="stable")
-    slack = 1e-9 * (np.abs(cu).max() + 1.0)
-    for start in range(0, len(qx), chunk):
-        rows = qorder[start:start + chunk]
-        part, qid, pu = qx[rows], qids[rows], qu[rows]
-        width = max(4 * kk, 256, n // 16)
-        while True:
-            lo = max(0, int(np.searchsorted(cu, pu.min(), "left")) - width)
-            hi = min(n, int(np.searchsorted(cu, pu.max(), "right")) + width)
-            found = _rank_window(part, qid, cx[lo:hi], cx32[lo:hi], cn[lo:hi], cid[lo:hi], ctie[lo:hi], kk)
-            if lo == 0 and hi == n:
-                break
-            left = pu - cu[lo - 1] if lo > 0 else np.full(len(pu), np.inf)
-            right = cu[hi] - pu if hi < n else np.full(len(pu), np.inf)
-            kth = np.array([d[-1] if len(d) == kk else np.inf for _i, d, _t in found])
-            if np.all(np.minimum(left, right) > kth + slack):
-                break
-            width *= 4
-        for j, (ids, d, t) in enumerate(found):
-            yield int(rows[j]), ids, d, t
-
-
-def _rank_window(part, qid, cx, cx32, cn, cid, ctie, kk):
-    """Exact top-kk of each query among one window of candidates."""
-    m = len(cid)
-    k_here = min(kk, m)
-    p32 = part.astype(np.float32)
-    qn = (p32 * p32).sum(axis=1)
-    d2 = qn[:, None] + cn[None, :] - np.float32(2.0) * (p32 @ cx32.T)
-    d2[qid[:, None] == cid[None, :]] = np.inf
-    kth = np.partition(d2, k_here - 1, axis=1)[:, k_here - 1:k_here]
-    short = d2 <= kth + 1e-5 * (qn[:, None] + (cn.max() if m else 0.0) + 1.0)
-    out = []
-    for i in range(len(part)):
-        idx = np.flatnonzero(short[i])
-        idx = idx[cid[idx] != qid[i]]
-        d = np.sqrt(((cx[idx] - part[i]) ** 2).sum(axis=1))
-        order = np.lexsort((cid[idx], ctie[idx], d))[:kk]
-        out.append((cid[idx][order], d[order], ctie[idx][order]))
-    return out
-
-
-def knn(points: DataFrame, features: list[str], k: int, tie: str, block_rows: int = 4096,
-        broadcast_bytes: int = BROADCAST_POINT_BYTES) -> DataFrame:
-    """Exact k nearest other points of every point (Euclidean).
-
-    ``points`` holds ``__rid``, the tie-break column ``tie`` and the features.
-    Returns (``__rid``, ``nid``, ``d``) with exactly min(k, n - 1) rows per point;
-    ties in distance prefer the smaller ``tie`` value, then the smaller row id.
-
-    When all points fit in ``broadcast_bytes`` they are broadcast once and each
-    partition of query points is compared with all of them. Otherwise points
-    are cut into blocks and every (query block, candidate block) pair is one
-    task, whose partial lists are merged per point.
-    """
-    spark = points.sparkSession
-    ship_package(spark)
-    n = points.count()
-    if n * (len(features) + 2) * 8 <= broadcast_bytes:
-        return _knn_broadcast(points, features, k, tie)
-    blocks = max(1, math.ceil(n / block_rows))
-    body = points.select(ROW_ID, col(tie).cast("double").alias("__tie"), *[col(f) for f in features])
-    blocked = body.withColumn("__b", F.pmod(F.xxhash64(ROW_ID), F.lit(blocks)).cast("long"))
-    as_query = blocked.withColumn("__pair", F.explode(F.sequence(F.col("__b") * blocks,
-                                                                 F.col("__b") * blocks + blocks - 1)))
-    # the candidate side gets its own column names: both sides come from one
-    # DataFrame, and shared attributes would let the optimizer prune this side
-    as_cand = blocked.withColumn("__pair", F.explode(F.sequence(F.col("__b"), F.lit(blocks * blocks - 1).cast("long"),
-                                                                F.lit(blocks).cast("long"))))
-    as_cand = as_cand.select(*[F.col(c).alias("c" + c) for c in as_cand.columns])
-    feats = list(features)
-    out_schema = T.StructType([T.StructField(ROW_ID, T.LongType()), T.StructField("nids", T.ArrayType(T.LongType())),
-                               T.StructField("ds", T.ArrayType(T.DoubleType())),
-                               T.StructField("ties", T.ArrayType(T.DoubleType()))])
-
-    def block_pair(q, c):
-        import pandas as pd
-        if len(q) == 0 or len(c) == 0:
-            return pd.DataFrame({ROW_ID: [], "nids": [], "ds": [], "ties": []})
-        c = c.rename(columns=lambda name: name[1:])
-        cx = c[feats].to_numpy(dtype=float)
-        cid = c[ROW_ID].to_numpy()
-        ctie = c["__tie"].to_numpy(dtype=float)
-        qall = q[feats].to_numpy(dtype=float)
-        qids = q[ROW_ID].to_numpy()
-        out_ids, out_d, out_t = [None] * len(qids), [None] * len(qids), [None] * len(qids)
-        for i, ids, d, t in _nearest(qall, qids, cx, cid, ctie, k, 256):
-            out_ids[i], out_d[i], out_t[i] = ids.tolist(), d.tolist(), t.tolist()
-        return pd.DataFrame({ROW_ID: qids, "nids": out_ids, "ds": out_d, "ties": out_t})
-
-    # one partition per block pair (explicit counts are not merged by adaptive
-    # execution), so the CPU-bound pairs run in parallel
-    parts = min(blocks * blocks, MAX_PAIR_PARTITIONS)
-    as_query = as_query.repartition(parts, "__pair")
-    as_cand = as_cand.repartition(parts, "c__pair")
-    partial = (as_query.groupBy("__pair").cogroup(as_cand.groupBy("c__pair"))
-               .applyInPandas(lambda a, b: block_pair(a, b), out_schema))
-    # each point has one partial list per candidate block; merge the lists, not exploded rows
-    lists = partial.select(ROW_ID, F.transform(F.arrays_zip("ds", "ties", "nids"), lambda c: F.struct(
-        c["ds"].alias("d"), c["ties"].alias("t"), c["nids"].alias("nid"))).alias("c"))
-    merged = (lists.groupBy(ROW_ID)
-              .agg(F.slice(F.array_sort(F.flatten(F.collect_list("c"))), 1, k).alias("nn")))
-    return merged.select(ROW_ID, F.explode("nn").alias("x")).select(
-        ROW_ID, F.col("x.nid").alias("nid"), F.col("x.d").alias("d"))
-
-
-def _knn_broadcast(points: DataFrame, features: list[str], k: int, tie: str) -> DataFrame:
-    spark = points.sparkSession
-    cand = points.select(ROW_ID, col(tie).cast("double").alias("__tie"), *[col(f) for f in features]).toPandas()
-    bc = spark.sparkContext.broadcast((cand[ROW_ID].to_numpy(), cand["__tie"].to_numpy(dtype=float),
-                                       cand[features].to_numpy(dtype=float)))
-    feats = list(features)
-
-    def run(batches):
-        import pandas as pd
-        cid, ctie, cx = bc.value
-        for pdf in batches:
-            qids = pdf[ROW_ID].to_numpy()
-            rid, nid, dist = [], [], []
-            for i, ids, d, _t in _nearest(pdf[feats].to_numpy(dtype=float), qids, cx, cid, ctie, k, 256):
-                rid.append(np.full(len(ids), qids[i]))
-                nid.append(ids)
-                dist.append(d)
-            if rid:
-                yield pd.DataFrame({ROW_ID: np.concatenate(rid), "nid": np.concatenate(nid),
-                                    "d": np.concatenate(dist)})
-
-    queries = points.select(ROW_ID, *[col(f) for f in features])
-    cores = spark.sparkContext.defaultParallelism
-    if queries.rdd.getNumPartitions() < cores:
-        # the work is quadratic, so spread few large input partitions over all cores
-        queries = queries.repartition(cores)
-    return queries.mapInPandas(run, f"{ROW_ID} long, nid long, d double")
-
-
 def local_outlier_factor(points: DataFrame, features: list[str], tie: str, k: int = 20,
-                         contamination: float = 0.05) -> DataFrame:
+                         contamination: float = 0.05, slack: float = 0.0) -> DataFrame:
     """LOF of every point on standardized features; flagged when lof > (1 - contamination) quantile.
 
-    ``points`` must carry a unique ``__rid`` (see :func:`with_row_ids`).
+    ``points`` must carry a unique ``__rid`` (see :func:`with_row_ids`). With ``slack``
+    above 0 the search skips cells that could improve the k-th distance only a little,
+    which saves work and changes few values (see :func:`neighbours.nearest`).
     Returns ``__rid``, ``lof`` and ``is_anomaly``.
+
+    Of many points in one place, the first k are the neighbours of all others there. So
+    only the first k + 1 are searched, and the rest share the value of the last.
     """
-    nn = knn(points, features, k, tie).persist()
-    kdist = nn.groupBy(ROW_ID).agg(F.max("d").alias("kdist"))
-    reach = (nn.join(kdist.select(F.col(ROW_ID).alias("nid"), "kdist"), "nid")
-             .withColumn("reach", F.greatest("kdist", "d")))
-    lrd = reach.groupBy(ROW_ID).agg((1.0 / (F.avg("reach") + F.lit(1e-10))).alias("lrd")).persist()
-    lof = (nn.join(lrd.select(F.col(ROW_ID).alias("nid"), F.col("lrd").alias("nlrd")), "nid")
-           .groupBy(ROW_ID).agg(F.avg("nlrd").alias("mean_nlrd"))
-           .join(lrd, ROW_ID)
-           .select(ROW_ID, (F.col("mean_nlrd") / F.col("lrd")).alias("lof"))).persist()
-    thr = quantile_table(lof.select("lof"), [], "lof", [1.0 - contamination]).first()["quantiles"][0]
-    return lof.withColumn("is_anomaly", F.col("lof") > F.lit(thr))
+    keep = k + 1
+    place = [col(f) for f in features]
+    thinned = top_k_per_group(points.select(ROW_ID, col(tie).cast("double").alias("__tie"), *place), features,
+                              [F.col("__tie").asc(), F.col(ROW_ID).asc()], keep, "__copy", salt_on=F.col(ROW_ID)).checkpoint()
+    near = nearest(thinned, features, k, ROW_ID, "__tie", slack).select(F.col("rid").alias(ROW_ID), "near")
+    links = near.select(ROW_ID, F.element_at("near", -1)["d"].alias("kdist"), F.explode("near").alias("to"))
+    links = links.select(ROW_ID, "kdist", F.col("to.nid").alias("nid"), F.col("to.d").alias("d"))
+    far = near.select(F.col(ROW_ID).alias("nid"), F.element_at("near", -1)["d"].alias("kdist"))
+    lrd = (links.drop("kdist").join(far, "nid").groupBy(ROW_ID)
+           .agg((1.0 / (F.avg(F.greatest("kdist", "d")) + F.lit(1e-10))).alias("lrd"))).checkpoint()
+    lof = (links.join(lrd.select(F.col(ROW_ID).alias("nid"), F.col("lrd").alias("nlrd")), "nid")
+           .groupBy(ROW_ID).agg(F.avg("nlrd").alias("mean_nlrd")).join(lrd, ROW_ID)
+           .select(ROW_ID, (F.col("mean_nlrd") / F.col("lrd")).alias("lof")))
+    crowded = thinned.where(F.col("__copy") == keep)
+    if not crowded.isEmpty():
+        shared = crowded.join(lof, ROW_ID).select(*place, F.col("lof").alias("shared"))
+        lof = (points.select(ROW_ID, *place).join(lof, ROW_ID, "left").join(shared, features, "left")
+               .select(ROW_ID, F.coalesce("lof", "shared").alias("lof")))
+    lof = lof.checkpoint()
+    thr = quantile_table(lof.select("lof"), [], "lof", [1.0 - contamination]).first()
+    return lof.withColumn("is_anomaly", F.col("lof") > F.lit(thr["quantiles"][0] if thr else None))
 
 
 # ------------------------------------------------------------- isolation forest
@@ -449,7 +301,7 @@ def isolation_forest(points: DataFrame, features: list[str], trees: int = 100, s
     if rows.rdd.getNumPartitions() < cores:
         # scoring costs the same for every row: spread few large partitions over all cores
         rows = rows.repartition(cores)
-    scored = rows.mapInPandas(score, out_schema).persist()
+    scored = rows.mapInPandas(score, out_schema).checkpoint()
     thr = quantile_table(scored.select("score"), [], "score", [1.0 - contamination]).first()["quantiles"][0]
     return scored.withColumn("is_anomaly", F.col("score") > F.lit(thr))
 
@@ -525,7 +377,8 @@ def detect_anomalies(df: DataFrame, key: str, method: str = "isolation_forest",
     """
     feats, names = anomaly_features(df, key, features)
     if method == "robust_z":
-        scored = robust_zscore(feats.persist(), names, contamination).select(key, "score", "is_anomaly")
+        checkpoint_root(df.sparkSession)
+        scored = robust_zscore(feats.checkpoint(), names, contamination).select(key, "score", "is_anomaly")
     else:
         points = with_row_ids(standardize(feats, names))
         if method == "lof":
@@ -536,7 +389,7 @@ def detect_anomalies(df: DataFrame, key: str, method: str = "isolation_forest",
             scored = isolation_forest(points, names, contamination=contamination).select(key, "score", "is_anomaly")
         else:
             raise ValueError(f"unknown method {method!r}")
-    scored = scored.persist()
+    scored = scored.checkpoint()
     flagged_keys = scored.where("is_anomaly").select(key).distinct()
     first = (df.join(flagged_keys, key, "left_semi").orderBy(col(key).asc_nulls_last()).limit(sample_rows))
     return Detection(scored, scan_summary(scored, names), first)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabscope.operators import anomaly, stats
+from tabscope.operators.neighbours import nearest
 from tabscope.plans import detection, modelling, testing
 
 
@@ -165,17 +166,49 @@ def test_lof_matches_brute_force_with_duplicates(spark):
     assert bool(got.loc[got.f0 == 8, "is_anomaly"].iloc[0])
 
 
-def test_knn_blocked_and_broadcast_agree(spark):
+def _lof_of(spark, x: np.ndarray, k: int, **options) -> pd.DataFrame:
+    names = [f"f{i}" for i in range(x.shape[1])]
+    points = anomaly.with_row_ids(spark.createDataFrame(pd.DataFrame(x, columns=names).assign(id=range(len(x)))))
+    found = anomaly.local_outlier_factor(points, names, tie="id", k=k, **options)
+    return points.select(anomaly.ROW_ID, "id").join(found, anomaly.ROW_ID).toPandas().set_index("id").sort_index()
+
+
+def test_lof_of_crowded_places(spark):
+    """More copies than neighbours in one place, far points and a constant feature."""
+    rng = np.random.default_rng(3)
+    x = np.round(rng.normal(size=(700, 3)), 1)
+    x[:90] = x[0]
+    x[100:103] = [[90, 0, 0], [-40, 3, 3], [0, 70, -70]]
+    x[:, 2] = 0
+    got = _lof_of(spark, x, 7)
+    assert got.lof.to_numpy() == pytest.approx(_lof_brute(x, np.arange(700.0), 7), rel=1e-6)
+
+
+def test_nearest_searches_many_cells(spark):
     rng = np.random.default_rng(5)
-    pdf = pd.DataFrame(rng.normal(size=(300, 2)), columns=["a", "b"]).assign(id=range(300))
-    points = anomaly.with_row_ids(spark.createDataFrame(pdf))
-    one = {r[0]: r[1] for r in anomaly.knn(points, ["a", "b"], 4, "id", block_rows=10_000)
-           .groupBy(anomaly.ROW_ID).agg(F.sum("d")).collect()}
-    many = {r[0]: r[1] for r in anomaly.knn(points, ["a", "b"], 4, "id", block_rows=40, broadcast_bytes=0)
-            .groupBy(anomaly.ROW_ID).agg(F.sum("d")).collect()}
-    assert one.keys() == many.keys()
-    for key in one:
-        assert one[key] == pytest.approx(many[key])
+    x = np.concatenate([rng.normal(size=(5000, 2)), rng.normal(size=(1000, 2)) * 30])
+    points = anomaly.with_row_ids(spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"]).assign(id=range(len(x)))))
+    at = {r[0]: r.id for r in points.select(anomaly.ROW_ID, "id").collect()}
+    got = {at[r.rid]: r.near for r in nearest(points, ["a", "b"], 5, anomaly.ROW_ID, "id", cell_rows=500).collect()}
+    assert len(got) == len(x)
+    for i in range(0, len(x), 7):
+        d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        d[i] = np.inf
+        assert [n.d for n in got[i]] == pytest.approx(np.sort(d)[:5])
+        assert [at[n.nid] for n in got[i]] == np.argsort(d)[:5].tolist()
+
+
+def test_lof_with_slack_keeps_its_error_bound(spark):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(size=(6000, 4)), rng.normal(size=(200, 4)) * 6])
+    exact, near = _lof_of(spark, x, 20), _lof_of(spark, x, 20, slack=0.5)
+    assert (abs(near.lof / exact.lof - 1) <= 0.05).mean() >= 0.95
+    assert near.is_anomaly[exact.is_anomaly].mean() >= 0.9
+
+
+def test_lof_of_few_points(spark):
+    got = _lof_of(spark, np.array([[0.0], [1.0], [2.0]]), 20)
+    assert len(got) == 3 and got.lof.notna().all()
 
 
 def test_isolation_forest_finds_planted_points(spark):
