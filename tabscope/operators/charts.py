@@ -9,14 +9,20 @@ whiskers. Nothing is sampled or capped.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscope.functions.columns import as_double, col, numeric_columns
 from tabscope.functions.quantiles import column_quantiles, quantile_table
 from tabscope.functions.ranking import top_k_per_group
 from tabscope.operators.profile import correlation_pairs
+from tabscope.session import ship_package
+
+_KERNEL_ROWS = 4096
 
 
 def _interval(n, mean, sd):
@@ -64,13 +70,20 @@ def count_data(df: DataFrame, x: str, hue: str | None = None) -> DataFrame:
     return kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def line_data(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Mean y per distinct non-null x with a 95% interval, ordered by x."""
+def _by_hue(df: DataFrame, hue: str | None) -> tuple[DataFrame, list[Column]]:
+    """Rows that have a hue, if one is asked for, and the column to group by."""
+    return (df.where(col(hue).isNotNull()), [col(hue).alias("hue")]) if hue else (df, [])
+
+
+def line_data(df: DataFrame, x: str, y: str, hue: str | None = None) -> DataFrame:
+    """Mean y per distinct non-null x (and hue) with a 95% interval, ordered by x."""
     yv = as_double(y)
-    out = (df.where(col(x).isNotNull()).groupBy(col(x).alias("x"))
+    kept, by = _by_hue(df.where(col(x).isNotNull()), hue)
+    out = (kept.groupBy(col(x).alias("x"), *by)
            .agg(F.count(yv).alias("n"), F.avg(yv).alias("mean"), F.stddev_samp(yv).alias("__sd")))
     lo, hi = _interval(F.col("n"), F.col("mean"), F.col("__sd"))
-    return out.select("x", "n", "mean", lo.alias("ci_low"), hi.alias("ci_high")).orderBy("x")
+    names = ["x", "hue"] if hue else ["x"]
+    return out.select(*names, "n", "mean", lo.alias("ci_low"), hi.alias("ci_high")).orderBy(*names)
 
 
 def scatter_data(df: DataFrame, x: str, y: str, hue: str | None = None,
@@ -144,50 +157,76 @@ def histogram_data(df: DataFrame, x: str, hue: str | None = None,
                       F.coalesce(counts["count"], F.lit(0)).cast("bigint").alias("count"))
 
 
-def density_data(df: DataFrame, x: str, points: int = 200) -> DataFrame:
-    """Gaussian kernel density on ``points`` evenly spaced grid points from min to max.
+def _kernel_sums(lo: float, hi: float, points: int):
+    """For each hue of a batch, the sum of its values' kernels at every grid point."""
+    grid = np.linspace(lo, hi, points)
 
-    Bandwidth is ``sd * n^(-1/5)``. All grid sums are one wide aggregate, so
-    the data is read once and nothing is exploded.
-    """
-    xv = as_double(x)
-    st = df.agg(F.count(xv).alias("n"), F.min(xv).alias("lo"), F.max(xv).alias("hi"),
-                F.stddev_samp(xv).alias("sd")).first()
-    spark = df.sparkSession
-    schema = "point int, x double, density double"
-    n, lo, hi, sd = st["n"], st["lo"], st["hi"], st["sd"]
-    if not n or sd is None or sd == 0 or sd != sd:
-        return spark.createDataFrame([], schema)
-    h = sd * n ** (-0.2)
-    grid = [lo + i * (hi - lo) / (points - 1) for i in range(points)]
-    aggs = [F.sum(F.exp(-F.pow((F.lit(g) - xv) / F.lit(h), 2) / 2.0)).alias(f"d{i}")
-            for i, g in enumerate(grid)]
-    row = df.agg(*aggs).first()
-    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    return spark.createDataFrame([(i + 1, g, row[f"d{i}"] * norm) for i, g in enumerate(grid)], schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), _KERNEL_ROWS):
+                part = batch.slice(i, _KERNEL_ROWS)
+                coded = part["hue"].dictionary_encode(null_encoding="encode")
+                code = np.asarray(coded.indices)
+                order = np.argsort(code, kind="stable")
+                value, width, times = (np.asarray(part[c], float)[order, None] for c in ("value", "width", "times"))
+                first = np.flatnonzero(np.append(True, np.diff(code[order]) > 0))
+                sums = np.add.reduceat(times * np.exp(-((grid - value) / width) ** 2 / 2), first, axis=0)
+                yield pa.RecordBatch.from_arrays(
+                    [coded.dictionary.take(pa.array(np.repeat(code[order][first], points))),
+                     pa.array(np.tile(np.arange(1, points + 1, dtype=np.int32), len(first))), pa.array(sums.ravel())],
+                    names=["hue", "point", "total"])
+
+    return run
 
 
-def box_data(df: DataFrame, x: str, y: str, largest: int | None = None) -> DataFrame:
-    """Per group: n, exact quartiles, whiskers at the furthest values within 1.5 IQR,
+def density_data(df: DataFrame, x: str, points: int = 200, hue: str | None = None) -> DataFrame:
+    """Gaussian kernel density on ``points`` evenly spaced grid points from min to max.
+
+    Bandwidth is ``sd * n^(-1/5)``. With ``hue``, each hue has its own bandwidth and
+    density over the grid of the whole table; the density is null where the bandwidth is
+    0 or undefined. Equal values are counted first, then one pass adds up all kernels.
+    """
+    ship_package(df.sparkSession)
+    value = as_double(x)
+    edge = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
+    kept, _ = _by_hue(df, hue)
+    kept = kept.select((col(hue).cast("string") if hue else F.lit("")).alias("hue"), value.alias("value")).where("value is not null")
+    spread = kept.groupBy("hue").agg(F.count("*").alias("n"), F.stddev_samp("value").alias("sd"))
+    spread = spread.select("hue", "n", (F.col("sd") * F.pow("n", F.lit(-0.2))).alias("width"))
+    times = kept.groupBy("hue", "value").agg(F.count("*").alias("times"))
+    sums = (times.join(spread.where("width > 0"), "hue").select("hue", "value", "width", "times")
+            .mapInArrow(_kernel_sums(edge["lo"] or 0.0, edge["hi"] or 0.0, points), "hue string, point int, total double")
+            .groupBy("hue", "point").agg(F.sum("total").alias("total")))
+    step = ((edge["hi"] or 0.0) - (edge["lo"] or 0.0)) / max(1, points - 1)
+    grid = spread.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
+    density = F.col("total") / (F.col("n") * F.col("width") * math.sqrt(2 * math.pi))
+    out = (grid.join(sums, ["hue", "point"], "left")
+           .select("hue", "point", (F.lit(edge["lo"]) + (F.col("point") - 1) * F.lit(step)).alias("x"), density.alias("density")))
+    return out if hue else out.drop("hue").where("density is not null")
+
+
+def box_data(df: DataFrame, x: str, y: str, largest: int | None = None, hue: str | None = None) -> DataFrame:
+    """Per group (and hue): n, exact quartiles, whiskers at the furthest values within 1.5 IQR,
     and the number of values beyond them.
 
     ``largest``, an upper bound on the values of one group, keeps the result lazy
     when the caller knows it.
     """
-    kept = df.where(col(x).isNotNull()).select(col(x).alias("x"), as_double(y).alias("__y"))
-    kept = kept.where(F.col("__y").isNotNull())
-    qt = quantile_table(kept, ["x"], "__y", [0.25, 0.5, 0.75], largest=largest)
-    qt = (qt.select("x", "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
+    kept, by = _by_hue(df.where(col(x).isNotNull()), hue)
+    keys = ["x", "hue"] if hue else ["x"]
+    kept = kept.select(col(x).alias("x"), *by, as_double(y).alias("__y")).where(F.col("__y").isNotNull())
+    qt = quantile_table(kept, keys, "__y", [0.25, 0.5, 0.75], largest=largest)
+    qt = (qt.select(*keys, "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"),
                     F.col("quantiles")[2].alias("q3"))
           .withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
           .withColumn("__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
-    joined = kept.join(qt.select("x", "__lo", "__hi"), "x")
-    whiskers = joined.groupBy("x").agg(
+    joined = kept.join(qt.select(*keys, "__lo", "__hi"), keys)
+    whiskers = joined.groupBy(*keys).agg(
         F.min(F.when(F.col("__y") >= F.col("__lo"), F.col("__y"))).alias("whisker_low"),
         F.max(F.when(F.col("__y") <= F.col("__hi"), F.col("__y"))).alias("whisker_high"),
         F.count_if((F.col("__y") < F.col("__lo")) | (F.col("__y") > F.col("__hi"))).alias("outliers"))
-    return (qt.join(whiskers, "x")
-            .select("x", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"))
+    return (qt.join(whiskers, keys)
+            .select(*keys, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"))
 
 
 def correlation_matrix(df: DataFrame, names: list[str] | None = None,

@@ -181,6 +181,43 @@ def grade_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
                          matched.alias("matched"))
 
 
+NUMBER_TRUTH = r"^[-+]?\d+(\.\d+)?\z"
+NUMBER_IN_TEXT = r"([-+]?\d*\.\d+|\d+)"
+LEAST_TOLERANCE = 0.05
+
+
+def grade_typed_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """Pass/fail of each response by a rule that fits the type of the truth.
+
+    The response is lower-cased with ',' and '$' removed. An accepted string in it always
+    passes. Otherwise a truth that is a number passes when the response has a number within
+    ``tolerance_pct`` hundredths of a percent (1 by default), or 0.05 if that is more; a JSON
+    object when the response has the text of each of its values; any other truth when the
+    response has it in lower case. A missing response, truth or question fails. ``rule``
+    names the rule that passed.
+    """
+    truth = F.col("ground_truth")
+    number = F.regexp_replace(truth, r"[,$]", "")
+    is_object = F.startswith(F.ltrim(truth), F.lit("{")) & F.try_parse_json(truth).isNotNull()
+    typed = questions.select(
+        F.col("id").alias("__qid"), "acceptable_strings", truth.alias("__truth"),
+        F.when(number.rlike(NUMBER_TRUTH), number.cast("double")).alias("__number"),
+        F.when(is_object, F.map_values(F.from_json(truth, "map<string,string>"))).alias("__values"),
+        F.coalesce(F.col("tolerance_pct"), F.lit(1.0)).alias("__tolerance"))
+    joined = answers.join(typed, F.col("question_id") == F.col("__qid"), "left")
+    response = _normalize(F.col("response"))
+    accepted = F.exists("acceptable_strings", lambda s: F.contains(response, _normalize(s)))
+    allowed = F.greatest(0.0001 * F.col("__number") * F.col("__tolerance"), F.lit(LEAST_TOLERANCE))
+    close = F.exists(F.regexp_extract_all(response, F.lit(NUMBER_IN_TEXT), F.lit(1)),
+                     lambda found: F.abs(found.cast("double") - F.col("__number")) <= allowed)
+    complete = F.forall("__values", lambda value: F.contains(response, F.coalesce(value, F.lit("null"))))
+    rule = (F.when(accepted, "acceptable")
+            .when(F.col("__number").isNotNull(), F.when(close, "number"))
+            .when(F.col("__values").isNotNull(), F.when(complete, "object"))
+            .when(F.contains(response, F.lower("__truth")), "text"))
+    return joined.select("answer_id", "question_id", rule.isNotNull().alias("passed"), rule.alias("rule"))
+
+
 def run_scorecard(runs: DataFrame, by: str, success: str, latency: str, passed: str | None = None,
                   iterations: str | None = None, started: str | None = None) -> DataFrame:
     """Per group and overall: counts, success %, accuracy %, throughput and latency statistics."""

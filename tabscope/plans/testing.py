@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscope.operators import charts, stats
@@ -96,6 +96,22 @@ def pie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.pie_data(load(spark, data_dir, "store_orders"), "sub_category")
 
 
+def _figures(data: DataFrame, chart: str, x: Column) -> DataFrame:
+    """One row for each figure of a chart by hue."""
+    names = [c for c in data.columns if c not in ("hue", "x", "point")] + (["x"] if chart == "density" else [])
+    label = lambda c: "sales" if c == "x" else c
+    figures = F.array(*[F.struct(F.lit(label(c)).alias("measure"), F.col(c).cast("double").alias("value")) for c in names])
+    return data.select(F.lit(chart).alias("chart"), "hue", x.cast("string").alias("x"), F.explode(figures).alias("f")).select("chart", "hue", "x", "f.*")
+
+
+def charts_by_hue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures behind line, box and density charts of sales, split by customer segment."""
+    orders = load(spark, data_dir, "store_orders")
+    return (_figures(charts.line_data(orders, "order_date", "sales", hue="segment"), "line", F.col("x"))
+            .union(_figures(charts.box_data(orders, "region", "sales", hue="segment"), "box", F.col("x")))
+            .union(_figures(charts.density_data(orders, "sales", hue="segment"), "density", F.col("point"))))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above whose result SQL can state.
 
 CROSSTAB_SQL = """
@@ -188,3 +204,35 @@ SELECT g.point, g.gx AS x,
        SUM(exp(-pow((g.gx - v.x) / s.h, 2) / 2)) / (s.n * s.h * sqrt(2 * pi())) AS density
 FROM g, v, s GROUP BY g.point, g.gx, s.n, s.h
 """
+
+CHARTS_BY_HUE_SQL = """
+WITH o AS (SELECT order_date, region, segment AS hue, sales AS y FROM store_orders WHERE segment IS NOT NULL),
+line AS (
+  SELECT hue, CAST(order_date AS VARCHAR) AS x, COUNT(y) AS n, AVG(y) AS m, 1.96 * STDDEV_SAMP(y) / SQRT(COUNT(y)) AS half
+  FROM o WHERE order_date IS NOT NULL GROUP BY ALL
+),
+q AS (
+  SELECT hue, region AS x, COUNT(*) AS n, quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.5) AS median, quantile_cont(y, 0.75) AS q3
+  FROM o WHERE region IS NOT NULL AND y IS NOT NULL GROUP BY ALL
+),
+fence AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q),
+box AS (
+  SELECT f.hue, f.x, f.n, f.q1, f.median, f.q3, MIN(o.y) FILTER (WHERE o.y >= f.lo) AS whisker_low,
+         MAX(o.y) FILTER (WHERE o.y <= f.hi) AS whisker_high, COUNT(*) FILTER (WHERE o.y < f.lo OR o.y > f.hi) AS outliers
+  FROM fence f JOIN o ON o.region = f.x AND o.hue = f.hue AND o.y IS NOT NULL GROUP BY ALL
+),
+grid AS (SELECT i + 1 AS point, lo + i * (hi - lo) / 199 AS g
+         FROM (SELECT MIN(sales) AS lo, MAX(sales) AS hi FROM store_orders), range(0, 200) AS r(i)),
+width AS (SELECT hue, COUNT(y) AS n, STDDEV_SAMP(y) * pow(COUNT(y), -0.2) AS h FROM o WHERE y IS NOT NULL GROUP BY hue),
+density AS (
+  SELECT w.hue, g.point, g.g, SUM(exp(-pow((g.g - o.y) / NULLIF(w.h, 0), 2) / 2)) / (w.n * NULLIF(w.h, 0) * sqrt(2 * pi())) AS density
+  FROM width w JOIN o ON o.hue = w.hue AND o.y IS NOT NULL, grid g GROUP BY w.hue, w.n, w.h, g.point, g.g
+)
+SELECT 'line' AS chart, hue, x, UNNEST(['n', 'mean', 'ci_low', 'ci_high']) AS measure,
+       UNNEST([CAST(n AS DOUBLE), m, CASE WHEN n >= 2 THEN m - half END, CASE WHEN n >= 2 THEN m + half END]) AS value FROM line
+UNION ALL
+SELECT 'box', hue, x, UNNEST(['n', 'q1', 'median', 'q3', 'whisker_low', 'whisker_high', 'outliers']),
+       UNNEST([CAST(n AS DOUBLE), q1, median, q3, whisker_low, whisker_high, CAST(outliers AS DOUBLE)]) FROM box
+UNION ALL
+SELECT 'density', hue, CAST(point AS VARCHAR), UNNEST(['density', 'sales']), UNNEST([density, g]) FROM density
+"""

@@ -63,6 +63,40 @@ def screening_stream(spark: SparkSession, source: str, schema: T.StructType) ->
     return runs.select("run_id", risk.alias("risk"), "started_at").where(F.col("risk").isNotNull())
 
 
+def risk_counts_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
+    """Flagged code runs counted by day of start, task type and risk class.
+
+    There is no watermark: a run counts on its own day however late it arrives. The
+    state holds one number for each day, task type and class.
+    """
+    runs = read_files(spark, source, schema)
+    risk = governance.classify_risk(runs, "question", "code", rows="dataset_rows", cols="dataset_cols")
+    flagged = runs.select(F.to_date("started_at").alias("day"), "task_type", risk.alias("risk")).where("risk is not null")
+    return flagged.groupBy("day", "task_type", "risk").agg(F.count("*").alias("runs"))
+
+
+def drain_changes(df: DataFrame, table: str, checkpoint: str) -> None:
+    """Add the changed rows of a streaming aggregate to ``table``, marked with their micro-batch.
+
+    A micro-batch that runs again after a failure adds the same rows again, which
+    ``latest_changes`` doesn't mind.
+    """
+    def add(changed: DataFrame, batch: int) -> None:
+        changed.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(table)
+
+    query = (df.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).outputMode("update")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def latest_changes(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The current row of each key of a table written by ``drain_changes``: that of the last micro-batch."""
+    changes = spark.read.parquet(table)
+    values = [c for c in changes.columns if c not in (*keys, "batch")]
+    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("last"))
+    return last.select(*keys, "last.*")
+
+
 def scoring_stream(spark: SparkSession, source: str, schema: T.StructType, model_path: str,
                    key: str) -> DataFrame:
     """Predicted class and class-1 probability of arriving rows from a saved model.

@@ -98,6 +98,7 @@ CHART_CASES = [
     (t.box_data, t.BOX_DATA_SQL),
     (t.pie_data, t.PIE_DATA_SQL),
     (t.correlation_matrix, t.CORRELATION_MATRIX_SQL),
+    (t.charts_by_hue, t.CHARTS_BY_HUE_SQL),
 ]
 
 
@@ -136,6 +137,7 @@ MORE_CASES = [
     (r.similar_terms, r.SIMILAR_TERMS_SQL),
     (r.similar_analyses_by_dataset, r.SIMILAR_ANALYSES_BY_DATASET_SQL),
     (r.ground_questions, r.GROUND_QUESTIONS_SQL),
+    (r.search_custom_encoder, r.SEARCH_CUSTOM_ENCODER_SQL),
     (d.anomaly_features, d.ANOMALY_FEATURES_SQL),
     (d.standardize_features, d.STANDARDIZE_FEATURES_SQL),
     (d.anomaly_scan_robust_z, d.ANOMALY_SCAN_ROBUST_Z_SQL),

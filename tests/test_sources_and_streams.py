@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import zipfile
 from datetime import datetime
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabscope.operators import governance, sqlguard
+from tabscope.operators import dense, governance, sqlguard
 from tabscope.sources import files
 from tabscope.sources.tables import work_dir
 from tabscope.streaming import jobs
@@ -244,6 +246,97 @@ def test_screening_stream_matches_batch(spark):
     assert got == want
 
 
+def test_risk_counts_survive_failures_and_late_runs(spark):
+    """Runs in random order, a restart, and a failure after a micro-batch was written."""
+    source = _folder(spark, "count-src")
+    schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("task_type", T.StringType()),
+                           T.StructField("question", T.StringType()), T.StructField("code", T.StringType()),
+                           T.StructField("dataset_rows", T.LongType()), T.StructField("dataset_cols", T.IntegerType()),
+                           T.StructField("started_at", T.TimestampNTZType())])
+    # made-up runs for the test
+    rows = [(i, ["plot", "Plot", None][i % 3], "is it causal" if i % 4 == 0 else None, "os.remove(p)" if i % 5 == 0 else "x = 1",
+             10, 2, datetime(2025, 1, 1 + i % 6, 23, 59)) for i in range(240)]
+    random.Random(2).shuffle(rows)
+    add = lambda part: spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(source)
+    table, ckpt = work_dir(spark, "count-tbl"), work_dir(spark, "count-ckpt")
+    counts = lambda: jobs.risk_counts_stream(spark, source, schema)
+    add(rows[:60])
+    add(rows[60:90])
+    jobs.drain_changes(counts(), table, ckpt)
+
+    def write_then_fail(changed, batch):
+        changed.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(table)
+        raise RuntimeError("lost after writing")
+
+    add(rows[90:200])
+    query = (counts().writeStream.foreachBatch(write_then_fail).option("checkpointLocation", ckpt).outputMode("update")
+             .trigger(availableNow=True).start())
+    with pytest.raises(Exception, match="lost after writing"):
+        query.awaitTermination()
+    add(rows[200:])
+    jobs.drain_changes(counts(), table, ckpt)
+
+    batch = spark.createDataFrame(rows, schema)
+    risk = governance.classify_risk(batch, "question", "code", rows="dataset_rows", cols="dataset_cols")
+    want = (batch.select(F.to_date("started_at").alias("day"), "task_type", risk.alias("risk")).where("risk is not null")
+            .groupBy("day", "task_type", "risk").count().collect())
+    got = jobs.latest_changes(spark, table, ["day", "task_type", "risk"]).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == {tuple(r) for r in want}
+
+
+@pytest.mark.parametrize(("truth", "accepted", "tolerance", "response", "rule"), [
+    ("1,250.5", [], None, "about $1,250.54 in all", "number"),
+    ("1,250.5", [], None, "about 1250.9", None),
+    ("100000", [], 5.0, "it is 99,950", "number"),
+    ("100000", [], 5.0, "it is 99,949", None),
+    ("-3", [], None, "it is -3", None),  # a sign counts only before a decimal point
+    ("-3", [], None, "it is -3.0", "number"),
+    ("7", ["seven"], None, "SEVEN items", "acceptable"),
+    ("7", ["seven"], None, "it is 7.04", "number"),
+    ("7\n", [], None, "it is 7.04", None),
+    ('{"a": "east", "b": 1.50}', [], None, "East 1.50", "object"),
+    ('{"a": "east", "b": 1.50}', [], None, "East 1.4", None),
+    ('{"a": "East"}', [], None, "East", None),  # values keep their case, responses don't
+    ('{"a": true, "b": null}', None, None, "true or null", "object"),
+    ("{}", None, None, "anything", "object"),
+    ('{"a": 1', None, None, 'has {"a": 1', "text"),
+    ("North West", None, None, "the NORTH west", "text"),
+    ("1,2 and 3", None, None, "1,2 and 3", None),  # the truth keeps its comma
+    ("North", [None, ""], None, "x", "acceptable"),
+    ("North", [], None, None, None),
+    (None, [], None, "x", None),
+])
+def test_typed_grading(spark, truth, accepted, tolerance, response, rule):
+    # made-up question and response for the test
+    questions = spark.createDataFrame([("q", truth, accepted, tolerance)],
+                                      "id string, ground_truth string, acceptable_strings array<string>, tolerance_pct double")
+    answers = spark.createDataFrame([(1, "q", response), (2, "unknown", response)], "answer_id long, question_id string, response string")
+    got = {r.answer_id: (r.passed, r.rule) for r in governance.grade_typed_answers(answers, questions).collect()}
+    assert got == {1: (rule is not None, rule), 2: (False, None)}
+
+
+def test_dense_search_equals_brute_force(spark, monkeypatch):
+    """Any encoder, many blocks, empty texts and ties."""
+    monkeypatch.setattr(dense, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(dense, "DOC_BLOCK", 40)
+
+    def encoder(texts):
+        return np.array([[t.count(c) for c in "abc"] for t in texts], float) - 1.0
+
+    rng = random.Random(4)
+    made = lambda n: [(f"{i:03}", rng.choice([None, "", "abc"]) if i % 9 == 0 else "".join(rng.choices("abcd", k=rng.randint(1, 9))))
+                      for i in range(n)]
+    questions, docs = made(30), made(200)
+    got = dense.search(spark.createDataFrame(questions, "id string, t string"), "id", "t",
+                       spark.createDataFrame(docs, "id string, t string"), "id", "t", 4, encoder).collect()
+    q, d = (encoder([t or "" for _, t in rows]) for rows in (questions, docs))
+    size = np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(d, axis=1)
+    cosine = np.round(np.divide(q @ d.T, size, out=np.zeros_like(size), where=size > 0), 9)
+    want = {(questions[i][0], rank + 1, docs[j][0]) for i in range(len(q))
+            for rank, j in enumerate(sorted(range(len(d)), key=lambda j: (-cosine[i, j], docs[j][0]))[:4])}
+    assert {(r.query_id, r.rank, r.doc_id) for r in got} == want
+
+
 def test_recent_audit_with_many_copies_of_the_newest_event(spark):
     rows = [(1000, "copy")] * 700 + [(i, f"e{i}") for i in range(1, 60)] + [(None, "no id")]
     log = spark.createDataFrame(rows, "id long, user_message string")
