@@ -24,14 +24,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that repeat an earlier line, and documents that have nothing else."""
-    found = drop_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(*others).alias("others"))  # so that no name can clash
+    found = drop_repeated_lines(packed).where("n_removed = 0 or trim(text) <> ''").select("doc_id", "text", "others.*")
     return found.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
     first = similar_groups(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,6 +43,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the documents in an order that holds each source's target weight throughout."""
+    docs = docs.drop("mix_slot", "mix_row")  # a former order
     return mix_sources(docs, tempered_weights(docs))
 
 
