@@ -178,7 +178,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     keys = sets.select("node", F.explode("of.bands").alias("band"))
     heads = keys.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    families = components(keys.join(heads, "band").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct())
+    # each set keeps the link to its least head, and its other heads are linked to that one
+    least = F.array_min("heads").alias("b")
+    met = keys.join(heads, "band").groupBy("node").agg(F.collect_set("head").alias("heads"))
+    families = components(met.select(F.explode(F.array_union("heads", F.array("node"))).alias("a"), least).distinct())
     tiles = families.groupBy("root").agg(F.ceil(F.count("*") / _TILE).cast("int").alias("tiles"))
     members = families.join(tiles, "root").join(sets.select("node", "of.key"), "node")
 
