@@ -14,12 +14,16 @@ count is a separate aggregate.
 
 from __future__ import annotations
 
+import logging
 import re
 import time
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 # keywords that write or administer and are refused anywhere in a request
 FORBIDDEN_WORDS = ["DROP", "DELETE", "INSERT", "UPDATE", "ALTER", "TRUNCATE", "ATTACH", "DETACH",
                    "COPY", "CREATE", "EXEC", "PRAGMA"]
@@ -81,4 +85,34 @@ def guarded_sql(data: DataFrame, requests: DataFrame, max_rows: int = 100) -> Da
              "elapsed_ms double")
 
 
-__all__ = ["check_sql", "run_sql", "guarded_sql"]
+def result_tables(data: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
+    """Keep the full result of every (request_id, sql_text) request as a table under ``folder``.
+
+    Returns the register of these tables, which is stored in ``folder`` too: one row for each
+    column of each result with ``request_id``, ``position``, ``column_name``, ``total_rows``,
+    ``filled`` (values that are not null) and ``path``. The stored columns are named by their
+    position, so a request may give a column any name, or the same name twice. Requests that
+    are not read-only are refused before they run, and those that Spark can't run are left
+    out; neither has a row.
+    """
+    spark, register = data.sparkSession, []
+    for request in requests.select("request_id", "sql_text").collect():
+        if check_sql(request["sql_text"]):
+            continue
+        path = f"{folder}/result-{request['request_id']}"
+        try:
+            result = spark.sql(_bind(request["sql_text"].strip().rstrip(";")), data=data)
+            names = result.columns
+            result.toDF(*[f"c{i + 1}" for i in range(len(names))]).write.parquet(path)
+        except PySparkException as error:
+            _log.warning("request %s failed: %s", request["request_id"], error)
+            continue
+        stored = spark.read.parquet(path)
+        total, *filled = stored.agg(F.count("*"), *[F.count(c) for c in stored.columns]).first()
+        register += [(request["request_id"], i + 1, name, total, n, path) for i, (name, n) in enumerate(zip(names, filled, strict=True))]
+    schema = "request_id int, position int, column_name string, total_rows long, filled long, path string"
+    spark.createDataFrame(register, schema).write.parquet(f"{folder}/register")
+    return spark.read.parquet(f"{folder}/register")
+
+
+__all__ = ["check_sql", "run_sql", "guarded_sql", "result_tables"]

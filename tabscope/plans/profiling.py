@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabscope.operators import eda, profile
+from tabscope.operators import changes, eda, profile
 from tabscope.sources.tables import load
 
 
@@ -14,6 +15,14 @@ def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile(load(spark, data_dir, "invoice_lines")).columns
 
 
+def monthly_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's profile of the invoice lines against the month before: nulls, unseen values and medians."""
+    lines = load(spark, data_dir, "invoice_lines")
+    columns = [c for c in lines.columns if c != "invoice_date"]
+    found = changes.period_changes(lines, F.date_format("invoice_date", "yyyy-MM"), columns, ["quantity", "unit_price"])
+    return found.withColumnsRenamed({"period": "month", "previous_period": "previous_month"})
+
+
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, null count, null share and exact distinct count of each invoice-line column."""
     return profile.column_overview(load(spark, data_dir, "invoice_lines"))
@@ -245,3 +254,27 @@ COLUMN_OVERVIEW_SQL = _union(
        COUNT(*) FILTER (WHERE "{c}" IS NULL) AS null_count,
        CASE WHEN COUNT(*) = 0 THEN 0 ELSE 100.0 * COUNT(*) FILTER (WHERE "{c}" IS NULL) / COUNT(*) END AS null_pct,
        COUNT(DISTINCT "{c}") AS distinct_count FROM invoice_lines""" for c in INVOICE_COLUMNS)
+
+_LINE_COLUMNS = ["invoice_no", "stock_code", "description", "quantity", "unit_price", "customer_id", "country"]
+
+MONTHLY_PROFILE_CHANGES_SQL = """
+WITH cells AS (""" + "\nUNION ALL ".join(
+    f"SELECT strftime(invoice_date, '%Y-%m') AS month, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+    f"CAST({c if c in ('quantity', 'unit_price') else 'NULL'} AS DOUBLE) AS x FROM invoice_lines" for c in _LINE_COLUMNS) + """),
+months AS (SELECT month, LAG(month) OVER (ORDER BY month) AS previous_month FROM (SELECT DISTINCT month FROM cells)),
+figures AS (
+  SELECT month, column_name, 100.0 * COUNT(*) FILTER (WHERE value IS NULL) / COUNT(*) AS null_pct,
+         COUNT(DISTINCT value) AS distinct_count, quantile_cont(x, 0.5) AS median
+  FROM cells GROUP BY month, column_name
+),
+seen AS (SELECT DISTINCT month, column_name, value FROM cells WHERE value IS NOT NULL),
+fresh AS (
+  SELECT s.month, s.column_name, COUNT(*) AS new_values
+  FROM seen s JOIN months m USING (month) LEFT JOIN seen b ON b.month = m.previous_month AND b.column_name = s.column_name AND b.value = s.value
+  WHERE b.value IS NULL GROUP BY s.month, s.column_name
+)
+SELECT f.month, f.column_name, m.previous_month, f.null_pct, b.null_pct AS null_pct_before, f.distinct_count,
+       CASE WHEN m.previous_month IS NOT NULL THEN COALESCE(fresh.new_values, 0) END AS new_values, f.median, b.median AS median_before
+FROM figures f JOIN months m USING (month) LEFT JOIN figures b ON b.month = m.previous_month AND b.column_name = f.column_name
+LEFT JOIN fresh ON fresh.month = f.month AND fresh.column_name = f.column_name
+"""

@@ -138,6 +138,9 @@ MORE_CASES = [
     (r.similar_analyses_by_dataset, r.SIMILAR_ANALYSES_BY_DATASET_SQL),
     (r.ground_questions, r.GROUND_QUESTIONS_SQL),
     (r.search_custom_encoder, r.SEARCH_CUSTOM_ENCODER_SQL),
+    (r.term_store_versions, r.TERM_STORE_VERSIONS_SQL),
+    (r.add_custom_terms, r.ADD_CUSTOM_TERMS_SQL),
+    (p.monthly_profile_changes, p.MONTHLY_PROFILE_CHANGES_SQL),
     (d.anomaly_features, d.ANOMALY_FEATURES_SQL),
     (d.standardize_features, d.STANDARDIZE_FEATURES_SQL),
     (d.anomaly_scan_robust_z, d.ANOMALY_SCAN_ROBUST_Z_SQL),
