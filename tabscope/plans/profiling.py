@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscope.operators import changes, eda, profile
-from tabscope.sources.tables import load
+from tabscope.sources.tables import load, work_dir
 
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +84,14 @@ def ranked_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exploratory report on the store orders; returns its ranked findings."""
-    return eda.eda_report(load(spark, data_dir, "store_orders")).insights
+    """Exploratory report on the store orders; returns its ranked findings.
+
+    The shape and balance of the columns and the chart data are stored as tables.
+    """
+    report, folder = eda.eda_report(load(spark, data_dir, "store_orders")), work_dir(spark, "exploratory-report")
+    for name, table in {"shape": report.shape, "balance": report.balance, "panels": report.panels.as_long()}.items():
+        table.write.parquet(f"{folder}/{name}")
+    return report.insights
 
 
 def overview_panels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabscope.operators import changes, retrieval, sqlguard
+from tabscope.operators import changes, eda, onboarding, retrieval, sqlguard
 from tabscope.sources import stores
 from tabscope.sources.tables import work_dir
 
@@ -67,6 +69,38 @@ def test_result_tables_keep_names_and_empty_results(spark):
     assert sorted(spark.read.parquet(path).collect(), key=lambda r: r.c1) == [(1, "a", "a"), (2, None, None)]
 
 
+def test_onboarding_leaves_out_broken_files(spark):
+    folder = work_dir(spark, "uploads")
+    os.makedirs(folder)
+    # made-up uploads for the test
+    for name, text in {"a.csv": "n,s\n1,x\n1,x\n2,NA\n,y\n", "B.CSV": "v\n0.5\n", "broken.csv": "", "notes.txt": "no table\n"}.items():
+        with open(os.path.join(folder, name), "w") as file:
+            file.write(text)
+    register = work_dir(spark, "register")
+    facts = lambda: sorted(tuple(r)[:7] for r in onboarding.onboard(spark, folder, register).collect())
+    first = facts()
+    # 2 of 8 cells are missing and 1 of 4 rows repeats another: 100 - 40 - 30
+    assert first == [("B.CSV", 1, 1, 0, 0, 0.0, 100.0), ("a.csv", 4, 2, 2, 1, 25.0, 30.0)]
+    assert facts() == first
+    table = spark.read.parquet(stores.current(spark, register).where("dataset_name = 'a.csv'").first().table_path)
+    assert table.dtypes == [("n", "bigint"), ("s", "string")]
+
+
+def test_exploratory_report_of_hand_worked_rows(spark):
+    """x is skewed with one outlier, y = 2x, and s has 9 of 10 values alike."""
+    rows = [(float(i), 2.0 * i, "b" if i == 1 else "a") for i in range(1, 10)] + [(100.0, 200.0, "a")]
+    report = eda.eda_report(spark.createDataFrame(rows, "x double, y double, s string"))
+    found = {r.finding: (r.subject, round(r.detail, 2)) for r in report.insights.collect()}
+    skew = pd.Series([r[0] for r in rows]).skew()
+    assert found == {"health": (None, 100.0), "skew": ("x", round(skew, 2)), "correlation": ("x & y", 1.0),
+                     "imbalance": ("s", 90.0), "outliers": ("x", 1.0)}
+    panels = report.panels
+    assert [tuple(r) for r in panels.top_values.orderBy("rank").collect()] == [(1, "a", 9), (2, "b", 1)]
+    assert sum(r["count"] for r in panels.histogram.collect()) == 10
+    box = {r.x: r for r in panels.boxes.collect()}
+    assert (box["a"].n, box["a"].median, box["a"].whisker_high, box["a"].outliers) == (9, 6.0, 9.0, 1)
+
+
 def test_late_row_changes_its_month_and_the_next(spark):
     """Four months with a gap; the late row belongs to the second."""
     rows = [("2025-01", 1.0, "x"), ("2025-01", 3.0, None), ("2025-02", 0.0, "x"), ("2025-02", -0.0, "y"), ("2025-04", 5.0, "z"),
