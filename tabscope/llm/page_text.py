@@ -42,18 +42,20 @@ _HOLDERS = frozenset("article aside blockquote details dialog div dl fieldset fi
 _AROUND = frozenset("aside dialog footer form menu nav".split())
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|itemprop)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _NAMED = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|form|masthead|menu
-    |nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])""", re.I | re.X)
+    |nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share(?![_-](?!bar|box|button|icon|link|list|menu|on|this|tool|widget))|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])""", re.I | re.X)
 _MOST = 0.8
+_LEAST_KNOWN = 0.05
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 class Block(NamedTuple):
-    """One block: its text, the share of it in links, and where it stands."""
+    """One block: its text, the share of it in links, where it stands, and whether it is a paragraph."""
 
     text: str
     links: float
     around: bool
     article: int
+    paragraph: bool
 
 
 class _Named:
@@ -106,7 +108,7 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked = at = articles = 0
     holders: list[tuple[str, bool, int, _Named]] = []  # name, whether its kind surrounds the main text, number of its article, named element
-    link = False
+    link = paragraph = False
 
     def add(text: str) -> None:
         nonlocal linked
@@ -120,7 +122,7 @@ def blocks(page: str) -> list[Block]:
             raw = "".join(parts)
             if text := " ".join(html.unescape(raw).split()):
                 _, around, article, inner = holders[-1] if holders else ("", False, 0, named[0])
-                out.append(Block(text, linked / len(raw), around, article))
+                out.append(Block(text, linked / len(raw), around, article, paragraph))
                 within.append(inner)
                 inner.own += 0 if around else len(raw) - linked
             parts.clear()
@@ -136,6 +138,7 @@ def blocks(page: str) -> list[Block]:
             parts.append(" ")
         elif name in _BLOCKS:
             end()
+            paragraph = name == "p" and not tag["close"]
             if name in _HOLDERS and tag["close"]:
                 depth = next((k for k in range(len(holders) - 1, -1, -1) if holders[k][0] == name), None)
                 if depth is not None:
@@ -160,13 +163,20 @@ def blocks(page: str) -> list[Block]:
 
 
 def main_blocks(found: list[Block], min_chars: int = 80, min_stop_words: float = 0.15, max_links: float = 0.5) -> list[str]:
-    """The texts of the blocks that belong to the main text."""
+    """The texts of the blocks that belong to the main text.
+
+    Stop words tell nothing on a page in a language that has none here. Long blocks of such
+    a page count as rich in them, so that length and links decide.
+    """
     marked = any(b.article and not b.around for b in found)
+    words = [_WORD.findall(b.text.lower()) for b in found]
+    stops = [sum(w in STOP_WORDS for w in each) for each in words]
+    inner = [k for k, b in enumerate(found) if not b.around and b.links <= max_links]
+    unknown = sum(stops[k] for k in inner) < _LEAST_KNOWN * sum(len(words[k]) for k in inner)
     labels: list[bool | None] = []
-    for b in found:
-        words = _WORD.findall(b.text.lower())
-        dense = sum(w in STOP_WORDS for w in words) >= min_stop_words * max(1, len(words))
-        if b.around or b.links > max_links or marked and not b.article:
+    for k, b in enumerate(found):
+        dense = unknown and len(b.text) >= min_chars or stops[k] >= min_stop_words * max(1, len(words[k]))
+        if b.around or b.links > max_links and not (b.article and b.paragraph) or marked and not b.article:
             labels.append(False)
         elif len(b.text) >= min_chars and (dense or b.article):
             labels.append(True)

@@ -34,6 +34,20 @@ def test_names_and_open_heads_do_not_hide_the_main_text(page, text):
     assert main_blocks(blocks(page))[:1] == text
 
 
+RUSSIAN = "Первая часть рассказа, который здесь приводится, занимает некоторое время и столь же длинна, как обычный абзац."
+CHINESE = "这里讲述的故事的第一部分持续了一段时间,和一个普通段落一样长。" * 4
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<ul><li><a>Меню</a></ul><div><h1>Заголовок</h1><p>{RUSSIAN}<p>{RUSSIAN}</div>", ["Заголовок", RUSSIAN, RUSSIAN]),
+    (f"<div><p>{CHINESE}</p></div><div class='menu'>{CHINESE}</div>", [CHINESE]),
+    (f"<article><p>{LONG}<p>See <a>the report that was published by the city last year</a>.</p><ul><li><a>Related story</a></ul></article>",
+     [LONG, "See the report that was published by the city last year."]),
+    (f"<article><div class='share-price'>{LONG}</div><div class='share-buttons'>{LONG}</div><div class='share'>{LONG}</div></article>", [LONG])])
+def test_other_languages_linked_paragraphs_and_names_in_the_article(page, text):
+    assert main_blocks(blocks(page)) == text
+
+
 def test_long_pages_take_time_in_proportion():
     assert len(main_blocks(blocks("<article>" + "<div class='a b'>" * 3000 + f"<p>{LONG}" * 20000))) == 20000
     assert main_blocks(blocks("<article>" + "<a '" * 100_000)) is not None
