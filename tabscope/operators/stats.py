@@ -24,13 +24,18 @@ def _as_col(c: str | Column) -> Column:
     return col(c) if isinstance(c, str) else c
 
 
+def _require_two(found: list, group: str) -> None:
+    """Fail unless two groups were found; callers fetch three at most."""
+    if len(found) != 2:
+        raise ValueError(f"expected exactly two groups in {group!r}, found {len(found) if len(found) < 3 else 'more'}")
+
+
 def _two_groups(df: DataFrame, value: str, group: str) -> list:
     stats = (df.where(col(group).isNotNull()).select(col(group).alias("g"), as_double(value).alias("x"))
              .where(F.col("x").isNotNull())
              .groupBy("g").agg(F.count("x").alias("n"), F.avg("x").alias("m"),
-                               F.var_samp("x").alias("v")).collect())
-    if len(stats) != 2:
-        raise ValueError(f"expected exactly two groups in {group!r}, found {len(stats)}")
+                               F.var_samp("x").alias("v")).limit(3).collect())
+    _require_two(stats, group)
     return sorted(stats, key=lambda r: r["g"])
 
 
@@ -168,9 +173,8 @@ def mann_whitney(df: DataFrame, value: str, group: str, alpha: float = 0.05) ->
     kept = (df.where(col(group).isNotNull()).select(col(group).cast("string").alias("g"),
                                                      as_double(value).alias("x"))
             .where(F.col("x").isNotNull()))
-    labels = sorted(r[0] for r in kept.select("g").distinct().collect())
-    if len(labels) != 2:
-        raise ValueError(f"expected exactly two groups in {group!r}, found {len(labels)}")
+    labels = sorted(r[0] for r in kept.select("g").distinct().limit(3).collect())
+    _require_two(labels, group)
     g1 = labels[0]
     counts = kept.groupBy("x").agg(F.count(F.lit(1)).alias("count"),
                                    F.count_if(F.col("g") == F.lit(g1)).alias("c1"))

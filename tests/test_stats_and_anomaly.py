@@ -134,6 +134,14 @@ def test_normality_uses_first_values_in_order(spark):
     assert out[1]["w"] == pytest.approx(shapiro_wilk(first)[0])
 
 
+@pytest.mark.parametrize(("groups", "found"), [(1, "found 1"), (40, "found more")])
+def test_two_sample_tests_need_two_groups(spark, groups, found):
+    df = spark.createDataFrame([(f"g{i % groups}", float(i)) for i in range(80)], "g string, v double")
+    for test in (stats.welch_t_test, stats.mann_whitney):
+        with pytest.raises(ValueError, match=found):
+            test(df, "v", "g")
+
+
 def _lof_brute(x: np.ndarray, tie: np.ndarray, k: int) -> np.ndarray:
     n = len(x)
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
