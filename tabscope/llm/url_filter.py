@@ -52,17 +52,36 @@ def tokens(url: Column, host: Column, path: Column) -> Column:
                                      F.transform(names, lambda x: F.concat(F.lit("query:"), x))))
 
 
+def _telling_tokens(sample: DataFrame, min_support: float) -> dict[str, float]:
+    """For each frequent token, by how many rows a verdict exceeds its usual share there.
+
+    There are at most (tokens of an address) / ``min_support`` frequent tokens.
+    """
+    usual = {row["verdict"]: row["count"] for row in sample.groupBy("verdict").count().collect()}
+    total = sum(usual.values())
+    verdicts = list(usual)
+    seen = sample.select(F.explode("tokens").alias("token"), "verdict").groupBy("token").agg(
+        F.count("*").alias("n"), *[F.count_if(F.col("verdict") == v).alias(f"v{i}") for i, v in enumerate(verdicts)])
+    return {row["token"]: max(row[f"v{i}"] - row["n"] * usual[v] / total for i, v in enumerate(verdicts))
+            for row in seen.where(F.col("n") >= min_support * total).collect()} if total else {}
+
+
 def mine_rules(labelled: DataFrame, fit_rows: int = FIT_ROWS, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that go with a verdict: ``tokens``, ``verdict``, ``confidence``, ``support``.
 
-    ``labelled`` has ``tokens`` and ``verdict``. About ``fit_rows`` rows and the 12 longest
-    tokens of each are mined, which bounds the number of combinations.
+    ``labelled`` has ``tokens`` and ``verdict``. About ``fit_rows`` rows are mined. Tokens
+    below ``min_support`` can't be in a rule and are left out. Of an address with more than
+    12 others, those count that tell most about the verdict, which bounds the number of
+    combinations.
     """
     share = max(1, labelled.count() // fit_rows)
     sample = labelled.where(F.pmod(F.xxhash64("tokens"), F.lit(share)) == 0)
-    longest = F.transform(F.slice(F.sort_array(F.transform("tokens", lambda x: F.struct(F.char_length(x), x.alias("token"))), False), 1, _FIT_TOKENS), lambda x: x["token"])
-    items = sample.select(F.concat(longest, F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items")).cache()
+    strength = _telling_tokens(sample, min_support)
+    known = F.map_from_arrays(F.array(*map(F.lit, strength)).cast("array<string>"), F.array(*map(F.lit, strength.values())).cast("array<double>"))
+    rated = F.transform("tokens", lambda x: F.struct(F.try_element_at(known, x).alias("strength"), x.alias("token")))
+    told = F.slice(F.sort_array(F.filter(rated, lambda x: x["strength"].isNotNull()), False), 1, _FIT_TOKENS)
+    items = sample.select(F.concat(F.transform(told, lambda x: x["token"]), F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items")).cache()
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     path = work_dir(labelled.sparkSession, "url-rules")
     then = F.get("consequent", F.lit(0))

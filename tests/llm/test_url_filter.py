@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tabscope.llm.url_filter import judge_urls
+from tabscope.llm.url_filter import judge_urls, mine_rules
 
 SCHEMA = "page_id long, url string, host string, verdict string, tokens string"
 
@@ -28,3 +28,12 @@ def test_given_rules_win_and_mined_rules_judge_the_rest(spark):
 
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_short_telling_tokens_are_mined(spark):
+    """Addresses with many long words, of which only a short one goes with the verdict."""
+    words = ["abcdefghij"[:9] + chr(97 + i) * 3 for i in range(14)]
+    rows = [([f"path:{w}" for w in words] + [f"path:{'de' if i % 2 else 'fr'}"], "block" if i % 2 else "allow") for i in range(200)]
+    found = {(tuple(r.tokens), r.verdict) for r in mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string")).collect()}
+    assert (("path:de",), "block") in found and (("path:fr",), "allow") in found
+    assert all("path:de" in tokens or "path:fr" in tokens for tokens, _ in found)
