@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tabscope.llm import edit_windows
 from tabscope.llm.edit_windows import find_items, least_edits, without_items
+from tabscope.llm.tokens import text_bytes, word_tokens
 
 DOCS = "doc_id long, text string, item_id string"
 ITEMS = "item_id long, text string, doc_id string"
@@ -54,9 +56,11 @@ def test_edited_copies_are_found_and_other_texts_left(spark, monkeypatch):
         monkeypatch.setattr(edit_windows, "BLOCK_BYTES", size)
         rows = find_items(table, bench).collect()
         found = {(r.doc_id, r.item_id) for r in rows if r.doc_id is not None}
+        assert (1002, 79) in found  # too short for edits, but there word for word
+        found.remove((1002, 79))
         assert found <= set(planted.items())
         assert len(found) >= 0.98 * len(planted)
-        text, item = {d[0]: d[1] for d in docs}, dict(items)
+        text, item = {d[0]: d[1] for d in docs}, dict(items) | {79: "one two"}
         for r in rows:
             if r.doc_id is not None:
                 place = text[r.doc_id].lower().split()[r.first_word:r.first_word + r.n_words]
@@ -71,3 +75,35 @@ def test_empty_tables(spark):
     one = spark.createDataFrame([(1, "a b c d e f g h i j", "x")], DOCS)
     assert find_items(docs, items).collect() == find_items(one, items).collect() == []
     assert without_items(one, items).count() == 1
+
+
+def test_recall_at_the_most_edits(spark):
+    rng = np.random.default_rng(9)
+    for size in (8, 10, 15, 20):
+        items = rng.integers(1 << 40, size=(400, size), dtype=np.uint64)
+        text = lambda words: " ".join(f"w{w}" for w in words)
+        copies = [edit_windows.edited(item, size // 5, rng) for item in items]
+        around = rng.integers(1 << 40, size=(400, 2, 20))
+        docs = [(i, " ".join(map(text, (around[i, 0], copies[i], around[i, 1]))), "x") for i in range(400)]
+        bench = [(i, text(item), "x") for i, item in enumerate(items)]
+        found = find_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame(bench, ITEMS)).collect()
+        assert all(r.doc_id == r.item_id for r in found)
+        assert len(found) >= 0.98 * 400, size
+
+
+def test_short_items_are_found_word_for_word_within_one_text(spark):
+    bench = [(1, "Answer forty two", "x"), (2, "yes", "x"), (3, "two the answer", "x")]
+    docs = [(1, "the answer forty two", "x"), (2, "the answer is forty two", "x"), (3, "two", "x"), (4, "the answer yes YES", "x")]
+    found = find_items(spark.createDataFrame(docs, DOCS).coalesce(1), spark.createDataFrame(bench, ITEMS)).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1, 3, 0), (4, 2, 2, 1, 0)]
+    assert find_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame(bench, ITEMS), min_words=2).count() == 1
+
+
+def test_one_very_long_item_among_short_ones():
+    rng = np.random.default_rng(2)
+    text = lambda n: " ".join(f"w{w}" for w in rng.integers(1 << 40, size=n))
+    long = text(20_000)
+    index = edit_windows.ItemIndex([(0, long), *((i, text(9)) for i in range(1, 2001))], 1, 0.2, 0.99)
+    assert index.flat.nbytes < 400_000  # stored end to end, not padded to the longest
+    data, offsets = text_bytes(pa.array([text(50), f"{text(7)} {long} {text(7)}"]))
+    assert index.find(word_tokens(data, offsets, lower=True)) == [(1, 0, 7, 20_000, 0)]
