@@ -7,9 +7,10 @@ agree in most steps. Several samples of steps are hashed for each window of a do
 and looked up among those of the items' windows. Every hit is verified by the exact
 edit distance between the item and the place found.
 
-Windows take two thirds as many steps as the shortest item has words, at most 16, and begin
-at every word of items and documents, so that each stretch of an item that no edit touches
-gives another chance. The number of samples follows from the recall asked for: copies with as
+Windows take as many steps as the shortest item has words, at most 16, and fewer only if the
+recall asked for needs it, as long windows meet fewer places by chance. They begin at every
+word of items and documents, so that each stretch of an item that no edit touches gives
+another chance. The number of samples follows from the recall asked for: copies with as
 many edits as allowed are made up and looked up until enough of them are found. Items too
 short for windows are looked up as they are, word for word.
 
@@ -37,7 +38,7 @@ MIN_RECALL = 0.99
 EXACT_BELOW = 8
 BLOCK_BYTES = 4 << 20
 _STEPS = 16
-_MOST_SAMPLES = 32
+_MOST_SAMPLES = 12
 _SAMPLED = 5
 _TRIALS = 2000
 _TABLE_BITS = 20
@@ -78,7 +79,10 @@ def edited(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarra
 
 @cache
 def samples_for(size: int, steps: int, max_edits: float, recall: float) -> int:
-    """How many samples find that share of the copies of ``size``-word items with the most edits allowed."""
+    """How many samples find that share of the copies of ``size``-word items with the most edits allowed.
+
+    One more than ``_MOST_SAMPLES`` if these don't.
+    """
     rng = np.random.default_rng(11)
     items = [rng.integers(1 << 63, size=size, dtype=np.uint64) for _ in range(_TRIALS)]
     copies = [edited(item, int(max_edits * size), rng) for item in items]
@@ -96,7 +100,18 @@ def samples_for(size: int, steps: int, max_edits: float, recall: float) -> int:
         missed[trial[np.isin(own, other)]] = False
         if missed.mean() <= 1 - recall:
             return k + 1
-    return _MOST_SAMPLES
+    return _MOST_SAMPLES + 1
+
+
+def _walks(sizes: list[int], max_edits: float, recall: float) -> tuple[int, int]:
+    """The number of steps and of samples for items of these sizes."""
+    # of items with equally many edits the shortest are the hardest to find, and long ones have many chances
+    hardest = {int(max_edits * n): n for n in sorted({min(n, 2 * _STEPS) for n in sizes}, reverse=True)}.values()
+    for steps in range(min([_STEPS, *hardest]), _SAMPLED, -1):
+        samples = max((samples_for(n, steps, max_edits, recall) for n in hardest), default=1)
+        if samples <= _MOST_SAMPLES:
+            return steps, samples
+    return _SAMPLED, _MOST_SAMPLES
 
 
 def least_edits(items: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,10 +151,7 @@ class ItemIndex:
                 self.short.setdefault(len(w), {}).setdefault(int(_runs(w, len(w))[0]), []).append(len(self.ids))
                 self.ids.append(i)
         self.max_edits = max_edits
-        self.steps = max(min([_STEPS, *(2 * len(w) // 3 for w in self.words)]), _SAMPLED)
-        # of items with equally many edits the shortest are the hardest to find, and long ones have many chances
-        hardest = {int(max_edits * n): n for n in sorted({min(n, 2 * _STEPS) for n in self.size.tolist()}, reverse=True)}
-        self.samples = max((samples_for(n, self.steps, max_edits, recall) for n in hardest.values()), default=1)
+        self.steps, self.samples = _walks(self.size.tolist(), max_edits, recall)
         keys = [embed(w, self.steps, self.samples) for w in self.words]
         self.keys, self.owner, self.offset = [], [], []
         self.tables = []
