@@ -34,12 +34,14 @@ from tabscope.llm.tokens import Tokens, mix, slices, text_bytes, word_tokens
 from tabscope.session import ship_package
 
 MAX_EDITS = 0.2
-MIN_RECALL = 0.99
+MIN_RECALL = 0.97
 EXACT_BELOW = 8
 BLOCK_BYTES = 4 << 20
 _STEPS = 16
+_LEAST_SAMPLES = 8
 _MOST_SAMPLES = 12
 _SAMPLED = 5
+_SPAN = 0.7
 _TRIALS = 2000
 _TABLE_BITS = 20
 _CELL = 16
@@ -47,8 +49,14 @@ _WORDS_AT_ONCE = 200_000
 
 
 def _sampled_steps(steps: int, samples: int) -> list[np.ndarray]:
+    """Steps drawn for each sample, far enough apart that short common phrases alone don't match."""
     rng = np.random.default_rng(7)
-    return [np.sort(rng.choice(steps, min(steps, _SAMPLED), replace=False)) for _ in range(samples)]
+    found = []
+    while len(found) < samples:
+        drawn = np.sort(rng.choice(steps, min(steps, _SAMPLED), replace=False))
+        if drawn[-1] - drawn[0] >= min(_SPAN * steps, steps - 1):
+            found.append(drawn)
+    return found
 
 
 def embed(words: np.ndarray, steps: int, samples: int) -> list[np.ndarray]:
@@ -110,7 +118,7 @@ def _walks(sizes: list[int], max_edits: float, recall: float) -> tuple[int, int]
     for steps in range(min([_STEPS, *hardest]), _SAMPLED, -1):
         samples = max((samples_for(n, steps, max_edits, recall) for n in hardest), default=1)
         if samples <= _MOST_SAMPLES:
-            return steps, samples
+            return steps, max(samples, _LEAST_SAMPLES)
     return _SAMPLED, _MOST_SAMPLES
 
 

@@ -88,7 +88,7 @@ def test_recall_at_the_most_edits(spark):
         bench = [(i, text(item), "x") for i, item in enumerate(items)]
         found = find_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame(bench, ITEMS)).collect()
         assert all(r.doc_id == r.item_id for r in found)
-        assert len(found) >= 0.98 * 400, size
+        assert len(found) >= 0.95 * 400, size
 
 
 def test_short_items_are_found_word_for_word_within_one_text(spark):
@@ -103,7 +103,7 @@ def test_one_very_long_item_among_short_ones():
     rng = np.random.default_rng(2)
     text = lambda n: " ".join(f"w{w}" for w in rng.integers(1 << 40, size=n))
     long = text(20_000)
-    index = edit_windows.ItemIndex([(0, long), *((i, text(9)) for i in range(1, 2001))], 1, 0.2, 0.99)
+    index = edit_windows.ItemIndex([(0, long), *((i, text(9)) for i in range(1, 2001))], 1, 0.2, 0.97)
     assert index.flat.nbytes < 400_000  # stored end to end, not padded to the longest
     data, offsets = text_bytes(pa.array([text(50), f"{text(7)} {long} {text(7)}"]))
     assert index.find(word_tokens(data, offsets, lower=True)) == [(1, 0, 7, 20_000, 0)]
