@@ -54,33 +54,31 @@ cancels AS (
   GROUP BY customer_id, stock_code, invoice_date, invoice_no
 )"""
 
+# Purchases up to the cancel less those up to 90 days before it: two readings of one running
+# sum, so a much bought item costs no more per row than a rare one.
 RANGE_JOIN = """
 WITH """ + _CANCELS_AND_PURCHASES + """, events AS (
-  SELECT customer_id, stock_code, cancel_time AS t, 1 AS kind, invoice_no,
-         CAST(0 AS BIGINT) AS lines, CAST(0 AS BIGINT) AS quantity
-  FROM cancels
+  SELECT customer_id, stock_code, invoice_date AS t, 1 AS place, 0 AS sign, lines, quantity,
+         CAST(NULL AS STRING) AS invoice_no, CAST(NULL AS TIMESTAMP_NTZ) AS cancel_time
+  FROM purchases WHERE invoice_date IS NOT NULL
   UNION ALL
-  SELECT customer_id, stock_code, invoice_date AS t, 0 AS kind, invoice_no, lines, quantity
-  FROM purchases
-), framed AS (
-  SELECT *, timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t) AS micros
+  SELECT customer_id, stock_code, cancel_time - INTERVAL 90 DAYS, 0, -1, 0, 0, invoice_no, cancel_time
+  FROM cancels WHERE cancel_time IS NOT NULL AND stock_code IS NOT NULL
+  UNION ALL
+  SELECT customer_id, stock_code, cancel_time, 2, 1, 0, 0, invoice_no, cancel_time
+  FROM cancels WHERE cancel_time IS NOT NULL AND stock_code IS NOT NULL
+), running AS (
+  SELECT customer_id, stock_code, invoice_no, cancel_time, sign,
+         SUM(lines) OVER w AS lines, SUM(quantity) OVER w AS quantity
   FROM events
-), windowed AS (
-  SELECT customer_id, stock_code, t, kind, invoice_no,
-         SUM(lines) OVER w AS purchase_lines,
-         SUM(quantity) OVER w AS purchase_quantity
-  FROM framed
-  WINDOW w AS (PARTITION BY customer_id, stock_code ORDER BY micros
-               RANGE BETWEEN 7776000000000 PRECEDING AND CURRENT ROW)
+  WINDOW w AS (PARTITION BY customer_id, stock_code ORDER BY t, place
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
-SELECT c.invoice_no, c.stock_code, c.customer_id, c.cancel_time,
-       CAST(COALESCE(w.purchase_lines, 0) AS BIGINT) AS purchase_lines,
-       CAST(COALESCE(w.purchase_quantity, 0) AS BIGINT) AS purchase_quantity
-FROM cancels c
-JOIN (SELECT DISTINCT customer_id, stock_code, t, invoice_no, purchase_lines, purchase_quantity
-      FROM windowed WHERE kind = 1) w
-  ON c.customer_id = w.customer_id AND c.stock_code = w.stock_code
- AND c.cancel_time = w.t AND c.invoice_no = w.invoice_no
+SELECT invoice_no, stock_code, customer_id, cancel_time,
+       CAST(SUM(sign * lines) AS BIGINT) AS purchase_lines,
+       CAST(SUM(sign * quantity) AS BIGINT) AS purchase_quantity
+FROM running WHERE sign <> 0
+GROUP BY invoice_no, stock_code, customer_id, cancel_time
 """
 
 ASOF_MATCH = """

@@ -198,3 +198,16 @@ def test_preview_matches_expected_sql(spark, sf, duck):
     cur = duck.execute(datasets.PREVIEW_ROWS_SQL)
     assert [d[0] for d in cur.description] == df.columns
     assert_same_rows(df.collect(), cur.fetchall())
+
+
+def test_range_join_reads_each_purchase_once(spark):
+    day = "TIMESTAMP_NTZ'2025-06-01 10:00:00'"
+    bought = spark.range(400).selectExpr("concat('A', id) AS invoice_no", "'S' AS stock_code", "7L AS customer_id",
+                                         f"{day} - make_dt_interval(CAST(id AS INT)) AS invoice_date", "2L AS quantity")
+    cancelled = spark.range(2).selectExpr("concat('C', id) AS invoice_no", "'S' AS stock_code", "7L AS customer_id",
+                                          f"{day} - make_dt_interval(CAST(id AS INT) * 350) AS invoice_date", "-1L AS quantity")
+    found = s.range_join(bought.union(cancelled))
+    assert sorted((r["invoice_no"], r["purchase_lines"], r["purchase_quantity"]) for r in found.collect()) == [
+        ("C0", 91, 182), ("C1", 50, 100)]
+    # a frame whose start moves is summed again for every row
+    assert "RangeFrame" not in found._jdf.queryExecution().toString()
