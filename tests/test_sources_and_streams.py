@@ -404,3 +404,20 @@ def test_ground_context_and_upsert(spark):
     out = {r.question_id: r for r in retrieval.ground(questions, terms, analyses).collect()}
     assert out["q1"].term_ids[0] == "t1" and out["q1"].context.startswith("Relevant glossary terms:")
     assert out["q2"].term_ids == [] and out["q2"].context is None and out["q2"].analysis_id is None
+
+
+def test_large_csv_is_read_in_pieces_cut_between_records(spark, monkeypatch):
+    folder = _folder(spark, "csv-large")
+    notes = ['"a\nb,\n""c"""', 'plain 5" pipe', '""', '"x,""\n"', 'a""b', '"é\n\n"', '"""\n"""', "é"]
+    with open(os.path.join(folder, "notes.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('"the\nid",note\n')
+        fh.writelines(f"{i},{random.Random(i).choice(notes)}\n" for i in range(400))
+    whole = sorted(files.read_csv(spark, folder).collect())
+    assert len(whole) == 400
+    cut = []
+    pieces = files._csv_pieces
+    monkeypatch.setattr(files, "_csv_pieces", lambda *args: cut.append(pieces(*args)) or cut[-1])
+    for size in (97, 1000):
+        monkeypatch.setattr(files, "PIECE_BYTES", size)
+        assert sorted(files.read_csv(spark, folder).collect()) == whole
+        assert max(os.path.getsize(os.path.join(cut[-1], f)) for f in os.listdir(cut[-1])) < size + 150
