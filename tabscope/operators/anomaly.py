@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabscope.functions.columns import as_double, col, numeric_columns
+from tabscope.functions.columns import as_double, col, numeric_columns, spread
 from tabscope.functions.quantiles import column_quantiles, quantile_table
 from tabscope.functions.ranking import top_k_per_group
 from tabscope.operators.neighbours import nearest
@@ -163,7 +163,7 @@ def local_outlier_factor(points: DataFrame, features: list[str], tie: str, k: in
                               [F.col("__tie").asc(), F.col(ROW_ID).asc()], keep, "__copy", salt_on=F.col(ROW_ID)).checkpoint()
     near = nearest(thinned, features, k, ROW_ID, "__tie", slack).select(F.col("rid").alias(ROW_ID), "near")
     links = near.select(ROW_ID, F.element_at("near", -1)["d"].alias("kdist"), F.explode("near").alias("to"))
-    links = links.select(ROW_ID, "kdist", F.col("to.nid").alias("nid"), F.col("to.d").alias("d"))
+    links = spread(links.select(ROW_ID, "kdist", F.col("to.nid").alias("nid"), F.col("to.d").alias("d")), k * thinned.count(), ["nid"])
     far = near.select(F.col(ROW_ID).alias("nid"), F.element_at("near", -1)["d"].alias("kdist"))
     lrd = (links.drop("kdist").join(far, "nid").groupBy(ROW_ID)
            .agg((1.0 / (F.avg(F.greatest("kdist", "d")) + F.lit(1e-10))).alias("lrd"))).checkpoint()

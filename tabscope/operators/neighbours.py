@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import col
+from tabscope.functions.columns import col, spread
 from tabscope.session import ship_package
 from tabscope.sources.tables import checkpoint_root
 
@@ -245,8 +245,9 @@ def nearest(points: DataFrame, features: list[str], k: int, row_id: str, tie: st
         visits = asking.select("rid", "x", "bound", F.explode("visit").alias("cell"))
         # a stated number of partitions is not merged, so cells are searched side by side
         found = (visits.repartition(tasks, "cell").groupBy("cell").cogroup(held.repartition(tasks, "of").groupBy("of"))
-                 .applyInArrow(_visit(width, k, slack), f"rid long, more {_NEAR}")
-                 .groupBy("rid").agg(F.flatten(F.collect_list("more")).alias("more")))
+                 .applyInArrow(_visit(width, k, slack), f"rid long, more {_NEAR}"))
+        # lists of neighbours are wide, so a task gets a bounded number of them
+        found = spread(found, n, ["rid"]).groupBy("rid").agg(F.flatten(F.collect_list("more")).alias("more"))
         near = F.slice(F.array_sort(F.concat("near", "more")), 1, k)
         asking = (asking.join(found, "rid").select("rid", "x", near.alias("near"), (F.col("seen") + F.size("visit")).alias("seen"))
                   .withColumn("bound", F.when(F.size("near") < k, float("inf")).otherwise(F.element_at("near", -1)["d"])))

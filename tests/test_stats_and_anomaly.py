@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tabscope.functions import columns
 from tabscope.operators import anomaly, stats
 from tabscope.operators.neighbours import nearest
 from tabscope.plans import detection, modelling, testing
@@ -328,3 +329,9 @@ def test_detect_anomalies_end_to_end(spark, method):
     first = [r.txn_id for r in res.first_flagged.collect()]
     assert len(first) <= 50 and first == sorted(first)
     assert set(range(12)) - {5} <= {r.txn_id for r in res.scored.where("is_anomaly").collect()}
+
+
+def test_lof_with_links_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(columns, "TASK_ROWS", 50)
+    x = np.random.default_rng(4).normal(size=(700, 3))
+    assert _lof_of(spark, x, 7).lof.to_numpy() == pytest.approx(_lof_brute(x, np.arange(700.0), 7), rel=1e-6)
