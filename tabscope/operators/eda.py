@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import col, numeric_columns, string_columns
+from tabscope.functions.columns import col, numeric_columns, spread, string_columns
 from tabscope.operators import charts
 from tabscope.operators.profile import TableStats, table_stats
 
@@ -22,7 +22,11 @@ def round_half_up(x: float | None, digits: int) -> float | None:
 
 
 def duplicate_counts(df: DataFrame) -> tuple[int, int]:
-    """(rows, distinct rows), nulls equal to nulls; one shuffle, repeats combined map-side."""
+    """(rows, distinct rows), nulls equal to nulls; one shuffle.
+
+    A task keeps its distinct rows in memory, so a large table is dealt to more tasks first.
+    """
+    df = spread(df, df.count(), df.columns)
     groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__c"))
     row = groups.agg(F.sum("__c").alias("rows"), F.count(F.lit(1)).alias("distinct")).first()
     return row["rows"] or 0, row["distinct"] or 0

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabscope.functions import columns
-from tabscope.operators import anomaly, stats
+from tabscope.operators import anomaly, eda, stats
 from tabscope.operators.neighbours import nearest
 from tabscope.plans import detection, modelling, testing
 
@@ -331,6 +331,13 @@ def test_detect_anomalies_end_to_end(spark, method):
     assert set(range(12)) - {5} <= {r.txn_id for r in res.scored.where("is_anomaly").collect()}
 
 
+def test_repeated_rows_of_a_table_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(columns, "TASK_ROWS", 10)
+    df = spark.range(2000).selectExpr("nullif(id % 300, 7) AS a", "nullif(concat('v', id % 300), 'v8') AS b")
+    assert columns.spread(df, 2000, df.columns).rdd.getNumPartitions() == 200
+    assert eda.duplicate_counts(df) == (2000, 300)
+
+
 def test_lof_with_links_dealt_to_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(columns, "TASK_ROWS", 50)
     x = np.random.default_rng(4).normal(size=(700, 3))
