@@ -20,7 +20,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import as_double, col, is_numeric
+from tabscope.functions.columns import as_double, col, is_numeric, spread
 from tabscope.functions.quantiles import column_quantiles
 from tabscope.functions.ranking import top_k_per_group
 
@@ -283,7 +283,9 @@ def train(df: DataFrame, target: str, features: list[str] | None = None, key: li
         raise ValueError(f"need at least 10 labelled rows of {target!r}")
     task = info["task"]
     feats = features if features is not None else select_features(df, target)
-    split = split_flags(labelled, key or labelled.columns, test_size, seed).persist()
+    # every pass of the training reads the stored rows, a partition in each task
+    split = spread(split_flags(labelled, key or labelled.columns, test_size, seed), info["labelled_rows"],
+                   key or labelled.columns).persist()
     train_df = split.where(~F.col("is_test"))
     enc = fit_encoding(train_df, feats)
     labels = None

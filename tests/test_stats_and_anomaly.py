@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabscope.functions import columns
-from tabscope.operators import anomaly, eda, stats
+from tabscope.operators import anomaly, automl, eda, stats
 from tabscope.operators.neighbours import nearest
 from tabscope.plans import detection, modelling, testing
 
@@ -342,3 +342,11 @@ def test_lof_with_links_dealt_to_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(columns, "TASK_ROWS", 50)
     x = np.random.default_rng(4).normal(size=(700, 3))
     assert _lof_of(spark, x, 7).lof.to_numpy() == pytest.approx(_lof_brute(x, np.arange(700.0), 7), rel=1e-6)
+
+
+def test_training_rows_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(columns, "TASK_ROWS", 20)
+    df = spark.range(800).selectExpr("id AS row", "CAST(id % 40 AS DOUBLE) AS x", "CAST(id % 40 * 3 AS DOUBLE) AS y")
+    fitted = automl.train(df, "y", features=["x"], key=["row"])
+    assert fitted.predictions.rdd.getNumPartitions() == 40
+    assert fitted.train_rows + fitted.test_rows == 800 and fitted.metrics["r2"] > 0.9
